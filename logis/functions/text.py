@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that Python's str.strip() removes: ASCII white space, the
-# information separators 0x1C-0x1F, NEL, no-break space, the Unicode space
-# separators U+2000-U+200A, line and paragraph separators, narrow no-break
-# space, medium mathematical space and ideographic space.
-WHITE_SPACE = (
-    "[\\s\\x{1C}-\\x{1F}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+# Characters Python's str.strip() removes (every c with c.isspace()): ASCII
+# white space, the separators U+001C-U+001F, NEL, no-break space, U+1680,
+# the spaces U+2000-U+200A, line and paragraph separators, narrow no-break
+# space, U+205F and the ideographic space.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # A plain decimal number: optional sign, ASCII digits with at most one
@@ -32,7 +33,7 @@ def col_of(c: Column | str) -> Column:
 
 def ustrip(c: Column | str) -> Column:
     """Remove surrounding Unicode white space, as Python's str.strip()."""
-    return F.regexp_replace(col_of(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def ustrip_or_null(c: Column | str) -> Column:
@@ -41,23 +42,45 @@ def ustrip_or_null(c: Column | str) -> Column:
     return F.when(s != "", s)
 
 
+def decimal_text(c: Column | str) -> Column:
+    """A landed amount stripped, with `,` read as `.`."""
+    return F.translate(ustrip(c), ",", ".")
+
+
+def decimal_from_text(s: Column, pattern: str = DECIMAL_NUMBER) -> Column:
+    """Cast text already shaped by `decimal_text` when it matches `pattern`."""
+    return F.when(s.rlike(pattern), s.try_cast("double"))
+
+
+def finite(v: Column) -> Column:
+    """The value when finite, else NULL (NaN and infinities fail `abs(v) < inf`)."""
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
+
+
 def parse_decimal(c: Column | str, pattern: str = DECIMAL_NUMBER) -> Column:
     """Parse a landed amount with decimal comma or point as a finite double.
 
     The text is stripped, `,` becomes `.`, and it must match `pattern`
     before the cast, so strings Spark would otherwise accept (`1d`, `Infinity`)
-    stay NULL. Overflow to infinity is NULL too.
+    stay NULL. Overflow to infinity is NULL too. Hot paths stage the three
+    steps as separate columns (see `operators.sales.classify_lines`).
     """
-    s = F.translate(ustrip(c), ",", ".")
-    v = F.when(s.rlike(pattern), s.try_cast("double"))
-    return F.when(v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    return finite(decimal_from_text(decimal_text(c), pattern))
 
 
 def path_segment(path: Column | str, index: int) -> Column:
-    """1-based segment of a `/`-separated landed path."""
-    return F.element_at(F.split(col_of(path), "/"), index)
+    """1-based segment of a `/`-separated landed path (no regular expression)."""
+    return F.substring_index(F.substring_index(col_of(path), "/", index), "/", -1)
 
 
 def half_up(c: Column | str, scale: int) -> Column:
-    """Round half away from zero to `scale` decimals."""
-    return F.round(col_of(c), scale)
+    """Round a double half away from zero to `scale` decimals, on its binary value.
+
+    floor(|x| * 10^scale + 0.5) / 10^scale with the sign put back: a value
+    printed as 2.675 is stored just below it and rounds to 2.67, as in Python
+    and DuckDB, where Spark's `round` would first take the decimal text.
+    """
+    x = col_of(c).cast("double")
+    f = float(10**scale)
+    up = F.floor(F.abs(x) * f + 0.5).cast("double") / f
+    return F.when(x < 0, -up).otherwise(up)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logis.operators.sales import classify_lines
+from logis.operators.sales import CLASSIFY_COLUMNS, classify_lines
 from logis.sources.sales import current_lines, distinct_lines
 
 # Stands for a NULL value string inside value sets, where NULL is a member.
@@ -26,7 +26,7 @@ def duplicate_lines_report(raw: DataFrame) -> DataFrame:
 
 def multi_row_sales(raw: DataFrame) -> DataFrame:
     """Sales spanning several current lines, with how many of them are counted."""
-    lines = classify_lines(current_lines(raw))
+    lines = classify_lines(current_lines(raw, [*CLASSIFY_COLUMNS, "id_mutation"]))
     counted = F.col("reason").isNull() | (F.col("reason") == "no_commune")
     g = lines.groupBy("id_mutation").agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -45,7 +45,7 @@ def _sale_sets(lines: DataFrame) -> DataFrame:
 
 def release_revisions(raw: DataFrame) -> DataFrame:
     """Sales added, removed and changed between consecutive landings of a file."""
-    lines = distinct_lines(raw)
+    lines = distinct_lines(raw, ["id_mutation", "valeur_fonciere"])
     landings = lines.groupBy("file_path", "landed_at").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("file_path").orderBy("landed_at")
     landings = landings.withColumn("k", F.row_number().over(w))

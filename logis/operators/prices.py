@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logis.functions.dates import strict_date
 from logis.functions.text import half_up
 from logis.operators.quantiles import exact_percentiles
-from logis.operators.sales import classify_lines, priced_lines
+from logis.operators.sales import CLASSIFY_COLUMNS, counted_lines, priced_lines
 from logis.sources.sales import current_lines
 
 MIN_SALES = 3
@@ -38,11 +38,9 @@ def price_groups(lines: DataFrame, keys: list[str], min_sales: int = MIN_SALES,
 
 def commune_lines(raw_or_lines: DataFrame, already_current: bool = False) -> DataFrame:
     """Counted lines with their commune code as `code_insee`."""
-    lines = raw_or_lines if already_current else current_lines(raw_or_lines)
-    return (
-        classify_lines(lines)
-        .where(F.col("reason").isNull())
-        .select(F.col("code_commune_clean").alias("code_insee"), "annee", "county", "type_bien", "prix_m2", "date_mutation")
+    lines = raw_or_lines if already_current else current_lines(raw_or_lines, CLASSIFY_COLUMNS)
+    return counted_lines(lines).select(
+        F.col("code_commune_clean").alias("code_insee"), "annee", "county", "type_bien", "prix_m2", "date_mutation"
     )
 
 

@@ -2,26 +2,30 @@
 
 Spark's exact `percentile` merges every distinct value of a group in a single
 task, which fails when one commune or county holds a large share of all
-lines. Here a group of at most `group_limit` values is sorted whole (bounded
-memory). A larger group is first bracketed by a mergeable quantile sketch
-(`percentile_approx`, partial aggregation on the map side): the sketch's rank
-guarantee places the wanted ranks strictly between two sketch values, so only
-the values between them are gathered, together with the counts below and at
-the bracket ends. The sketch accuracy grows with the largest group so that the
-gathered slice stays under `group_limit` values.
+lines. This operator runs a fixed two-pass plan instead:
+
+1. Per group, the size and a mergeable quantile sketch (`percentile_approx`,
+   partially aggregated on the map side, bounded memory per group).
+2. The lines are joined back to their group's row. A group of at most
+   `group_limit` values gathers its values and sorts them. A larger group
+   gathers only the values strictly between two sketch values that the
+   sketch's rank guarantee (error at most n / accuracy) places around the
+   wanted ranks, plus the counts below and at the two bracket ends, so the
+   gathered slice is about 8 n / accuracy values.
+
+Both passes read the same input, so the shuffle that produces it is reused
+rather than recomputed, and no driver action is needed.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_GROUP_LIMIT = 1_000_000
-MIN_ACCURACY = 10_000
-MAX_ACCURACY = 2_000_000_000
+DEFAULT_ACCURACY = 100_000
 
 
 def _interpolate(lower: Column, upper: Column, p: float, pos: Column) -> Column:
@@ -36,10 +40,6 @@ def _ranks(n: Column, p: float) -> tuple[Column, Column, Column]:
     return pos, F.floor(pos).cast("long"), F.ceil(pos).cast("long")
 
 
-def _sorted_pick(sorted_values: Column, rank: Column) -> Column:
-    return F.element_at(sorted_values, (rank + 1).cast("int"))
-
-
 def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -47,6 +47,7 @@ def exact_percentiles(
     probs: Sequence[float],
     names: Sequence[str],
     group_limit: int = DEFAULT_GROUP_LIMIT,
+    accuracy: int = DEFAULT_ACCURACY,
     extra_aggs: dict[str, Column] | None = None,
     extra_cols: Sequence[str] = (),
 ) -> DataFrame:
@@ -55,82 +56,69 @@ def exact_percentiles(
     A percentile p is the value at position (n - 1) p of the sorted group,
     linearly interpolated between neighbours; p = 0.5 is the mean of the two
     middle values. `extra_aggs`, aggregate expressions by output name over
-    `_v` (the value) and `extra_cols`, are computed in the same aggregation.
+    `_v` (the value) and `extra_cols`, are computed in the first pass.
     """
     keys = list(keys)
-    vals = rows.select(*keys, F.col(value).cast("double").alias("_v"), *extra_cols).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
-    )
     extra_aggs = dict(extra_aggs or {})
-    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    n_max = sizes.agg(F.max("n")).first()[0]
-    if n_max is None or n_max <= group_limit:
-        return _whole_groups(vals, keys, probs, names, extra_aggs)
-    small_keys = sizes.where(F.col("n") <= group_limit).select(*keys)
-    large_keys = sizes.where(F.col("n") > group_limit).select(*keys)
-    small = _whole_groups(vals.join(small_keys, keys, "left_semi"), keys, probs, names, extra_aggs)
-    large = _bracketed_groups(
-        vals.join(large_keys, keys, "left_semi"), keys, probs, names, n_max, group_limit, extra_aggs
-    )
-    return small.unionByName(large)
-
-
-def _whole_groups(vals: DataFrame, keys, probs, names, extra_aggs) -> DataFrame:
-    agg = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("_v")).alias("_s"),
-        *[c.alias(name) for name, c in extra_aggs.items()],
-    )
-    cols = []
-    for p, name in zip(probs, names):
-        pos, lo, hi = _ranks(F.col("n"), p)
-        cols.append(_interpolate(_sorted_pick(F.col("_s"), lo), _sorted_pick(F.col("_s"), hi), p, pos).alias(name))
-    return agg.select(*keys, "n", *extra_aggs, *cols)
-
-
-def _bracketed_groups(vals: DataFrame, keys, probs, names, n_max: int, group_limit: int, extra_aggs) -> DataFrame:
-    accuracy = int(min(MAX_ACCURACY, max(MIN_ACCURACY, math.ceil(8 * n_max / group_limit))))
+    group_limit = max(group_limit, accuracy)
     eps = 3.0 / accuracy
-    qs = []
+    qs: list[float] = []
     for p in probs:
         qs += [max(0.0, p - eps), min(1.0, p + eps)]
-    sketch = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", qs, accuracy).alias("_q"),
+
+    vals = rows.select(*keys, F.col(value).cast("double").alias("_v"), *extra_cols).where(
+        F.col("_v").isNotNull() & ~F.isnan("_v")
+    )
+    stats = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_v", qs, accuracy).alias("_q"),
         *[c.alias(name) for name, c in extra_aggs.items()],
     )
-    extra_names = list(extra_aggs)
-    joined = vals.select(*keys, "_v").join(sketch, keys)
-    aggs = [F.first("n").alias("n")] + [F.first(c).alias(c) for c in extra_names]
+    stats = stats.select(
+        *keys,
+        "n",
+        *extra_aggs,
+        (F.col("n") <= group_limit).alias("_whole"),
+        *[F.col("_q")[j].alias(f"_b{j}") for j in range(len(qs))],
+    )
+
     v = F.col("_v")
+    whole = F.col("_whole")
+    aggs = [F.array_sort(F.collect_list(F.when(whole, v))).alias("_all")]
     for i in range(len(probs)):
-        lo = F.col("_q")[2 * i]
-        hi = F.col("_q")[2 * i + 1]
+        lo, hi = F.col(f"_b{2 * i}"), F.col(f"_b{2 * i + 1}")
+        large = ~whole
         aggs += [
-            F.first(lo).alias(f"_lo{i}"),
-            F.first(hi).alias(f"_hi{i}"),
-            F.count_if(v < lo).alias(f"_lt{i}"),
-            F.count_if(v == lo).alias(f"_eqlo{i}"),
-            F.count_if((v == hi) & (hi > lo)).alias(f"_eqhi{i}"),
-            F.array_sort(F.collect_list(F.when((v > lo) & (v < hi), v))).alias(f"_mid{i}"),
+            F.count_if(large & (v < lo)).alias(f"_lt{i}"),
+            F.count_if(large & (v == lo)).alias(f"_eqlo{i}"),
+            F.count_if(large & (v == hi) & (hi > lo)).alias(f"_eqhi{i}"),
+            F.array_sort(F.collect_list(F.when(large & (v > lo) & (v < hi), v))).alias(f"_mid{i}"),
         ]
-    agg = joined.groupBy(*keys).agg(*aggs)
+    carried = [*keys, "n", *extra_aggs, "_whole", *[f"_b{j}" for j in range(len(qs))]]
+    # Keys may be NULL (grouping levels), so the join back matches NULL to NULL.
+    left = vals.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_v")
+    joined = left.join(stats, [left[f"_k{i}"].eqNullSafe(stats[k]) for i, k in enumerate(keys)])
+    gathered = joined.groupBy(*carried).agg(*aggs)
+
     cols = []
     for i, (p, name) in enumerate(zip(probs, names)):
         pos, ra, rb = _ranks(F.col("n"), p)
-        lt, eqlo, eqhi = F.col(f"_lt{i}"), F.col(f"_eqlo{i}"), F.col(f"_eqhi{i}")
-        mid = F.col(f"_mid{i}")
+        lt, eqlo, eqhi, mid = (F.col(f"_{c}{i}") for c in ("lt", "eqlo", "eqhi", "mid"))
+        lo, hi = F.col(f"_b{2 * i}"), F.col(f"_b{2 * i + 1}")
 
-        def pick(r: Column, i=i, lt=lt, eqlo=eqlo, eqhi=eqhi, mid=mid) -> Column:
+        def pick(r: Column, lt=lt, eqlo=eqlo, eqhi=eqhi, mid=mid, lo=lo, hi=hi) -> Column:
             below_mid = lt + eqlo
             below_hi = below_mid + F.size(mid)
-            return (
+            bracketed = (
                 F.when(r < lt, F.lit(None).cast("double"))
-                .when(r < below_mid, F.col(f"_lo{i}"))
+                .when(r < below_mid, lo)
                 .when(r < below_hi, F.element_at(mid, (r - below_mid + 1).cast("int")))
-                .when(r < below_hi + eqhi, F.col(f"_hi{i}"))
+                .when(r < below_hi + eqhi, hi)
             )
+            return F.when(F.col("_whole"), F.element_at(F.col("_all"), (r + 1).cast("int"))).otherwise(bracketed)
 
         cols.append(_interpolate(pick(ra), pick(rb), p, pos).alias(name))
-    return agg.select(*keys, "n", *extra_names, *cols)
+    return gathered.select(*keys, "n", *extra_aggs, *cols)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str = "median", **kw) -> DataFrame:

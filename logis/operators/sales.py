@@ -9,11 +9,11 @@ its own, as the register publishes it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logis.functions.dates import strict_date
-from logis.functions.text import parse_decimal, ustrip, ustrip_or_null
+from logis.functions.text import decimal_from_text, decimal_text, finite, parse_decimal, ustrip, ustrip_or_null
 from logis.sources.sales import LINE_KEY, current_lines, path_county, path_year
 
 RESIDENTIAL_TYPES = ("Appartement", "Maison")
@@ -22,25 +22,48 @@ MIN_AREA, MAX_AREA = 9.0, 1000.0
 MIN_PRICE_M2, MAX_PRICE_M2 = 300.0, 50000.0
 
 
+CLASSIFY_COLUMNS = [
+    "code_commune",
+    "nature_mutation",
+    "type_local",
+    "valeur_fonciere",
+    "surface_reelle_bati",
+    "date_mutation",
+]
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add parsed fields and `reason`, the first rule a line fails (NULL if none).
 
     Rules in order: nature, type, value_parse, area_parse, value_range,
-    area_range, price_range, no_commune.
+    area_range, price_range, no_commune. Each text is cleaned once in its own
+    projection, so the optimizer keeps one evaluation per row instead of
+    inlining the cleaning into every rule that reads it.
     """
-    nature = ustrip("nature_mutation")
-    type_local = ustrip("type_local")
-    df = (
-        lines.withColumn("annee", path_year())
-        .withColumn("county", path_county())
-        .withColumn("code_commune_clean", ustrip_or_null("code_commune"))
-        .withColumn("valeur", parse_decimal("valeur_fonciere"))
-        .withColumn("surface", parse_decimal("surface_reelle_bati"))
-        .withColumn("type_bien", F.when(type_local.isin(*RESIDENTIAL_TYPES), F.lower(type_local)))
-        .withColumn("prix_m2", F.try_divide(F.col("valeur"), F.col("surface")))
+    staged = lines.select(
+        "*",
+        ustrip("nature_mutation").alias("_nature"),
+        ustrip("type_local").alias("_type"),
+        decimal_text("valeur_fonciere").alias("_vtext"),
+        decimal_text("surface_reelle_bati").alias("_stext"),
+        ustrip_or_null("code_commune").alias("code_commune_clean"),
+    )
+    staged = staged.select(
+        "*",
+        decimal_from_text(F.col("_vtext")).alias("_v"),
+        decimal_from_text(F.col("_stext")).alias("_s"),
     )
+    df = staged.select(
+        *[c for c in staged.columns if not c.startswith("_")],
+        path_year().alias("annee"),
+        path_county().alias("county"),
+        "_nature",
+        F.when(F.col("_type").isin(*RESIDENTIAL_TYPES), F.lower("_type")).alias("type_bien"),
+        finite(F.col("_v")).alias("valeur"),
+        finite(F.col("_s")).alias("surface"),
+    ).withColumn("prix_m2", F.try_divide(F.col("valeur"), F.col("surface")))
     reason = (
-        F.when(F.coalesce(nature != "Vente", F.lit(True)), "nature")
+        F.when(F.coalesce(F.col("_nature") != "Vente", F.lit(True)), "nature")
         .when(F.col("type_bien").isNull(), "type")
         .when(F.col("valeur").isNull(), "value_parse")
         .when(F.col("surface").isNull(), "area_parse")
@@ -49,12 +72,26 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(~F.col("prix_m2").between(MIN_PRICE_M2, MAX_PRICE_M2), "price_range")
         .when(F.col("code_commune_clean").isNull(), "no_commune")
     )
-    return df.withColumn("reason", reason)
+    return df.withColumn("reason", reason).drop("_nature")
+
+
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of `df` where `condition` holds, evaluated once per row.
+
+    A plain filter on a computed column is pushed below the projections that
+    compute it, and the optimizer then inlines every parsing expression into
+    the filter as many times as the condition reads it (the classification
+    reads each parsed amount several times), possibly below a shuffle where
+    it loses the shuffle's parallelism. Emitting the kept row through `inline`
+    of a conditional one-row array is a generator, which predicates are not
+    pushed through, so the classification runs once per row where it is.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*[F.col(c) for c in df.columns])))))
 
 
 def counted_lines(lines: DataFrame) -> DataFrame:
     """Lines that enter the price statistics, with their price per m²."""
-    return classify_lines(lines).where(F.col("reason").isNull())
+    return keep_rows(classify_lines(lines), F.col("reason").isNull())
 
 
 def residential_sales(raw: DataFrame) -> DataFrame:
@@ -62,7 +99,7 @@ def residential_sales(raw: DataFrame) -> DataFrame:
     nature = ustrip("nature_mutation")
     type_local = ustrip("type_local")
     return (
-        current_lines(raw)
+        current_lines(raw, ["nature_mutation", "type_local"])
         .where((nature == "Vente") & type_local.isin(*RESIDENTIAL_TYPES))
         .select(*LINE_KEY, F.lower(type_local).alias("type_bien"))
     )
@@ -71,7 +108,7 @@ def residential_sales(raw: DataFrame) -> DataFrame:
 def parse_amounts(raw: DataFrame) -> DataFrame:
     """Current lines whose value and built area both parse as finite numbers."""
     return (
-        current_lines(raw)
+        current_lines(raw, ["valeur_fonciere", "surface_reelle_bati"])
         .select(
             *LINE_KEY,
             parse_decimal("valeur_fonciere").alias("valeur"),
@@ -87,24 +124,15 @@ def price_per_m2(raw: DataFrame) -> DataFrame:
     A line without a commune code still has a price here; the per-commune
     statistics drop it.
     """
-    return (
-        classify_lines(current_lines(raw))
-        .where(F.col("reason").isNull() | (F.col("reason") == "no_commune"))
-        .select(
-            *LINE_KEY,
-            F.col("code_commune_clean").alias("code_commune"),
-            "annee",
-            "type_bien",
-            "prix_m2",
-        )
-    )
+    return priced_lines(raw).select(*LINE_KEY, "code_commune", "annee", "type_bien", "prix_m2")
 
 
 def priced_lines(raw: DataFrame) -> DataFrame:
     """price_per_m2 rows with the county of their file and the sale date string."""
+    classified = classify_lines(current_lines(raw, CLASSIFY_COLUMNS))
+    priced = F.col("reason").isNull() | (F.col("reason") == "no_commune")
     return (
-        classify_lines(current_lines(raw))
-        .where(F.col("reason").isNull() | (F.col("reason") == "no_commune"))
+        keep_rows(classified, priced)
         .select(
             *LINE_KEY,
             F.col("code_commune_clean").alias("code_commune"),
@@ -119,7 +147,8 @@ def priced_lines(raw: DataFrame) -> DataFrame:
 
 def rejected_sale_rows(raw: DataFrame) -> DataFrame:
     """Current lines the price computation drops, each with its first failed rule."""
-    return classify_lines(current_lines(raw)).where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason")
+    classified = classify_lines(current_lines(raw, CLASSIFY_COLUMNS)).select(*LINE_KEY, "reason")
+    return keep_rows(classified, F.col("reason").isNotNull())
 
 
 def normalise_county(code: str) -> str:
@@ -133,7 +162,7 @@ def select_departments(raw: DataFrame, annee: int = 2025, counties=("75", "69",
 
     Counties outside the register (57, 67, 68, 976) are always excluded.
     """
-    lines = current_lines(raw.where(path_year() == annee)).select(
+    lines = current_lines(raw.where(path_year() == annee), []).select(
         *LINE_KEY, path_year().alias("annee"), path_county().alias("county")
     )
     lines = lines.where(~F.col("county").isin(*EXCLUDED_COUNTIES))
@@ -145,7 +174,7 @@ def select_departments(raw: DataFrame, annee: int = 2025, counties=("75", "69",
 
 def misdated_sale_lines(raw: DataFrame) -> DataFrame:
     """Current lines whose sale date is missing, invalid or outside the file's year."""
-    lines = current_lines(raw).select(*LINE_KEY, path_year().alias("annee"), "date_mutation")
+    lines = current_lines(raw, ["date_mutation"]).select(*LINE_KEY, path_year().alias("annee"), "date_mutation")
     d = strict_date("date_mutation")
     bad = d.isNull() | (F.year(d) != F.col("annee")) | F.col("annee").isNull()
     return lines.where(bad)

@@ -20,7 +20,7 @@ from logis.functions.dates import strict_date
 from logis.functions.text import parse_decimal, ustrip_or_null
 from logis.operators.communes import COMMUNE_COLUMNS, commune_stubs, commune_table, insert_absent, merge_communes
 from logis.operators.prices import PRICE_SOURCE, price_groups
-from logis.operators.sales import EXCLUDED_COUNTIES, classify_lines, normalise_county
+from logis.operators.sales import CLASSIFY_COLUMNS, EXCLUDED_COUNTIES, counted_lines, normalise_county
 from logis.plans.store import TableStore, snapshot_tag
 from logis.sources.payloads import target_year
 from logis.sources.sales import LINE_KEY, distinct_lines, path_county, path_year
@@ -85,10 +85,8 @@ def release_groups(lines: DataFrame) -> DataFrame:
     One aggregation over all releases: the large input is scanned once and
     the per-release loop then works on these small grouped rows.
     """
-    counted = (
-        classify_lines(distinct_lines(lines))
-        .where(F.col("reason").isNull())
-        .select("landed_at", F.col("code_commune_clean").alias("code_insee"), "annee", "type_bien", "prix_m2")
+    counted = counted_lines(distinct_lines(lines, CLASSIFY_COLUMNS)).select(
+        "landed_at", F.col("code_commune_clean").alias("code_insee"), "annee", "type_bien", "prix_m2"
     )
     g = price_groups(counted, ["landed_at", "code_insee", "annee", "type_bien"])
     return g.select(
@@ -148,7 +146,7 @@ def load_prices(
     params = hashlib.sha1(repr((counties, annee, str(last_release))).encode()).hexdigest()[:10]
     staged = store.read(RELEASE_GROUPS, params)
     if staged is None:
-        staged = store.write(RELEASE_GROUPS, release_groups(lines), params, partition_by=["loaded_at"])
+        staged = store.write(RELEASE_GROUPS, release_groups(lines).coalesce(_partitions(spark)), params)
     counts = {r["loaded_at"]: r["n"] for r in staged.groupBy("loaded_at").agg(F.count(F.lit(1)).alias("n")).collect()}
     releases = sorted(r["landed_at"] for r in lines.select("landed_at").distinct().collect())
 
@@ -173,30 +171,38 @@ def apply_releases(
     """Upsert each release's price groups in order, one snapshot per release.
 
     Releases whose snapshot is already complete are skipped, so replaying a
-    release changes nothing. Returns the number of snapshots written.
+    release changes nothing. Completed releases that lack their run-log row
+    (a stop between the snapshot and the log) get it, so the log ends with one
+    row per completed release. Returns the number of snapshots written.
     """
     done = set(store.complete_tags(PRICE_TABLE))
+    logged = store.logged_messages("dvf_loader")
+    pending: list[tuple] = []
     written = 0
-    for release in sorted(releases):
-        tag = snapshot_tag(release)
-        if tag not in done:
-            if stop_after is not None and written >= stop_after:
-                raise Interrupted(f"stopped before release {release}")
-            started = time.monotonic()
-            # The base is the newest complete snapshot of an earlier release.
-            prior = sorted(t for t in done if t < tag)
-            base = store.read(PRICE_TABLE, prior[-1]) if prior else spark.createDataFrame([], PRICE_SCHEMA)
-            incoming = groups.where(F.col("loaded_at") == F.lit(release))
-            store.write(PRICE_TABLE, upsert_prices(base, incoming).coalesce(_partitions(spark)), tag)
-            done.add(tag)
-            written += 1
-            duration = time.monotonic() - started
-        else:
+    try:
+        for release in sorted(releases):
+            tag = snapshot_tag(release)
             duration = 0.0
-        entry = f"dvf_loader-{tag}"
-        if not store.has_log(entry):
-            n = counts.get(release, 0) if counts is not None else groups.where(F.col("loaded_at") == F.lit(release)).count()
-            store.log_rows([("dvf_loader", "DVF", "dvf", n, duration, _now())], entry)
+            if tag not in done:
+                if stop_after is not None and written >= stop_after:
+                    raise Interrupted(f"stopped before release {release}")
+                started = time.monotonic()
+                # The base is the newest complete snapshot of an earlier release.
+                prior = sorted(t for t in done if t < tag)
+                base = store.read(PRICE_TABLE, prior[-1]) if prior else spark.createDataFrame([], PRICE_SCHEMA)
+                incoming = groups.where(F.col("loaded_at") == F.lit(release))
+                store.write(PRICE_TABLE, upsert_prices(base, incoming).coalesce(_partitions(spark)), tag)
+                done.add(tag)
+                written += 1
+                duration = time.monotonic() - started
+            message = f"release {tag}"
+            if message not in logged:
+                n = counts.get(release, 0) if counts is not None else groups.where(F.col("loaded_at") == F.lit(release)).count()
+                pending.append(("dvf_loader", "DVF", "dvf", n, duration, _now(), message))
+                logged.add(message)
+    finally:
+        if pending:
+            store.log_rows(pending, f"dvf_loader-{snapshot_tag(_now())}")
     return written
 
 
@@ -207,7 +213,9 @@ def communes_with_stubs(payloads: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def _partitions(spark: SparkSession) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+    # The price table is bounded by communes x years x types (well under a
+    # million rows), so a few files per snapshot suffice at any input size.
+    return max(1, min(8, int(spark.conf.get("spark.sql.shuffle.partitions", "8"))))
 
 
 def load_geography(spark: SparkSession, payloads: DataFrame, store: TableStore) -> DataFrame:

@@ -92,6 +92,11 @@ class TableStore:
         """Append success rows computed by Spark (columns of `RUN_LOG_SCHEMA`)."""
         df.select(*[f.name for f in RUN_LOG_SCHEMA.fields]).write.mode("overwrite").parquet(self.path(RUN_LOG, entry))
 
+    def logged_messages(self, dag_id: str) -> set[str]:
+        """Messages of the logged rows of one job (small: one per run step)."""
+        rows = self.run_log().where(f"dag_id = '{dag_id}'").select("message").collect()
+        return {r["message"] for r in rows if r["message"] is not None}
+
     def has_log(self, entry: str) -> bool:
         return self.is_complete(RUN_LOG, entry)
 

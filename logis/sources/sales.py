@@ -37,9 +37,17 @@ def path_county(path: Column | str = "file_path") -> Column:
     return path_segment(path, 3)
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per landed line: exact copies share (file_path, landed_at, line_no)."""
-    return raw.dropDuplicates(LINE_KEY)
+def distinct_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per landed line, keeping the line key and `columns` (all when None).
+
+    Copies of a line are identical in every column, so a plain DISTINCT over
+    the kept columns removes them. It runs as a hash aggregation with the
+    columns as grouping keys (map-side partial dedup, then one shuffle),
+    where deduplicating by key alone would need a sort-based aggregation.
+    """
+    if columns is not None:
+        raw = raw.select(*LINE_KEY, *[c for c in columns if c not in LINE_KEY])
+    return raw.distinct()
 
 
 def latest_landings(raw: DataFrame) -> DataFrame:
@@ -52,9 +60,10 @@ def latest_landings(raw: DataFrame) -> DataFrame:
     return raw.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
 
 
-def current_lines(raw: DataFrame) -> DataFrame:
-    """Lines of each file's latest landing, exact copies once."""
-    return distinct_lines(raw.join(latest_landings(raw), ["file_path", "landed_at"], "left_semi"))
+def current_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Lines of each file's latest landing, exact copies once; keeps the line key
+    and `columns` (all when None)."""
+    return distinct_lines(raw.join(latest_landings(raw), ["file_path", "landed_at"], "left_semi"), columns)
 
 
 def with_path_fields(lines: DataFrame) -> DataFrame:
@@ -63,5 +72,5 @@ def with_path_fields(lines: DataFrame) -> DataFrame:
 
 def read_sales_files(raw: DataFrame, annee: int = 2025) -> DataFrame:
     """Current lines of one year's files, the seven read fields exactly as landed."""
-    lines = with_path_fields(current_lines(raw.where(path_year() == annee)))
+    lines = with_path_fields(current_lines(raw.where(path_year() == annee), READ_FIELDS))
     return lines.select(*LINE_KEY, "annee", "county", *READ_FIELDS)
