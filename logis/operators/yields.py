@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logis.functions.dates import month_start
+from logis.functions.text import half_up
 from logis.sources.payloads import YIELD_SERIES, parse_yield_payloads
 
 YIELD_DECIMAL = "decimal(6,3)"
@@ -46,7 +47,7 @@ def merge_yield_rows(current: DataFrame | None, observations: DataFrame) -> Data
     folded = incoming.groupBy("date_obs").agg(F.max_by(F.struct("valeur", "fetched_at"), order).alias("_w"))
     return folded.select(
         "date_obs",
-        F.round(F.col("_w.valeur"), 3).try_cast(YIELD_DECIMAL).alias("valeur"),
+        half_up(F.col("_w.valeur"), 3).try_cast(YIELD_DECIMAL).alias("valeur"),
         F.lit(YIELD_SOURCE).alias("source"),
         F.col("_w.fetched_at").alias("updated_at"),
     )

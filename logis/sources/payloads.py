@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logis.functions.dates import loose_date
-from logis.functions.text import PLAIN_DECIMAL, parse_decimal, ustrip
+from logis.functions.text import PLAIN_DECIMAL, decimal_from_text, finite, ustrip
 
 COMMUNE_LIST = T.ArrayType(
     T.StructType(
@@ -82,7 +82,7 @@ def parse_yield_payloads(payloads: DataFrame) -> DataFrame:
         "fetched_at",
         F.col("pos").cast("int").alias("pos"),
         loose_date(F.col("_o.date")).alias("date_obs"),
-        F.when(ustrip(value) != MISSING_YIELD, parse_decimal(value, PLAIN_DECIMAL)).alias("valeur"),
+        F.when(ustrip(value) != MISSING_YIELD, finite(decimal_from_text(ustrip(value), PLAIN_DECIMAL))).alias("valeur"),
     )
     return parsed.where(F.col("date_obs").isNotNull() & F.col("valeur").isNotNull())
 

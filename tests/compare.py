@@ -40,6 +40,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
