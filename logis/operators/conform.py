@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,7 +20,7 @@ class ColumnRule:
     type: str
     not_null: bool = False
     max_length: int | None = None
-    default: Column | None = None
+    default: str | None = None  # SQL expression of the column default
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ TABLE_RULES = {
             ColumnRule("population", "int"),
             ColumnRule("latitude", "decimal(9,6)"),
             ColumnRule("longitude", "decimal(9,6)"),
-            ColumnRule("updated_at", "timestamp", False, None, F.current_timestamp()),
+            ColumnRule("updated_at", "timestamp", False, None, "current_timestamp()"),
         ),
         ("code_insee",),
         ("updated_at",),
@@ -57,8 +57,8 @@ TABLE_RULES = {
             ColumnRule("prix_m2_moyen", "decimal(10,2)"),
             ColumnRule("prix_m2_median", "decimal(10,2)"),
             ColumnRule("nb_transactions", "int"),
-            ColumnRule("source", "string", False, 50, F.lit("DVF")),
-            ColumnRule("loaded_at", "timestamp", False, None, F.current_timestamp()),
+            ColumnRule("source", "string", False, 50, "'DVF'"),
+            ColumnRule("loaded_at", "timestamp", False, None, "current_timestamp()"),
         ),
         ("code_insee", "annee", "trimestre", "type_bien"),
         ("loaded_at",),
@@ -73,7 +73,7 @@ TABLE_RULES = {
             ColumnRule("taux_max", "decimal(5,3)"),
             ColumnRule("taux_usure", "decimal(5,3)"),
             ColumnRule("source", "string", True, 100),
-            ColumnRule("scraped_at", "timestamp", False, None, F.current_timestamp()),
+            ColumnRule("scraped_at", "timestamp", False, None, "current_timestamp()"),
         ),
         ("date_obs", "duree_ans", "source"),
         ("scraped_at",),
@@ -83,8 +83,8 @@ TABLE_RULES = {
         (
             ColumnRule("date_obs", "date", True),
             ColumnRule("valeur", "decimal(6,3)", True),
-            ColumnRule("source", "string", False, 100, F.lit("Banque de France")),
-            ColumnRule("updated_at", "timestamp", False, None, F.current_timestamp()),
+            ColumnRule("source", "string", False, 100, "'Banque de France'"),
+            ColumnRule("updated_at", "timestamp", False, None, "current_timestamp()"),
         ),
         ("date_obs",),
         ("updated_at",),
@@ -103,7 +103,7 @@ def conform(df: DataFrame, rules: TableRules) -> tuple[DataFrame, DataFrame]:
     for rule in rules.columns:
         src = F.col(rule.name) if rule.name in df.columns else F.lit(None)
         if rule.default is not None:
-            src = F.coalesce(src, rule.default)
+            src = F.coalesce(src, F.expr(rule.default))
         typed = src.try_cast(rule.type)
         cols.append(typed.alias(rule.name))
         bad.append((src.isNotNull() & typed.isNull()).alias(f"_bad_{rule.name}"))
