@@ -40,7 +40,11 @@ def apply_complete_releases(spark: SparkSession, store: TableStore, drained: boo
     if not todo:
         return 0
     lines = staged.where(F.col("landed_at").isin(*todo))
-    groups = price_jobs.release_groups(price_jobs.select_files(lines))
+    # Materialise the groups once; each release then reads its slice.
+    tag = "through-" + snapshot_tag(todo[-1])
+    groups = store.read(price_jobs.RELEASE_GROUPS, tag)
+    if groups is None:
+        groups = store.write(price_jobs.RELEASE_GROUPS, price_jobs.release_groups(price_jobs.select_files(lines)), tag)
     return price_jobs.apply_releases(spark, store, groups, todo)
 
 
