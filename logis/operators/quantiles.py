@@ -1,20 +1,24 @@
-"""Exact per-group percentiles that never hold an unbounded group in one task.
+"""Exact per-group percentiles that never hold a large group in one task.
 
 Spark's exact `percentile` merges every distinct value of a group in a single
 task, which fails when one commune or county holds a large share of all
-lines. This operator runs a fixed two-pass plan instead:
-
-1. Per group, the size and a mergeable quantile sketch (`percentile_approx`,
-   partially aggregated on the map side, bounded memory per group).
-2. The lines are joined back to their group's row. A group of at most
-   `group_limit` values gathers its values and sorts them. A larger group
-   gathers only the values strictly between two sketch values that the
-   sketch's rank guarantee (error at most n / accuracy) places around the
-   wanted ranks, plus the counts below and at the two bracket ends, so the
-   gathered slice is about 8 n / accuracy values.
-
-Both passes read the same input, so the shuffle that produces it is reused
-rather than recomputed, and no driver action is needed.
+lines. This operator runs a fixed plan of passes over the same input (the
+shuffle that produces it is reused, and no driver action is needed):
+
+1. Per group: size, and a mergeable quantile sketch (`percentile_approx`,
+   partially aggregated map-side) asked for two quantiles around each wanted
+   one, at a distance of three times its rank error (n / accuracy).
+2. Lines joined back to their group's row. A group of at most `group_limit`
+   values gathers its values and sorts them. A larger group counts the
+   values below and at the two sketch values that bracket the wanted ranks
+   and gathers only the values strictly between them, about 8 n / accuracy.
+   A group so large that even that slice would pass `group_limit` gathers
+   nothing and instead sketches the values inside its bracket on a grid of
+   1,000 quantiles.
+3. For those largest groups only, the grid points around the wanted ranks
+   give a second, hundreds of times narrower bracket; the values inside it
+   are gathered. When the caller bounds the input size below the size of
+   such a group, these passes are left out of the plan.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_GROUP_LIMIT = 1_000_000
 DEFAULT_ACCURACY = 100_000
+GRID = 1000
 
 
 def _interpolate(lower: Column, upper: Column, p: float, pos: Column) -> Column:
@@ -40,6 +45,35 @@ def _ranks(n: Column, p: float) -> tuple[Column, Column, Column]:
     return pos, F.floor(pos).cast("long"), F.ceil(pos).cast("long")
 
 
+def _join_back(vals: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    # Keys may be NULL (grouping levels), so the join matches NULL to NULL.
+    left = vals.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_v")
+    joined = left.join(stats, [left[f"_k{i}"].eqNullSafe(stats[k]) for i, k in enumerate(keys)])
+    return joined.drop(*[f"_k{i}" for i in range(len(keys))])
+
+
+def _bracket_counts(v: Column, active: Column, lo: Column, hi: Column, suffix: str) -> list[Column]:
+    """Counts of values below the bracket and at its two ends."""
+    return [
+        F.count_if(active & (v < lo)).alias(f"_lt{suffix}"),
+        F.count_if(active & (v == lo)).alias(f"_eqlo{suffix}"),
+        F.count_if(active & (v == hi) & (hi > lo)).alias(f"_eqhi{suffix}"),
+    ]
+
+
+def _bracket_pick(r: Column, suffix: str, lo: Column, hi: Column) -> Column:
+    """The value of global rank `r` from one bracket's counts and slice."""
+    lt, eqlo, eqhi, mid = (F.col(f"_{c}{suffix}") for c in ("lt", "eqlo", "eqhi", "mid"))
+    below_mid = lt + eqlo
+    below_hi = below_mid + F.size(mid)
+    return (
+        F.when(r < lt, F.lit(None).cast("double"))
+        .when(r < below_mid, lo)
+        .when(r < below_hi, F.element_at(mid, (r - below_mid + 1).cast("int")))
+        .when(r < below_hi + eqhi, hi)
+    )
+
+
 def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -50,6 +84,7 @@ def exact_percentiles(
     accuracy: int = DEFAULT_ACCURACY,
     extra_aggs: dict[str, Column] | None = None,
     extra_cols: Sequence[str] = (),
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Per group of `keys`: `n` (non-NULL values) and one column per prob.
 
@@ -57,10 +92,14 @@ def exact_percentiles(
     linearly interpolated between neighbours; p = 0.5 is the mean of the two
     middle values. `extra_aggs`, aggregate expressions by output name over
     `_v` (the value) and `extra_cols`, are computed in the first pass.
+    `size_bound`, an upper bound on the number of input rows (such as the row
+    count of the landed table they come from), lets the plan leave out the
+    passes for the largest groups when no group can be that large.
     """
     keys = list(keys)
     extra_aggs = dict(extra_aggs or {})
     group_limit = max(group_limit, accuracy)
+    giant = group_limit * accuracy // 8
     eps = 3.0 / accuracy
     qs: list[float] = []
     for p in probs:
@@ -69,57 +108,92 @@ def exact_percentiles(
     vals = rows.select(*keys, F.col(value).cast("double").alias("_v"), *extra_cols).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
+
+    # Pass 1: sizes and sketch brackets.
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", qs, accuracy).alias("_q"),
         *[c.alias(name) for name, c in extra_aggs.items()],
     )
+    tier = F.when(F.col("n") <= group_limit, 0).when(F.col("n") <= giant, 1).otherwise(2)
     stats = stats.select(
         *keys,
         "n",
         *extra_aggs,
-        (F.col("n") <= group_limit).alias("_whole"),
+        tier.alias("_tier"),
         *[F.col("_q")[j].alias(f"_b{j}") for j in range(len(qs))],
     )
 
+    # Pass 2: whole groups and bracket slices.
     v = F.col("_v")
-    whole = F.col("_whole")
-    aggs = [F.array_sort(F.collect_list(F.when(whole, v))).alias("_all")]
+    t = F.col("_tier")
+    carried = [*keys, "n", *extra_aggs, "_tier", *[f"_b{j}" for j in range(len(qs))]]
+    aggs = [F.array_sort(F.collect_list(F.when(t == 0, v))).alias("_all")]
     for i in range(len(probs)):
         lo, hi = F.col(f"_b{2 * i}"), F.col(f"_b{2 * i + 1}")
-        large = ~whole
-        aggs += [
-            F.count_if(large & (v < lo)).alias(f"_lt{i}"),
-            F.count_if(large & (v == lo)).alias(f"_eqlo{i}"),
-            F.count_if(large & (v == hi) & (hi > lo)).alias(f"_eqhi{i}"),
-            F.array_sort(F.collect_list(F.when(large & (v > lo) & (v < hi), v))).alias(f"_mid{i}"),
-        ]
-    carried = [*keys, "n", *extra_aggs, "_whole", *[f"_b{j}" for j in range(len(qs))]]
-    # Keys may be NULL (grouping levels), so the join back matches NULL to NULL.
-    left = vals.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_v")
-    joined = left.join(stats, [left[f"_k{i}"].eqNullSafe(stats[k]) for i, k in enumerate(keys)])
-    gathered = joined.groupBy(*carried).agg(*aggs)
+        aggs += _bracket_counts(v, t == 1, lo, hi, str(i))
+        aggs.append(F.array_sort(F.collect_list(F.when((t == 1) & (v > lo) & (v < hi), v))).alias(f"_mid{i}"))
+    gathered = _join_back(vals, stats.where(t <= 1), keys).groupBy(*carried).agg(*aggs)
 
-    cols = []
+    small_cols, large_cols = [], []
     for i, (p, name) in enumerate(zip(probs, names)):
         pos, ra, rb = _ranks(F.col("n"), p)
-        lt, eqlo, eqhi, mid = (F.col(f"_{c}{i}") for c in ("lt", "eqlo", "eqhi", "mid"))
         lo, hi = F.col(f"_b{2 * i}"), F.col(f"_b{2 * i + 1}")
 
-        def pick(r: Column, lt=lt, eqlo=eqlo, eqhi=eqhi, mid=mid, lo=lo, hi=hi) -> Column:
-            below_mid = lt + eqlo
-            below_hi = below_mid + F.size(mid)
-            bracketed = (
+        def pick_small(r: Column, i=i, lo=lo, hi=hi) -> Column:
+            whole = F.element_at(F.col("_all"), (r + 1).cast("int"))
+            return F.when(F.col("_tier") == 0, whole).otherwise(_bracket_pick(r, str(i), lo, hi))
+
+        def pick_large(r: Column, i=i, lo=lo, hi=hi) -> Column:
+            lt, eqlo, eqhi, m = (F.col(f"_{c}{i}") for c in ("lt", "eqlo", "eqhi", "m"))
+            return (
                 F.when(r < lt, F.lit(None).cast("double"))
-                .when(r < below_mid, lo)
-                .when(r < below_hi, F.element_at(mid, (r - below_mid + 1).cast("int")))
-                .when(r < below_hi + eqhi, hi)
+                .when(r < lt + eqlo, lo)
+                .when(r >= lt + eqlo + m, F.when(r < lt + eqlo + m + eqhi, hi))
+                .otherwise(_bracket_pick(r, f"x{i}", F.col(f"_c{2 * i}"), F.col(f"_c{2 * i + 1}")))
             )
-            return F.when(F.col("_whole"), F.element_at(F.col("_all"), (r + 1).cast("int"))).otherwise(bracketed)
-
-        cols.append(_interpolate(pick(ra), pick(rb), p, pos).alias(name))
-    return gathered.select(*keys, "n", *extra_aggs, *cols)
 
-
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str = "median", **kw) -> DataFrame:
-    return exact_percentiles(rows, keys, value, [0.5], [name], **kw)
+        small_cols.append(_interpolate(pick_small(ra), pick_small(rb), p, pos).alias(name))
+        large_cols.append(_interpolate(pick_large(ra), pick_large(rb), p, pos).alias(name))
+    out = [*keys, "n", *extra_aggs]
+    small = gathered.select(*out, *small_cols)
+    if size_bound is not None and size_bound <= giant:
+        return small
+
+    # The largest groups only (none at all in most runs, and then these
+    # joins meet an empty side that adaptive execution removes): a grid
+    # sketch of the values inside the first bracket, then the slice inside
+    # the grid points around the wanted ranks, widened by the grid's error.
+    grid = [k / GRID for k in range(GRID + 1)]
+    aggs2 = []
+    for i in range(len(probs)):
+        lo, hi = F.col(f"_b{2 * i}"), F.col(f"_b{2 * i + 1}")
+        inside = (v > lo) & (v < hi)
+        aggs2 += _bracket_counts(v, F.lit(True), lo, hi, str(i))
+        aggs2 += [
+            F.count_if(inside).alias(f"_m{i}"),
+            F.percentile_approx(F.when(inside, v), grid, accuracy).alias(f"_grid{i}"),
+        ]
+    sketched = _join_back(vals, stats.where(t == 2), keys).groupBy(*carried).agg(*aggs2)
+    margin = 2 + -(-2 * GRID // accuracy)
+    narrow_cols = []
+    for i, p in enumerate(probs):
+        _, ra, rb = _ranks(F.col("n"), p)
+        base = F.col(f"_lt{i}") + F.col(f"_eqlo{i}")
+        m = F.greatest(F.col(f"_m{i}"), F.lit(1))
+        qa = F.least(F.greatest((ra - base) / m, F.lit(0.0)), F.lit(1.0))
+        qb = F.least(F.greatest((rb - base) / m, F.lit(0.0)), F.lit(1.0))
+        ia = F.greatest(F.floor(qa * GRID) - margin, F.lit(0))
+        ib = F.least(F.ceil(qb * GRID) + margin, F.lit(GRID))
+        narrow_cols += [
+            F.element_at(F.col(f"_grid{i}"), (ia + 1).cast("int")).alias(f"_c{2 * i}"),
+            F.element_at(F.col(f"_grid{i}"), (ib + 1).cast("int")).alias(f"_c{2 * i + 1}"),
+        ]
+    narrow = sketched.select(*sketched.columns, *narrow_cols)
+    aggs3 = []
+    for i in range(len(probs)):
+        lo2, hi2 = F.col(f"_c{2 * i}"), F.col(f"_c{2 * i + 1}")
+        aggs3 += _bracket_counts(v, F.lit(True), lo2, hi2, f"x{i}")
+        aggs3.append(F.array_sort(F.collect_list(F.when((v > lo2) & (v < hi2), v))).alias(f"_midx{i}"))
+    refined = _join_back(vals, narrow, keys).groupBy(*narrow.columns).agg(*aggs3)
+    return small.unionByName(refined.select(*out, *large_cols))

@@ -23,7 +23,7 @@ from logis.operators.prices import PRICE_SOURCE, price_groups
 from logis.operators.sales import CLASSIFY_COLUMNS, EXCLUDED_COUNTIES, counted_lines, normalise_county
 from logis.plans.store import TableStore, snapshot_tag
 from logis.sources.payloads import target_year
-from logis.sources.sales import LINE_KEY, distinct_lines, path_county, path_year
+from logis.sources.sales import LINE_KEY, distinct_lines, path_county, path_year, row_bound
 
 PRICE_TABLE = "prix_immobilier"
 COMMUNE_TABLE = "communes"
@@ -88,7 +88,7 @@ def release_groups(lines: DataFrame) -> DataFrame:
     counted = counted_lines(distinct_lines(lines, CLASSIFY_COLUMNS)).select(
         "landed_at", F.col("code_commune_clean").alias("code_insee"), "annee", "type_bien", "prix_m2"
     )
-    g = price_groups(counted, ["landed_at", "code_insee", "annee", "type_bien"])
+    g = price_groups(counted, ["landed_at", "code_insee", "annee", "type_bien"], size_bound=row_bound(lines))
     return g.select(
         "code_insee",
         F.col("annee").cast("smallint").alias("annee"),

@@ -66,6 +66,14 @@ def current_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame
     return distinct_lines(raw.join(latest_landings(raw), ["file_path", "landed_at"], "left_semi"), columns)
 
 
+def row_bound(raw: DataFrame) -> int:
+    """Landed row count, an upper bound on the size of any group of its lines.
+
+    A count over Parquet reads row-group metadata only, so it is cheap.
+    """
+    return raw.count()
+
+
 def with_path_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("annee", path_year()).withColumn("county", path_county())
 

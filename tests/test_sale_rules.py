@@ -120,12 +120,19 @@ def test_select_departments_pads_and_excludes(spark):
     assert sorted(r["county"] for r in got) == ["01", "2A", "971"]
 
 
-@pytest.mark.parametrize("limit,accuracy", [(1_000_000, 100_000), (50, 10)])
+@pytest.mark.parametrize("limit,accuracy", [(1_000_000, 100_000), (50, 10), (20, 10)])
 def test_exact_percentiles_match_numpy(spark, limit, accuracy):
+    """Small limits force the bracketed and the grid-refined paths."""
     import numpy as np
 
     rng = np.random.default_rng(7)
-    groups = {"a": rng.normal(100, 30, 400), "b": rng.integers(0, 5, 300).astype(float), "c": np.array([5.0])}
+    groups = {
+        "a": rng.normal(100, 30, 400),
+        "b": rng.integers(0, 5, 300).astype(float),
+        "c": np.array([5.0]),
+        "d": rng.exponential(10, 23),
+        "e": np.concatenate([np.full(200, 7.0), rng.normal(0, 1, 57)]),
+    }
     rows = [(k, float(v)) for k, vs in groups.items() for v in vs]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.1, 0.25, 0.5, 0.75, 0.9]
