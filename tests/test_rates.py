@@ -130,3 +130,36 @@ def test_yield_table_newest_fetch_wins_and_skips_bad_values(spark):
     (row,) = yields.yield_table(payloads).collect()
     assert row["date_obs"] == dt.date(2021, 1, 1) and float(row["valeur"]) == -0.25
     assert row["updated_at"] == dt.datetime(2021, 5, 1)
+
+
+def test_backtest_rows_match_a_direct_count(spark):
+    from logis.operators.forecast import forecast_backtest
+
+    months = [dt.date(2020 + (m // 12), m % 12 + 1, 1) for m in range(20)]
+    del months[15]  # a gap: the month after the gap is not a step-1 target
+    rows = [(20, d, 1.0 + 0.01 * i, 0.5 + 0.02 * i if i % 4 else None) for i, d in enumerate(months)]
+    series = spark.createDataFrame(rows, "duree_ans smallint, ds date, y double, oat double")
+    out = forecast_backtest(series).collect()
+    observed = set(months)
+    expected = set()
+    for c in range(11, len(months) - 1):
+        cut = months[c]
+        for k in range(1, 7):
+            m = cut.month - 1 + k
+            d = dt.date(cut.year + m // 12, m % 12 + 1, 1)
+            if d in observed:
+                expected.add((cut, d, k))
+    assert {(r["cut"], r["ds"], r["step"]) for r in out} == expected
+    assert all(r["abs_error"] == pytest.approx(abs(r["predicted"] - r["actual"])) for r in out)
+
+
+def test_seeded_forecast_rows(spark):
+    from logis.plans.rate_jobs import forecast_rows
+
+    out = forecast_rows(seeds.seed_rates(spark), seeds.seed_yields(spark), run_date=dt.date(2026, 6, 1)).collect()
+    assert len(out) == 12
+    assert {r["duree_ans"] for r in out} == {15, 20}
+    assert {r["date_prediction"] for r in out} == {dt.date(2026, m, 1) for m in range(6, 12)}
+    assert all(r["taux_lower"] <= r["taux_predit"] <= r["taux_upper"] for r in out)
+    again = forecast_rows(seeds.seed_rates(spark), seeds.seed_yields(spark), run_date=dt.date(2026, 6, 1)).collect()
+    assert sorted(map(tuple, out)) == sorted(map(tuple, again))
