@@ -257,9 +257,11 @@ def half_yearly_run(
 def compact_sales(raw: DataFrame, store: TableStore, tag: str = "compacted") -> tuple[DataFrame, int]:
     """Write every distinct landed line as a typed table partitioned by year.
 
-    Returns the table and the number of lines whose amounts do not parse.
+    Returns the table and the number of lines whose amounts do not parse,
+    which the run log records with the compacted line count.
     """
-    lines = distinct_lines(raw)
+    started = time.monotonic()
+    lines = distinct_lines(raw, CLASSIFY_COLUMNS)
     typed = lines.select(
         *LINE_KEY,
         path_year().cast("smallint").alias("annee"),
@@ -272,5 +274,11 @@ def compact_sales(raw: DataFrame, store: TableStore, tag: str = "compacted") ->
         parse_decimal("surface_reelle_bati").alias("surface"),
     )
     out = store.write(SALES_TABLE, typed, tag, partition_by=["annee"])
-    failed = out.where(F.col("valeur").isNull() | F.col("surface").isNull()).count()
+    counts = out.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("valeur").isNull() | F.col("surface").isNull()).alias("failed")
+    ).first()
+    failed = int(counts["failed"])
+    message = f"{failed} lines with unparsed amounts"
+    row = ("dvf_loader", "DVF", "compaction", int(counts["n"]), time.monotonic() - started, _now(), message)
+    store.log_rows([row], f"compaction-{tag}")
     return out.select(*LINE_KEY, "annee", *[c for c in typed.columns if c not in (*LINE_KEY, "annee")]), failed
