@@ -17,8 +17,10 @@ shuffle that produces it is reused, and no driver action is needed):
    1,000 quantiles.
 3. For those largest groups only, the grid points around the wanted ranks
    give a second, hundreds of times narrower bracket; the values inside it
-   are gathered. When the caller bounds the input size below the size of
-   such a group, these passes are left out of the plan.
+   are gathered.
+
+When the caller bounds the input size, passes that no group can need are
+left out of the plan; within `group_limit` rows it is a single aggregation.
 """
 
 from __future__ import annotations
@@ -74,6 +76,21 @@ def _bracket_pick(r: Column, suffix: str, lo: Column, hi: Column) -> Column:
     )
 
 
+def _whole_groups(vals: DataFrame, keys: list[str], probs, names, extra_aggs: dict[str, Column]) -> DataFrame:
+    agg = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array_sort(F.collect_list("_v")).alias("_all"),
+        *[c.alias(name) for name, c in extra_aggs.items()],
+    )
+    cols = []
+    for p, name in zip(probs, names):
+        pos, ra, rb = _ranks(F.col("n"), p)
+        lower = F.element_at(F.col("_all"), (ra + 1).cast("int"))
+        upper = F.element_at(F.col("_all"), (rb + 1).cast("int"))
+        cols.append(_interpolate(lower, upper, p, pos).alias(name))
+    return agg.select(*keys, "n", *extra_aggs, *cols)
+
+
 def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -94,7 +111,8 @@ def exact_percentiles(
     `_v` (the value) and `extra_cols`, are computed in the first pass.
     `size_bound`, an upper bound on the number of input rows (such as the row
     count of the landed table they come from), lets the plan leave out the
-    passes for the largest groups when no group can be that large.
+    passes no group can need: all of them but one aggregation when the bound
+    is within `group_limit`, the grid passes when it is below their size.
     """
     keys = list(keys)
     extra_aggs = dict(extra_aggs or {})
@@ -109,6 +127,10 @@ def exact_percentiles(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
 
+    if size_bound is not None and size_bound <= group_limit:
+        # No group can pass the limit: one aggregation sorts every group whole.
+        return _whole_groups(vals, keys, probs, names, extra_aggs)
+
     # Pass 1: sizes and sketch brackets.
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),

@@ -191,7 +191,7 @@ def apply_releases(
                 prior = sorted(t for t in done if t < tag)
                 base = store.read(PRICE_TABLE, prior[-1]) if prior else spark.createDataFrame([], PRICE_SCHEMA)
                 incoming = groups.where(F.col("loaded_at") == F.lit(release))
-                store.write(PRICE_TABLE, upsert_prices(base, incoming).coalesce(_partitions(spark)), tag)
+                store.write(PRICE_TABLE, upsert_prices(base, incoming).coalesce(1), tag)
                 done.add(tag)
                 written += 1
                 duration = time.monotonic() - started

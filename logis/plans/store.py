@@ -94,6 +94,8 @@ class TableStore:
 
     def logged_messages(self, dag_id: str) -> set[str]:
         """Messages of the logged rows of one job (small: one per run step)."""
+        if not self.complete_tags(RUN_LOG):
+            return set()
         rows = self.run_log().where(f"dag_id = '{dag_id}'").select("message").collect()
         return {r["message"] for r in rows if r["message"] is not None}
 
