@@ -74,11 +74,13 @@ def path_segment(path: Column | str, index: int) -> Column:
 
 
 def half_up(c: Column | str, scale: int) -> Column:
-    """Round a double half away from zero to `scale` decimals, on its binary value.
+    """Round a double half away from zero to `scale` decimals in double arithmetic.
 
-    floor(|x| * 10^scale + 0.5) / 10^scale with the sign put back: a value
-    printed as 2.675 is stored just below it and rounds to 2.67, as in Python
-    and DuckDB, where Spark's `round` would first take the decimal text.
+    floor(|x| * 10^scale + 0.5) / 10^scale with the sign put back, as DuckDB
+    rounds doubles; Spark's `round` would first go through the shortest
+    decimal text of the value, which can differ by one unit in the last place
+    for values within a rounding error of a tie (2548.575 here rounds to 2548.57,
+    there to 2548.58).
     """
     x = col_of(c).cast("double")
     f = float(10**scale)
