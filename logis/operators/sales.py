@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logis.functions.dates import strict_date
 from logis.functions.text import decimal_from_text, decimal_text, finite, parse_decimal, ustrip, ustrip_or_null
-from logis.sources.sales import LINE_KEY, current_lines, path_county, path_year
+from logis.sources.sales import LINE_KEY, current_lines, of_year, path_county, path_year
 
 RESIDENTIAL_TYPES = ("Appartement", "Maison")
 EXCLUDED_COUNTIES = ("57", "67", "68", "976")
@@ -162,7 +162,7 @@ def select_departments(raw: DataFrame, annee: int = 2025, counties=("75", "69",
 
     Counties outside the register (57, 67, 68, 976) are always excluded.
     """
-    lines = current_lines(raw.where(path_year() == annee), []).select(
+    lines = current_lines(of_year(raw, annee), []).select(
         *LINE_KEY, path_year().alias("annee"), path_county().alias("county")
     )
     lines = lines.where(~F.col("county").isin(*EXCLUDED_COUNTIES))

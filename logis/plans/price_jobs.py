@@ -23,7 +23,7 @@ from logis.operators.prices import PRICE_SOURCE, price_groups
 from logis.operators.sales import CLASSIFY_COLUMNS, EXCLUDED_COUNTIES, counted_lines, normalise_county
 from logis.plans.store import TableStore, snapshot_tag
 from logis.sources.payloads import target_year
-from logis.sources.sales import LINE_KEY, distinct_lines, path_county, path_year, row_bound
+from logis.sources.sales import LINE_KEY, distinct_lines, of_year, path_county, path_year, row_bound
 
 PRICE_TABLE = "prix_immobilier"
 COMMUNE_TABLE = "communes"
@@ -75,7 +75,7 @@ def select_files(raw: DataFrame, counties="all", annee: int | None = None) -> Da
     if counties != "all":
         out = out.where(path_county().isin(*sorted({normalise_county(c) for c in counties})))
     if annee is not None:
-        out = out.where(path_year() == annee)
+        out = of_year(out, annee)
     return out
 
 

@@ -66,6 +66,16 @@ def current_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame
     return distinct_lines(raw.join(latest_landings(raw), ["file_path", "landed_at"], "left_semi"), columns)
 
 
+def of_year(raw: DataFrame, annee: int) -> DataFrame:
+    """Lines of the files of one sale year.
+
+    The prefix test on the path reaches the Parquet scan as a pushed filter
+    (row groups whose path range excludes the year are skipped); the exact
+    segment test keeps the meaning.
+    """
+    return raw.where(F.col("file_path").startswith(f"{int(annee)}/") & (path_year() == annee))
+
+
 def row_bound(raw: DataFrame) -> int:
     """Landed row count, an upper bound on the size of any group of its lines.
 
@@ -80,5 +90,5 @@ def with_path_fields(lines: DataFrame) -> DataFrame:
 
 def read_sales_files(raw: DataFrame, annee: int = 2025) -> DataFrame:
     """Current lines of one year's files, the seven read fields exactly as landed."""
-    lines = with_path_fields(current_lines(raw.where(path_year() == annee), READ_FIELDS))
+    lines = with_path_fields(current_lines(of_year(raw, annee), READ_FIELDS))
     return lines.select(*LINE_KEY, "annee", "county", *READ_FIELDS)
