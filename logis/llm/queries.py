@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logis.llm import personal_data, repetition, toxicity
+from logis.llm import near_texts, personal_data, repetition, toxicity
 from logis.sources.landed import landed
 
 
@@ -52,3 +52,9 @@ def repetition_verdicts(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & ~F.col("repetitive")).alias("kept"), "n_covered", "longest_repeat",
     )
+
+
+def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of all documents on two-word shingles at 0.8; the smallest id is kept."""
+    grouped = near_texts.near_duplicates(landed(spark, root, "documents"), width=2)
+    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
