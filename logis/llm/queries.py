@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logis.llm import near_texts, personal_data, repetition, toxicity
+from logis.llm import near_texts, near_vectors, personal_data, repetition, toxicity
 from logis.sources.landed import landed
 
 
@@ -58,3 +58,9 @@ def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents on two-word shingles at 0.8; the smallest id is kept."""
     grouped = near_texts.near_duplicates(landed(spark, root, "documents"), width=2)
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of all embeddings of one label at a cosine of 0.93; the smallest id is kept."""
+    grouped = near_vectors.near_duplicate_vectors(landed(spark, root, "embeddings"))
+    return grouped.withColumn("kept", F.col("vec_id") == F.col("component_id"))
