@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logis.llm import near_texts, near_vectors, personal_data, repetition, toxicity
+from logis.llm import near_texts, near_vectors, page_text, personal_data, repetition, toxicity
 from logis.sources.landed import landed
 
 
@@ -64,3 +64,8 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of all embeddings of one label at a cosine of 0.93; the smallest id is kept."""
     grouped = near_vectors.near_duplicate_vectors(landed(spark, root, "embeddings"))
     return grouped.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return page_text.page_texts(landed(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
