@@ -10,9 +10,9 @@ are compared by their minwise tokens, and promising pairs are confirmed on the
 full sets. Repeating the trees brings the recall close to one.
 
 A node that stays large at the last depth holds near copies of one text. Its
-classes are compared with one of them, and those that don't join it are then
-compared with the whole node, so no pair of the node goes untested and no task
-holds the node.
+classes are compared with a few of them, the centres, which links nearly all of
+them. Those left apart are then compared with every class of the groups they
+met, so no pair of the node goes untested and no task holds the node.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ DEPTH = 5
 TOKENS = 64
 #: Classes compared pair by pair in one node.
 SMALL = 40
+#: Classes of a large node that all others are compared with first.
+CENTRES = 8
 #: A second branch at this share of nodes makes 1 / 0.8 children on average.
 SECOND_BRANCH = 0.25
 
@@ -144,6 +146,8 @@ def _leaf_pairs(least: int, sure: int):
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Keep the pairs of ids whose full shingle sets are similar enough."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts, _ = written(texts.join(written(needed, "needed")[0], "id", "left_semi"), "texts")
     joined = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     ship_package(pairs.sparkSession)
 
@@ -185,7 +189,7 @@ def near_duplicates(
         .agg(F.min("id").alias("class"), F.min_by("tokens", "id").alias("tokens")),
         "classes",
     )
-    texts = ids.filter("id is not null").join(classes.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    texts = ids.filter("id is not null and text is not null")
 
     # Grow the trees: nodes of up to SMALL classes end, larger ones branch.
     leaves: list[DataFrame] = []
@@ -208,17 +212,21 @@ def near_duplicates(
     small = leaves[0]
     for more in leaves[1:]:
         small = small.union(more)
-    # Estimates from the tokens: five deviations below the wanted similarity, and well above it.
+    # Estimates from the tokens: four deviations below the wanted similarity, and well above it.
     goal = percent / 100
-    least = int(TOKENS * goal - 5 * (TOKENS * goal * (1 - goal)) ** 0.5)
+    least = int(TOKENS * goal - 4 * (TOKENS * goal * (1 - goal)) ** 0.5)
     sure = int(np.ceil(TOKENS * (1 + goal) / 2)) + 1
     pairs = per_group(small, "node", _leaf_pairs(least, sure), "a bigint, b bigint, first boolean")
     alike = lambda x, y: F.size(F.filter(F.zip_with(x, y, lambda p, q: p == q), lambda same: same)) >= least
     large = open_nodes
-    centres = large.groupBy("node").agg(F.min("id").alias("centre"), F.min_by("tokens", "id").alias("centre_tokens"))
-    to_centre = large.join(centres, "node").filter(F.col("id") != F.col("centre")).filter(alike(F.col("tokens"), F.col("centre_tokens")))
+    lowest = lambda k: F.min_by(F.struct("id", "tokens"), F.xxhash64("id", F.lit(k)))
+    centres = large.groupBy("node").agg(F.array(*(lowest(k) for k in range(CENTRES))).alias("centres"))
+    to_centre = large.join(centres, "node").select("id", "tokens", F.explode("centres").alias("centre"))
+    to_centre = to_centre.filter((F.col("id") != F.col("centre.id")) & alike(F.col("tokens"), F.col("centre.tokens"))).select(
+        F.greatest("id", "centre.id"), F.least("id", "centre.id"), F.lit(True)
+    )
     pairs, _ = written(
-        pairs.union(to_centre.select(F.col("id"), F.col("centre"), F.lit(True))).groupBy("a", "b").agg(F.max("first").alias("first")), "pairs"
+        pairs.union(to_centre).groupBy("a", "b").agg(F.max("first").alias("first")), "pairs"
     )
     linked, _ = written(_confirmed(pairs.filter("first").select("a", "b"), texts, width, percent), "confirmed")
     found = components(linked)
@@ -227,22 +235,23 @@ def near_duplicates(
     part = lambda col, name: found.select(F.col("id").alias(col), F.col("component").alias(name))
     rest = pairs.filter("not first").select("a", "b")
     if not large.isEmpty():
-        placed = large.join(part("id", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
-        apart = placed.join(centres.select("node", "centre"), "node").join(part("centre", "centre_part"), "centre", "left")
-        apart = apart.filter(F.col("part") != F.coalesce("centre_part", "centre")).select(
-            "node", F.col("id").alias("b"), F.col("tokens").alias("b_tokens"), F.col("part").alias("b_part")
-        )
-        rest = rest.union(
-            placed.join(apart, "node").filter((F.col("part") != F.col("b_part")) & alike(F.col("tokens"), F.col("b_tokens"))).select("id", "b")
-        )
+        placed, _ = written(large.join(part("id", "part"), "id", "left").withColumn("part", F.coalesce("part", "id")), "placed")
+        parts = placed.groupBy("node", "part").agg(F.count("*").alias("size"))
+        main = parts.groupBy("node").agg(F.max_by("part", F.struct("size", "part")).alias("main"))
+        apart = placed.join(main, "node").filter("part != main").select("node", F.col("id").alias("b"), F.col("tokens").alias("b_tokens"), F.col("part").alias("b_part"))
+        met = apart.join(parts.select("node", "part"), "node").filter("part != b_part").drop("node").dropDuplicates(["b", "part"])
+        members = placed.select("id", "tokens", "part").dropDuplicates(["id"])
+        rest = rest.union(members.join(met, "part").filter(alike(F.col("tokens"), F.col("b_tokens"))).select("id", "b"))
     rest = (
         rest.join(part("a", "part_a"), "a", "left").join(part("b", "part_b"), "b", "left")
         .filter(F.coalesce("part_a", "a") != F.coalesce("part_b", "b"))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    more, _ = written(_confirmed(rest, texts, width, percent), "confirmed")
-    if not more.isEmpty():
-        found = components(linked.union(more))
+    rest, _ = written(rest, "rest")
+    if not rest.isEmpty():
+        more, _ = written(_confirmed(rest, texts, width, percent), "confirmed")
+        if not more.isEmpty():
+            found = components(linked.union(more))
 
     grouped = classes.select("set_key", "class").join(found.toDF("class", "component"), "class", "left")
     return (
