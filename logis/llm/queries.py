@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logis.llm import near_texts, near_vectors, page_text, personal_data, repetition, toxicity
+from logis.llm import byte_bpe, near_texts, near_vectors, page_text, personal_data, repetition, toxicity
 from logis.sources.landed import landed
 
 
@@ -69,3 +71,13 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page and its length."""
     return page_text.page_texts(landed(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def byte_bpe_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of the token ids of every document and of the bytes they decode to.
+
+    `tokenizers` is the folder of vocabulary files, TOKENIZER_DIR by default.
+    """
+    ranks = byte_bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_bpe.decode_texts(byte_bpe.encode_texts(landed(spark, root, "documents"), ranks), ranks)
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
