@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logis.llm import byte_bpe, near_texts, near_vectors, page_text, personal_data, repetition, toxicity
+from logis.llm import byte_bpe, mixing, near_texts, near_vectors, page_text, personal_data, repetition, toxicity
+from logis.llm.graph import written
 from logis.sources.landed import landed
 
 
@@ -81,3 +82,23 @@ def byte_bpe_tokens(spark: SparkSession, root: str, tokenizers: str | None = Non
     ranks = byte_bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encoded = byte_bpe.decode_texts(byte_bpe.encode_texts(landed(spark, root, "documents"), ranks), ranks)
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+#: Token shares of the languages in a mixed corpus.
+LANGUAGE_WEIGHTS = {"en": 0.55, "fr": 0.16, "de": 0.16, "es": 0.13}
+
+
+def learned_languages(documents: DataFrame, labels: DataFrame) -> mixing.Domains:
+    """Languages as domains, learned from documents labelled good and not toxic."""
+    good = labels.filter("quality = 1 and toxic = 0").select("doc_id")
+    return mixing.learn_domains(documents.select("doc_id", "text", "lang").join(good, "doc_id"), "text", "lang")
+
+
+def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """The rate and copies of every document in a corpus mixed to the language weights."""
+    documents = landed(spark, root, "documents")
+    domains = learned_languages(documents, landed(spark, root, "labels"))
+    weighed, _ = written(mixing.with_posteriors(documents.select("doc_id", "source", "text"), domains).drop("text"), "weighed")
+    rate = mixing.fit_rates(weighed, domains, LANGUAGE_WEIGHTS)
+    named = F.map_from_arrays(F.array(*map(F.lit, domains.names)).cast("array<string>"), "posterior")
+    return mixing.with_copies(weighed, rate).select("doc_id", "source", "n_tokens", named.alias("posterior"), "rate", "copies")
