@@ -21,7 +21,8 @@ import re
 from functools import cache
 
 import ahocorasick
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logis.llm.words import per_text
@@ -182,7 +183,11 @@ def redact(text: str | None) -> str | None:
     return "".join(parts) + text[shown:]
 
 
-def redacted_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and `text` of each row with personal data replaced by placeholders (null stays null)."""
-    out = per_text(documents, id_col, text_col, lambda texts: {"redacted": [redact(t) for t in texts]}, "redacted string")
-    return out.select(id_col, F.col("redacted").alias("text"))
+def redacted(text: Column) -> Column:
+    """A text column with personal data replaced by placeholders (null stays null)."""
+
+    @F.pandas_udf("string")
+    def replaced(texts: pd.Series) -> pd.Series:
+        return pd.Series([redact(t) if isinstance(t, str) else None for t in texts], dtype=object)
+
+    return replaced(text)

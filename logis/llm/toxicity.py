@@ -23,7 +23,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logis.llm.words import per_text
@@ -211,3 +211,13 @@ def toxicity(documents: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", tex
     score. Repeated rows are each scored.
     """
     return per_text(documents, id_col, text_col, lambda texts: {"score": [lexicon.score(t) for t in texts]}, "score double")
+
+
+def toxicity_of(text: Column, lexicon: Lexicon) -> Column:
+    """The same score as a column, for filters that keep all else of a row."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([lexicon.score(t if isinstance(t, str) else None) for t in texts], dtype="float64")
+
+    return score(text)
