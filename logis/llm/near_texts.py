@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logis.llm.graph import components, per_group, written
-from logis.llm.words import LOWER, per_text
+from logis.llm.words import BASE, mixed, per_text, word_hashes
 from logis.session import ship_package
 
 TREES = 8
@@ -41,22 +41,8 @@ SECOND_BRANCH = 0.25
 
 
 @cache
-def _hashing() -> tuple[np.ndarray, np.ndarray]:
-    """A random value for each byte, and the multipliers of the minwise tokens."""
-    draw = np.random.default_rng(20_240_501)
-    return draw.integers(1, 2**63, 256, np.uint64), draw.integers(1, 2**63, TOKENS, np.uint64) | np.uint64(1)
-
-
-#: The base of the running word hash, and its inverse modulo 2**64.
-BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """A bijective scramble of 64-bit values."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+def _multipliers() -> np.ndarray:
+    return np.random.default_rng(20_240_501).integers(1, 2**63, TOKENS, np.uint64) | np.uint64(1)
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -65,33 +51,23 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     A text with fewer words has one shingle, the whole sequence; one without
     words has none.
     """
-    if not text:
-        return np.empty(0, np.uint64)
-    raw = np.frombuffer(text.encode().translate(LOWER), np.uint8)
-    inside = np.r_[False, ~((raw == 32) | ((raw >= 9) & (raw <= 13))), False]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    # A running polynomial over the bytes gives every word's hash at once.
-    powers = np.r_[np.uint64(1), np.cumprod(np.full(len(raw), BASE))]
-    back = np.r_[np.uint64(1), np.cumprod(np.full(len(raw), INVERSE))]
-    sums = np.r_[np.uint64(0), np.cumsum(_hashing()[0][raw] * powers[:-1])]
-    words = _mixed((sums[ends] - sums[starts]) * back[starts])
+    words = word_hashes(text)
+    if not len(words):
+        return words
     width = min(width, len(words))
     shingles = np.zeros(len(words) - width + 1, np.uint64)
     for i in range(width):
-        shingles = _mixed(shingles * BASE + words[i : len(shingles) + i])
+        shingles = mixed(shingles * BASE + words[i : len(shingles) + i])
     return np.unique(shingles)
 
 
 def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
     """For each of the coordinates, 32 bits of the smallest scrambled shingle."""
-    multipliers = _hashing()[1]
+    multipliers = _multipliers()
     low = np.full(TOKENS, 2**64 - 1, np.uint64)
     for at in range(0, len(shingles), 4096):
         low = np.minimum(low, (shingles[at : at + 4096, None] * multipliers).min(axis=0))
-    return (_mixed(low) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return (mixed(low) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _described(texts: list[str | None], width: int) -> dict[str, list]:
@@ -99,7 +75,7 @@ def _described(texts: list[str | None], width: int) -> dict[str, list]:
     for text in texts:
         found = shingle_set(text, width)
         out["n_shingles"].append(len(found))
-        sums = (int(found.sum(dtype=np.uint64)), int(_mixed(found ^ np.uint64(len(found))).sum(dtype=np.uint64))) if len(found) else None
+        sums = (int(found.sum(dtype=np.uint64)), int(mixed(found ^ np.uint64(len(found))).sum(dtype=np.uint64))) if len(found) else None
         out["set_key"].append(f"{sums[0]:016x}{sums[1]:016x}" if sums else None)
         out["tokens"].append(minwise_tokens(found) if len(found) else None)
     return out

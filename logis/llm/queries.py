@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logis.llm import byte_bpe, mixing, near_texts, near_vectors, page_text, personal_data, repetition, toxicity
+from logis.llm import byte_bpe, mixing, near_texts, near_vectors, page_text, personal_data, recurrent_lm, repetition, toxicity
 from logis.llm.graph import written
 from logis.sources.landed import landed
 
@@ -102,3 +102,11 @@ def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
     rate = mixing.fit_rates(weighed, domains, LANGUAGE_WEIGHTS)
     named = F.map_from_arrays(F.array(*map(F.lit, domains.names)).cast("array<string>"), "posterior")
     return mixing.with_copies(weighed, rate).select("doc_id", "source", "n_tokens", named.alias("posterior"), "rate", "copies")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probabilities of every document, learned from all outside fold 2 of 7."""
+    documents = landed(spark, root, "documents")
+    held_out = fold_of("doc_id", 7) == 2
+    scored = recurrent_lm.score_texts(documents, documents.filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

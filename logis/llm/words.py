@@ -8,7 +8,9 @@ six characters, and none of them is part of a longer UTF-8 sequence.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +28,39 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
-def lower_words(text: str | None) -> list[bytes]:
-    """The words of `text` with A-Z lower-cased and all else unchanged."""
-    return text.encode().translate(LOWER).split() if text else []
+#: The base of the running word hash, and its inverse modulo 2**64.
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+
+
+@cache
+def _byte_values() -> np.ndarray:
+    """A random value for each byte, the same in every process."""
+    return np.random.default_rng(20_240_501).integers(1, 2**63, 256, np.uint64)
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """A bijective scramble of 64-bit values."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word of `text` in order, A-Z lower-cased."""
+    if not text:
+        return np.empty(0, np.uint64)
+    raw = np.frombuffer(text.encode().translate(LOWER), np.uint8)
+    inside = np.r_[False, ~((raw == 32) | ((raw >= 9) & (raw <= 13))), False]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    # A running polynomial over the bytes gives every word's hash at once.
+    powers = np.r_[np.uint64(1), np.cumprod(np.full(len(raw), BASE))]
+    back = np.r_[np.uint64(1), np.cumprod(np.full(len(raw), INVERSE))]
+    sums = np.r_[np.uint64(0), np.cumsum(_byte_values()[raw] * powers[:-1])]
+    return mixed((sums[ends] - sums[starts]) * back[starts])
 
 
 def per_text(
