@@ -11,8 +11,8 @@ from logis.functions.dates import month_start
 
 TERMS = (10, 15, 20, 25)
 # First percentage of a cell: 1-2 digits, comma or point, 2-3 digits,
-# optional white space, then `%`. `(?U)` gives Unicode digits and spaces.
-PERCENT = "(?U)(\\d{1,2}[,.]\\d{2,3})\\s*%"
+# optional white space, then `%`. `(?U)` gives Unicode spaces.
+PERCENT = "(?U)([0-9]{1,2}[,.][0-9]{2,3})\\s*%"
 
 # Rates used for a page that yields none: (term, average, low, high), each
 # with the legal cap of 5.19.
@@ -136,7 +136,7 @@ def merge_rate_rows(current: DataFrame | None, rows: DataFrame) -> DataFrame:
             F.lit(0).alias("_batch"),
         )
         incoming = stored.unionByName(incoming)
-    order = F.struct("_batch", "fetched_at", "page_id", "table_pos", "row_pos")
+    order = F.struct("fetched_at", "_batch", "page_id", "table_pos", "row_pos")
     value = F.struct(*rates, "fetched_at")
     folded = incoming.groupBy("date_obs", "duree_ans", "source").agg(F.max_by(value, order).alias("_w"))
     return folded.select(

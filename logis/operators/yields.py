@@ -43,7 +43,7 @@ def merge_yield_rows(current: DataFrame | None, observations: DataFrame) -> Data
             F.lit(0).alias("_batch"),
         )
         incoming = stored.unionByName(incoming)
-    order = F.struct("_batch", "fetched_at", "payload_id", "pos")
+    order = F.struct("fetched_at", "_batch", "payload_id", "pos")
     folded = incoming.groupBy("date_obs").agg(F.max_by(F.struct("valeur", "fetched_at"), order).alias("_w"))
     return folded.select(
         "date_obs",

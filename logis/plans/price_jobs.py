@@ -143,14 +143,9 @@ def load_prices(
     lines = select_files(raw, counties, annee)
     if last_release is not None:
         lines = lines.where(F.col("landed_at") <= F.lit(last_release))
-    params = hashlib.sha1(repr((counties, annee, str(last_release))).encode()).hexdigest()[:10]
-    staged = store.read(RELEASE_GROUPS, params)
-    if staged is None:
-        staged = store.write(RELEASE_GROUPS, release_groups(lines).coalesce(_partitions(spark)), params)
-    counts = {r["loaded_at"]: r["n"] for r in staged.groupBy("loaded_at").agg(F.count(F.lit(1)).alias("n")).collect()}
-    releases = sorted(r["landed_at"] for r in lines.select("landed_at").distinct().collect())
-
-    apply_releases(spark, store, staged, releases, counts, stop_after)
+    scope = "" if (counties, annee) == ("all", None) else "-" + hashlib.sha1(repr((counties, annee)).encode()).hexdigest()[:10]
+    releases = {r["landed_at"]: snapshot_tag(r["landed_at"]) + scope for r in lines.select("landed_at").distinct().collect()}
+    load_releases(spark, store, lines, releases, stop_after)
     communes = store.read(COMMUNE_TABLE)
     if communes is None:
         communes = spark.createDataFrame([], COMMUNE_SCHEMA)
@@ -160,45 +155,55 @@ def load_prices(
     return final if final is not None else spark.createDataFrame([], PRICE_SCHEMA)
 
 
+def load_releases(
+    spark: SparkSession, store: TableStore, lines: DataFrame, releases: dict[dt.datetime, str], stop_after: int | None = None
+) -> int:
+    """Apply the releases that the price table lacks, in order.
+
+    `releases` names each release's state; a release counts as loaded once a
+    snapshot carries that name. From the first one missing on, all releases
+    are applied again, so a release that lands or grows late can't hide the
+    values of a later one. Returns the number of snapshots written.
+    """
+    loaded = {t.rpartition("~")[2] for t in store.complete_tags(PRICE_TABLE)}
+    missing = [r for r, name in releases.items() if name not in loaded]
+    if not missing:
+        return 0
+    todo = {r: name for r, name in sorted(releases.items()) if r >= min(missing)}
+    # Named by what it holds, so that only a load of the same releases reuses it.
+    tag = hashlib.sha1(repr(list(todo.values())).encode()).hexdigest()[:16]
+    groups = store.read(RELEASE_GROUPS, tag)
+    if groups is None:
+        groups = store.write(RELEASE_GROUPS, release_groups(lines.where(F.col("landed_at") >= F.lit(min(missing)))), tag)
+    return apply_releases(spark, store, groups, todo, stop_after)
+
+
 def apply_releases(
-    spark: SparkSession,
-    store: TableStore,
-    groups: DataFrame,
-    releases: list[dt.datetime],
-    counts: dict | None = None,
-    stop_after: int | None = None,
+    spark: SparkSession, store: TableStore, groups: DataFrame, releases: dict[dt.datetime, str], stop_after: int | None = None
 ) -> int:
-    """Upsert each release's price groups in order, one snapshot per release.
+    """Upsert each release's price groups onto the newest snapshot, one snapshot each.
 
-    Releases whose snapshot is already complete are skipped, so replaying a
-    release changes nothing. Completed releases that lack their run-log row
-    (a stop between the snapshot and the log) get it, so the log ends with one
-    row per completed release. Returns the number of snapshots written.
+    The run log gets one row per release state.
     """
-    done = set(store.complete_tags(PRICE_TABLE))
+    counts = {r["loaded_at"]: r["n"] for r in groups.groupBy("loaded_at").agg(F.count(F.lit(1)).alias("n")).collect()}
     logged = store.logged_messages("dvf_loader")
     pending: list[tuple] = []
     written = 0
     try:
-        for release in sorted(releases):
-            tag = snapshot_tag(release)
-            duration = 0.0
-            if tag not in done:
-                if stop_after is not None and written >= stop_after:
-                    raise Interrupted(f"stopped before release {release}")
-                started = time.monotonic()
-                # The base is the newest complete snapshot of an earlier release.
-                prior = sorted(t for t in done if t < tag)
-                base = store.read(PRICE_TABLE, prior[-1]) if prior else spark.createDataFrame([], PRICE_SCHEMA)
-                incoming = groups.where(F.col("loaded_at") == F.lit(release))
-                store.write(PRICE_TABLE, upsert_prices(base, incoming).coalesce(1), tag)
-                done.add(tag)
-                written += 1
-                duration = time.monotonic() - started
-            message = f"release {tag}"
+        for release, name in sorted(releases.items()):
+            if stop_after is not None and written >= stop_after:
+                raise Interrupted(f"stopped before release {release}")
+            started = time.monotonic()
+            tags = store.complete_tags(PRICE_TABLE)
+            base = store.read(PRICE_TABLE, tags[-1]) if tags else spark.createDataFrame([], PRICE_SCHEMA)
+            # The newest snapshot is the last by name, so one for an older release is named after it.
+            tag = name if not tags or name > tags[-1] else f"{tags[-1].partition('~')[0]}~{len(tags):06d}~{name}"
+            incoming = groups.where(F.col("loaded_at") == F.lit(release))
+            store.write(PRICE_TABLE, upsert_prices(base, incoming), tag)
+            written += 1
+            message = f"release {name}"
             if message not in logged:
-                n = counts.get(release, 0) if counts is not None else groups.where(F.col("loaded_at") == F.lit(release)).count()
-                pending.append(("dvf_loader", "DVF", "dvf", n, duration, _now(), message))
+                pending.append(("dvf_loader", "DVF", "dvf", counts.get(release, 0), time.monotonic() - started, _now(), message))
                 logged.add(message)
     finally:
         if pending:
@@ -212,12 +217,6 @@ def communes_with_stubs(payloads: DataFrame, raw: DataFrame) -> DataFrame:
     return insert_absent(commune_table(payloads), stubs).select(*COMMUNE_COLUMNS)
 
 
-def _partitions(spark: SparkSession) -> int:
-    # The price table is bounded by communes x years x types (well under a
-    # million rows), so a few files per snapshot suffice at any input size.
-    return max(1, min(8, int(spark.conf.get("spark.sql.shuffle.partitions", "8"))))
-
-
 def load_geography(spark: SparkSession, payloads: DataFrame, store: TableStore) -> DataFrame:
     """Upsert every geography payload into the commune table (a new snapshot)."""
     started = time.monotonic()
@@ -281,4 +280,6 @@ def compact_sales(raw: DataFrame, store: TableStore, tag: str = "compacted") ->
     message = f"{failed} lines with unparsed amounts"
     row = ("dvf_loader", "DVF", "compaction", int(counts["n"]), time.monotonic() - started, _now(), message)
     store.log_rows([row], f"compaction-{tag}")
+    # A partition column is read back as int.
+    out = out.withColumn("annee", F.col("annee").cast("smallint"))
     return out.select(*LINE_KEY, "annee", *[c for c in typed.columns if c not in (*LINE_KEY, "annee")]), failed

@@ -45,7 +45,9 @@ YIELD_SERIES = "FR_GOV_10Y_M"
 
 def parse_commune_payloads(payloads: DataFrame) -> DataFrame:
     """One row per listed commune of every valid (status 200, JSON array) payload."""
-    ok = payloads.where(F.col("http_status") == 200).select(
+    # A lone object would be read as a list of one.
+    is_array = F.json_array_length("body").isNotNull()
+    ok = payloads.where((F.col("http_status") == 200) & is_array).select(
         "payload_id", "dept", "fetched_at", F.from_json("body", COMMUNE_LIST).alias("_items")
     )
     items = ok.where(F.col("_items").isNotNull()).select(
@@ -115,13 +117,10 @@ def target_year(meta: DataFrame, configured: int = 2025, missing_default: int =
     is_object = F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
     has_field = F.coalesce(F.array_contains(F.json_object_keys(body), "last_modified"), F.lit(False))
     modified = F.get_json_object(body, "$.last_modified")
-    # A JSON string value comes back unquoted; objects, arrays and numbers do
-    # not start with four digits followed by the rest of an ISO timestamp.
-    raw_value = F.regexp_extract(body, '"last_modified"\\s*:\\s*("?)', 1)
+    # The field's own type: as a variant, only a string starts with a quote in JSON.
+    quoted = F.to_json(F.try_variant_get(F.try_parse_json(body), "$.last_modified", "variant")).startswith('"')
     year4 = F.substring(modified, 1, 4)
-    from_field = F.when(
-        (raw_value == '"') & year4.rlike("^[0-9]{4}$"), year4.cast("int") - 1
-    )
+    from_field = F.when(quoted & year4.rlike("^[0-9]{4}$"), year4.cast("int") - 1)
     chosen = (
         F.when((F.col("m.http_status") != 200) | ~is_object, F.lit(configured))
         .when(~has_field, F.lit(missing_default))

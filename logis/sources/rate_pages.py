@@ -76,6 +76,9 @@ class _TableCollector(HTMLParser):
             t.rows.append(t.row)
         t.row = None
 
+    def handle_comment(self, data):
+        self._flush()
+
     def handle_starttag(self, tag, attrs):
         self._flush()
         if tag in ("script", "style"):

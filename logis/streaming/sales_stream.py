@@ -1,11 +1,10 @@
 """Keep the commune price table current while sale lines land.
 
-`mutation_rows` is read as a file stream. Each micro-batch is staged under
-its batch id (a replayed batch rewrites the same folder), then every release
-that is complete is applied to the price table in order, one snapshot per
-release. A release is complete once a later release has started landing, or
-when the input is drained. Applied releases are never applied again, so a
-restart from the streaming checkpoint cannot count a release twice.
+`mutation_rows` is read as a file stream. Each micro-batch is staged under its
+batch id (a replayed batch rewrites the same folder). Once the available input
+is read, every release whose staged lines are new or have grown is applied to
+the price table, with all later ones, in order of release. So neither the order
+of files nor a release spread over many of them changes the result.
 """
 
 from __future__ import annotations
@@ -28,37 +27,26 @@ def _staged(store: TableStore) -> DataFrame | None:
     return store.spark.read.parquet(*[store.path(STAGED, t) for t in tags])
 
 
-def apply_complete_releases(spark: SparkSession, store: TableStore, drained: bool) -> int:
-    """Apply staged releases that are complete and not applied yet."""
+def apply_staged_releases(spark: SparkSession, store: TableStore) -> int:
+    """Apply the staged releases that are new or have more lines than before."""
     staged = _staged(store)
     if staged is None:
         return 0
-    releases = sorted(r["landed_at"] for r in staged.select("landed_at").distinct().collect())
-    done = set(store.complete_tags(price_jobs.PRICE_TABLE))
-    ready = releases if drained else releases[:-1]
-    todo = [r for r in ready if snapshot_tag(r) not in done]
-    if not todo:
-        return 0
-    lines = staged.where(F.col("landed_at").isin(*todo))
-    # Materialise the groups once; each release then reads its slice.
-    tag = "through-" + snapshot_tag(todo[-1])
-    groups = store.read(price_jobs.RELEASE_GROUPS, tag)
-    if groups is None:
-        groups = store.write(price_jobs.RELEASE_GROUPS, price_jobs.release_groups(price_jobs.select_files(lines)), tag)
-    return price_jobs.apply_releases(spark, store, groups, todo)
+    lines = price_jobs.select_files(staged)
+    sizes = lines.groupBy("landed_at").agg(F.count("*").alias("n")).collect()
+    return price_jobs.load_releases(spark, store, lines, {r["landed_at"]: f"{snapshot_tag(r['landed_at'])}-{r['n']}" for r in sizes})
 
 
 def run(spark: SparkSession, source_dir: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything available, then apply the releases the drained input completes."""
+    """Process everything available, then apply its releases."""
     store = TableStore(spark, folder)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store.write(STAGED, batch, f"{batch_id:012d}")
-        apply_complete_releases(spark, store, drained=False)
 
     query = start_stream(spark, source_dir, "mutation_rows", on_batch, f"{folder}/_checkpoint", max_files_per_trigger)
     query.awaitTermination()
-    apply_complete_releases(spark, store, drained=True)
+    apply_staged_releases(spark, store)
     out = store.read(price_jobs.PRICE_TABLE)
     if out is None:
         out = spark.createDataFrame([], price_jobs.PRICE_SCHEMA)

@@ -132,3 +132,32 @@ def test_yield_stream_restart_gives_the_same_table(spark, workdir):
     part(2, dt.datetime(2021, 3, 1, tzinfo=dt.timezone.utc), '{"observations":[{"date":"2021-01-01","value":"0.7"},{"date":"2021-02-01","value":"0.6"}]}')
     second = sorted((r["date_obs"], float(r["valeur"])) for r in yield_stream.run(spark, source, folder, 1).collect())
     assert second == [(dt.date(2021, 1, 1), 0.7), (dt.date(2021, 2, 1), 0.6)]
+
+
+def test_a_later_release_is_loaded_into_a_kept_store(spark, workdir):
+    rows = landed_rows()
+    first = [r for r in rows if r[-1] == R1]
+    kept = TableStore(spark, os.path.join(workdir, "kept"))
+    price_jobs.load_prices(spark, raw_frame(spark, first), kept)
+    again = price_jobs.load_prices(spark, raw_frame(spark, rows), kept)
+    clean = price_jobs.load_prices(spark, raw_frame(spark, rows), TableStore(spark, os.path.join(workdir, "clean")))
+    assert table_rows(again) == table_rows(clean)
+
+
+def test_a_release_that_lands_late_keeps_the_values_of_later_ones(spark, workdir):
+    rows = landed_rows()
+    kept = TableStore(spark, os.path.join(workdir, "kept"))
+    price_jobs.load_prices(spark, raw_frame(spark, [r for r in rows if r[-1] != R1]), kept)
+    again = price_jobs.load_prices(spark, raw_frame(spark, rows), kept)
+    clean = price_jobs.load_prices(spark, raw_frame(spark, rows), TableStore(spark, os.path.join(workdir, "clean")))
+    assert table_rows(again) == table_rows(clean)
+
+
+def test_sales_stream_reads_files_in_any_order(spark, workdir):
+    rows = landed_rows()
+    parts = [[r for r in rows if r[-1] == rel] for rel in (R3, R2, R1)]
+    source = os.path.join(workdir, "landing")
+    _write_parts(source, "mutation_rows", [parts[0], parts[1][2:], parts[2], parts[1][:2]])
+    streamed = sales_stream.run(spark, source, os.path.join(workdir, "stream"), max_files_per_trigger=1)
+    batch = price_jobs.load_prices(spark, raw_frame(spark, rows), TableStore(spark, os.path.join(workdir, "batch")))
+    assert table_rows(streamed) == table_rows(batch)
