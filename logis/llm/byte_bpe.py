@@ -23,7 +23,11 @@ from logis.session import ship_package
 #: The split pattern of the vocabulary, with Unicode classes.
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that a task remembers between batches.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+#: Bytes from which a word is encoded in whole passes, so that long runs stay cheap.
+LONG_WORD = 100
+#: Texts encoded at a time, to bound the memory of a task.
+ROWS = 1000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -33,27 +37,37 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one word by ranked merges.
-
-    Each step joins all places of the pair with the lowest rank, from the left.
-    """
+    """Token ids of one word: the leftmost pair of the lowest rank is joined until none is left."""
     if word in ranks:
         return [ranks[word]]
     parts = [word[i : i + 1] for i in range(len(word))]
-    meets = [ranks.get(a + b) for a, b in zip(parts, parts[1:])]
-    while found := [r for r in meets if r is not None]:
-        best = min(found)
-        joined, i = [], 0
+    if len(word) > LONG_WORD:
+        return [ranks[part] for part in _joined_everywhere(parts, ranks)]
+    none, rank = 1 << 32, ranks.get
+    meets = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+    while meets and (best := min(meets)) != none:
+        i = meets.index(best)
+        joined = parts[i] + parts[i + 1]
+        parts[i : i + 2] = [joined]
+        del meets[i]
+        if i:
+            meets[i - 1] = rank(parts[i - 1] + joined, none)
+        if i < len(meets):
+            meets[i] = rank(joined + parts[i + 1], none)
+    return [ranks[part] for part in parts]
+
+
+def _joined_everywhere(parts: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
+    """The same for long words, joining all places of a pair in one pass from the left."""
+    while found := [r for a, b in zip(parts, parts[1:]) if (r := ranks.get(a + b)) is not None]:
+        best, joined, i = min(found), [], 0
         while i < len(parts):
-            if i < len(meets) and meets[i] == best:
-                joined.append(parts[i] + parts[i + 1])
-                i += 2
-            else:
-                joined.append(parts[i])
-                i += 1
+            pair = b"".join(parts[i : i + 2])
+            both = i + 1 < len(parts) and ranks.get(pair) == best
+            joined.append(pair if both else parts[i])
+            i += 1 + both
         parts = joined
-        meets = [ranks.get(a + b) for a, b in zip(parts, parts[1:])]
-    return [ranks[part] for part in parts]
+    return parts
 
 
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -71,9 +85,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_col: str = "d
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, known = shared.value, {}
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             coded = batch.column("pieces").flatten().dictionary_encode()
             numbers = coded.indices.to_numpy(zero_copy_only=False)
             words = []
