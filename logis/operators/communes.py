@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from logis.functions.text import ustrip, ustrip_or_null
 from logis.sources.payloads import parse_commune_payloads
-from logis.sources.sales import latest_landings, path_county
+from logis.sources.sales import path_county
 
 SRID_WGS84 = 4326
 POINT = T.StructType(
@@ -125,9 +125,10 @@ def commune_stubs(raw: DataFrame, county_from_path: bool = False) -> DataFrame:
     county when `county_from_path`. Among files naming the same code, the
     earliest landing, then the smallest path, wins.
     """
-    latest = raw.join(latest_landings(raw), ["file_path", "landed_at"], "left_semi")
-    firsts = latest.groupBy("file_path", "landed_at").agg(
-        F.min(F.struct("line_no", "code_commune", "nom_commune", "code_departement")).alias("_f")
+    newest_first = -F.unix_micros("landed_at")
+    firsts = raw.where(F.col("landed_at").isNotNull()).groupBy("file_path").agg(
+        F.min(F.struct(newest_first, "line_no", "code_commune", "nom_commune", "code_departement")).alias("_f"),
+        F.max("landed_at").alias("landed_at"),
     )
     code = ustrip_or_null(F.col("_f.code_commune"))
     dept = path_county() if county_from_path else F.coalesce(ustrip(F.col("_f.code_departement")), F.lit(""))

@@ -13,45 +13,39 @@ from logis.functions.dates import strict_date
 from logis.functions.text import half_up
 from logis.operators.quantiles import exact_percentiles
 from logis.operators.sales import CLASSIFY_COLUMNS, counted_lines, priced_lines
-from logis.sources.sales import current_lines, row_bound
+from logis.sources.sales import distinct_lines, newest_lines
 
 MIN_SALES = 3
 PRICE_SOURCE = "DVF"
 
 
-def price_groups(
-    lines: DataFrame, keys: list[str], min_sales: int = MIN_SALES, extra_aggs=None, extra_cols=(), size_bound=None
-):
+def price_groups(lines: DataFrame, keys: list[str], min_sales: int = MIN_SALES, smallest=()) -> DataFrame:
     """Mean and median price per m² (2 decimals) and line count per group of `keys`.
 
-    Groups with fewer than `min_sales` lines give nothing. `size_bound` bounds
-    the number of lines (see `exact_percentiles`).
+    Groups with fewer than `min_sales` lines give nothing. `smallest` names
+    columns whose smallest value in the group is returned too.
     """
-    aggs = {"_mean": F.avg("_v")}
-    aggs.update(extra_aggs or {})
-    stats = exact_percentiles(
-        lines, keys, "prix_m2", [0.5], ["_median"], extra_aggs=aggs, extra_cols=extra_cols, size_bound=size_bound
-    )
+    stats = exact_percentiles(lines, keys, "prix_m2", [0.5], ["_median"], smallest)
     return stats.where(F.col("n") >= min_sales).select(
         *keys,
-        *(extra_aggs or {}),
-        half_up("_mean", 2).alias("prix_m2_moyen"),
+        *smallest,
+        half_up("mean", 2).alias("prix_m2_moyen"),
         half_up("_median", 2).alias("prix_m2_median"),
         F.col("n").cast("int").alias("nb_transactions"),
     )
 
 
-def commune_lines(raw_or_lines: DataFrame, already_current: bool = False) -> DataFrame:
-    """Counted lines with their commune code as `code_insee`."""
-    lines = raw_or_lines if already_current else current_lines(raw_or_lines, CLASSIFY_COLUMNS)
-    return counted_lines(lines).select(
-        F.col("code_commune_clean").alias("code_insee"), "annee", "county", "type_bien", "prix_m2", "date_mutation"
+def commune_lines(raw: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Counted current lines with their commune code as `code_insee`, and `columns`."""
+    return distinct_lines(
+        counted_lines(newest_lines(raw, CLASSIFY_COLUMNS)).withColumnRenamed("code_commune_clean", "code_insee"),
+        ["code_insee", "annee", "type_bien", "prix_m2", *columns],
     )
 
 
-def annual_prices(lines: DataFrame, min_sales: int = MIN_SALES, size_bound: int | None = None) -> DataFrame:
+def annual_prices(lines: DataFrame, min_sales: int = MIN_SALES) -> DataFrame:
     """Annual commune price rows in the stored price table's shape."""
-    g = price_groups(lines, ["code_insee", "annee", "type_bien"], min_sales, size_bound=size_bound)
+    g = price_groups(lines, ["code_insee", "annee", "type_bien"], min_sales)
     return g.select(
         "code_insee",
         F.col("annee").cast("smallint").alias("annee"),
@@ -66,15 +60,15 @@ def annual_prices(lines: DataFrame, min_sales: int = MIN_SALES, size_bound: int
 
 def commune_prices(raw: DataFrame, min_sales: int = MIN_SALES) -> DataFrame:
     """Mean and median price per m² and sale count per commune, year and type."""
-    return annual_prices(commune_lines(raw), min_sales, row_bound(raw))
+    return annual_prices(commune_lines(raw), min_sales)
 
 
 def quarterly_commune_prices(raw: DataFrame, min_sales: int = MIN_SALES) -> DataFrame:
     """Quarterly prices per commune and type; lines dated outside their year drop."""
     d = strict_date("date_mutation")
-    lines = commune_lines(raw).withColumn("_d", d).where(F.year("_d") == F.col("annee"))
+    lines = commune_lines(raw, ("date_mutation",)).withColumn("_d", d).where(F.year("_d") == F.col("annee"))
     lines = lines.withColumn("trimestre", F.quarter("_d"))
-    g = price_groups(lines, ["code_insee", "annee", "trimestre", "type_bien"], min_sales, size_bound=row_bound(raw))
+    g = price_groups(lines, ["code_insee", "annee", "trimestre", "type_bien"], min_sales)
     return g.select(
         "code_insee",
         F.col("annee").cast("smallint").alias("annee"),
@@ -174,12 +168,7 @@ def top_communes_by_price(raw: DataFrame, top: int = 10, min_sales: int = MIN_SA
     files in several counties take the smallest one.
     """
     g = price_groups(
-        commune_lines(raw),
-        ["code_insee", "annee", "type_bien"],
-        min_sales,
-        extra_aggs={"county": F.min("county")},
-        extra_cols=["county"],
-        size_bound=row_bound(raw),
+        commune_lines(raw, ("county",)), ["code_insee", "annee", "type_bien"], min_sales, smallest=["county"]
     )
     w = Window.partitionBy("county", "annee", "type_bien").orderBy(
         F.col("prix_m2_median").desc(), F.col("code_insee").asc()
@@ -204,9 +193,7 @@ def department_price_deciles(raw: DataFrame) -> DataFrame:
     lines = priced_lines(raw)
     probs = [0.1, 0.25, 0.5, 0.75, 0.9]
     names = ["p10", "p25", "p50", "p75", "p90"]
-    stats = exact_percentiles(
-        lines, ["county", "annee", "type_bien"], "prix_m2", probs, names, size_bound=row_bound(raw)
-    )
+    stats = exact_percentiles(lines, ["county", "annee", "type_bien"], "prix_m2", probs, names)
     return stats.select("county", "annee", "type_bien", F.col("n").cast("long").alias("n"), *names)
 
 
@@ -241,11 +228,9 @@ def approx_distinct_communes(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def monthly_sales_volume(raw: DataFrame) -> DataFrame:
     """Counted lines and median price per m² per county, sale month and type."""
-    lines = priced_lines(raw).withColumn("month", F.trunc(strict_date("date_mutation"), "month"))
+    lines = priced_lines(raw, ("date_mutation",)).withColumn("month", F.trunc(strict_date("date_mutation"), "month"))
     lines = lines.where(F.col("month").isNotNull())
-    stats = exact_percentiles(
-        lines, ["county", "month", "type_bien"], "prix_m2", [0.5], ["_median"], size_bound=row_bound(raw)
-    )
+    stats = exact_percentiles(lines, ["county", "month", "type_bien"], "prix_m2", [0.5], ["_median"])
     return stats.select("county", "month", "type_bien", "n", half_up("_median", 2).alias("median"))
 
 
@@ -265,9 +250,7 @@ def price_rollup(raw: DataFrame) -> DataFrame:
     expanded = lines.select("annee", "prix_m2", F.inline(levels)).select(
         "level", F.col("c").alias("county"), F.col("t").alias("type_bien"), "annee", "prix_m2"
     )
-    stats = exact_percentiles(
-        expanded, ["level", "county", "type_bien", "annee"], "prix_m2", [0.5], ["_median"], size_bound=row_bound(raw)
-    )
+    stats = exact_percentiles(expanded, ["level", "county", "type_bien", "annee"], "prix_m2", [0.5], ["_median"])
     return stats.select("level", "county", "type_bien", "annee", "n", half_up("_median", 2).alias("median"))
 
 

@@ -2,93 +2,26 @@
 
 Spark's exact `percentile` merges every distinct value of a group in a single
 task, which fails when one commune or county holds a large share of all
-lines. This operator runs a fixed plan of passes over the same input (the
-shuffle that produces it is reused, and no driver action is needed):
-
-1. Per group: size, and a mergeable quantile sketch (`percentile_approx`,
-   partially aggregated map-side) asked for two quantiles around each wanted
-   one, at a distance of three times its rank error (n / accuracy).
-2. Lines joined back to their group's row. A group of at most `group_limit`
-   values gathers its values and sorts them. A larger group counts the
-   values below and at the two sketch values that bracket the wanted ranks
-   and gathers only the values strictly between them, about 8 n / accuracy.
-   A group so large that even that slice would pass `group_limit` gathers
-   nothing and instead sketches the values inside its bracket on a grid of
-   1,000 quantiles.
-3. For those largest groups only, the grid points around the wanted ranks
-   give a second, hundreds of times narrower bracket; the values inside it
-   are gathered.
-
-When the caller bounds the input size, passes that no group can need are
-left out of the plan; within `group_limit` rows it is a single aggregation.
+lines. Here the values of a group fall into cells of a fixed width. Counting
+the cells, which starts before the shuffle, tells which of them hold the wanted
+ranks. Only the values of those cells are then counted and ranked. The plan is
+the same for every size of input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_GROUP_LIMIT = 1_000_000
-DEFAULT_ACCURACY = 100_000
-GRID = 1000
-
-
-def _interpolate(lower: Column, upper: Column, p: float, pos: Column) -> Column:
-    if p == 0.5:
-        # The median is the mean of the two middle values.
-        return (lower + upper) / 2
-    return lower + (upper - lower) * (pos - F.floor(pos))
-
-
-def _ranks(n: Column, p: float) -> tuple[Column, Column, Column]:
-    pos = (n - 1) * F.lit(p)
-    return pos, F.floor(pos).cast("long"), F.ceil(pos).cast("long")
-
-
-def _join_back(vals: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
-    # Keys may be NULL (grouping levels), so the join matches NULL to NULL.
-    left = vals.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_v")
-    joined = left.join(stats, [left[f"_k{i}"].eqNullSafe(stats[k]) for i, k in enumerate(keys)])
-    return joined.drop(*[f"_k{i}" for i in range(len(keys))])
-
-
-def _bracket_counts(v: Column, active: Column, lo: Column, hi: Column, suffix: str) -> list[Column]:
-    """Counts of values below the bracket and at its two ends."""
-    return [
-        F.count_if(active & (v < lo)).alias(f"_lt{suffix}"),
-        F.count_if(active & (v == lo)).alias(f"_eqlo{suffix}"),
-        F.count_if(active & (v == hi) & (hi > lo)).alias(f"_eqhi{suffix}"),
-    ]
-
-
-def _bracket_pick(r: Column, suffix: str, lo: Column, hi: Column) -> Column:
-    """The value of global rank `r` from one bracket's counts and slice."""
-    lt, eqlo, eqhi, mid = (F.col(f"_{c}{suffix}") for c in ("lt", "eqlo", "eqhi", "mid"))
-    below_mid = lt + eqlo
-    below_hi = below_mid + F.size(mid)
-    return (
-        F.when(r < lt, F.lit(None).cast("double"))
-        .when(r < below_mid, lo)
-        .when(r < below_hi, F.element_at(mid, (r - below_mid + 1).cast("int")))
-        .when(r < below_hi + eqhi, hi)
-    )
+CELL_WIDTH = 20.0
 
 
-def _whole_groups(vals: DataFrame, keys: list[str], probs, names, extra_aggs: dict[str, Column]) -> DataFrame:
-    agg = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array_sort(F.collect_list("_v")).alias("_all"),
-        *[c.alias(name) for name, c in extra_aggs.items()],
-    )
-    cols = []
-    for p, name in zip(probs, names):
-        pos, ra, rb = _ranks(F.col("n"), p)
-        lower = F.element_at(F.col("_all"), (ra + 1).cast("int"))
-        upper = F.element_at(F.col("_all"), (rb + 1).cast("int"))
-        cols.append(_interpolate(lower, upper, p, pos).alias(name))
-    return agg.select(*keys, "n", *extra_aggs, *cols)
+def _ranks(p: float) -> tuple[Column, Column, Column]:
+    """The position of `p` in a sorted group of `n` values, and the ranks around it."""
+    pos = (F.col("n") - 1) * F.lit(p)
+    return pos, F.floor(pos), F.ceil(pos)
 
 
 def exact_percentiles(
@@ -97,125 +30,55 @@ def exact_percentiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
-    group_limit: int = DEFAULT_GROUP_LIMIT,
-    accuracy: int = DEFAULT_ACCURACY,
-    extra_aggs: dict[str, Column] | None = None,
-    extra_cols: Sequence[str] = (),
-    size_bound: int | None = None,
+    smallest: Sequence[str] = (),
+    cell_width: float = CELL_WIDTH,
 ) -> DataFrame:
-    """Per group of `keys`: `n` (non-NULL values) and one column per prob.
+    """Per group of `keys`: `n` (values), `mean` and one column per prob.
 
     A percentile p is the value at position (n - 1) p of the sorted group,
     linearly interpolated between neighbours; p = 0.5 is the mean of the two
-    middle values. `extra_aggs`, aggregate expressions by output name over
-    `_v` (the value) and `extra_cols`, are computed in the first pass.
-    `size_bound`, an upper bound on the number of input rows (such as the row
-    count of the landed table they come from), lets the plan leave out the
-    passes no group can need: all of them but one aggregation when the bound
-    is within `group_limit`, the grid passes when it is below their size.
+    middle values. NULL and NaN values don't count. `smallest` names columns
+    whose smallest value in the group is returned too. `cell_width` changes
+    the cost, never the result: a group should span some thousands of cells
+    at most.
     """
-    keys = list(keys)
-    extra_aggs = dict(extra_aggs or {})
-    group_limit = max(group_limit, accuracy)
-    giant = group_limit * accuracy // 8
-    eps = 3.0 / accuracy
-    qs: list[float] = []
-    for p in probs:
-        qs += [max(0.0, p - eps), min(1.0, p + eps)]
-
-    vals = rows.select(*keys, F.col(value).cast("double").alias("_v"), *extra_cols).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
-    )
-
-    if size_bound is not None and size_bound <= group_limit:
-        # No group can pass the limit: one aggregation sorts every group whole.
-        return _whole_groups(vals, keys, probs, names, extra_aggs)
+    keys, smallest = list(keys), list(smallest)
+    values = rows.select(*keys, *smallest, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    values = values.withColumn("_cell", F.floor(F.col("_v") / cell_width))
 
-    # Pass 1: sizes and sketch brackets.
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", qs, accuracy).alias("_q"),
-        *[c.alias(name) for name, c in extra_aggs.items()],
+    # Where each cell starts in its sorted group.
+    cells = values.groupBy(*keys, "_cell").agg(
+        F.count(F.lit(1)).alias("_size"), F.sum("_v").alias("_sum"), *[F.min(c).alias(c) for c in smallest]
     )
-    tier = F.when(F.col("n") <= group_limit, 0).when(F.col("n") <= giant, 1).otherwise(2)
-    stats = stats.select(
+    group = Window.partitionBy(*keys)
+    placed = cells.select(
         *keys,
-        "n",
-        *extra_aggs,
-        tier.alias("_tier"),
-        *[F.col("_q")[j].alias(f"_b{j}") for j in range(len(qs))],
+        "_cell",
+        "_size",
+        (F.sum("_size").over(group.orderBy("_cell")) - F.col("_size")).alias("_start"),
+        F.sum("_size").over(group).alias("n"),
+        (F.sum("_sum").over(group) / F.sum("_size").over(group)).alias("mean"),
+        *[F.min(c).over(group).alias(c) for c in smallest],
+    )
+    wanted = [r for p in probs for r in _ranks(p)[1:]]
+    holds = F.exists(F.array(*wanted), lambda r: (r >= F.col("_start")) & (r < F.col("_start") + F.col("_size")))
+    group_cols = ["n", "mean", *smallest]
+    cell_keys = [*keys, "_cell"]
+    # Keys can be NULL (grouping levels), so NULL matches NULL.
+    chosen = placed.where(holds).select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(cell_keys)], "_start", *group_cols)
+    same = [values[k].eqNullSafe(chosen[f"_k{i}"]) for i, k in enumerate(cell_keys)]
+    inside = values.drop(*smallest).join(chosen, same).groupBy(*cell_keys, "_start", *group_cols, "_v").agg(F.count(F.lit(1)).alias("_size"))
+
+    # Where each value starts, and the values at the wanted ranks.
+    running = F.sum("_size").over(Window.partitionBy(*cell_keys).orderBy("_v"))
+    ranked = inside.withColumn("_end", F.col("_start") + running).withColumn("_first", F.col("_end") - F.col("_size"))
+    at = lambda rank: F.max(F.when((rank >= F.col("_first")) & (rank < F.col("_end")), F.col("_v")))
+    found = ranked.groupBy(*keys, *group_cols).agg(
+        *[at(r).alias(f"_{side}{i}") for i, p in enumerate(probs) for side, r in zip(("lower", "upper"), _ranks(p)[1:])]
     )
 
-    # Pass 2: whole groups and bracket slices.
-    v = F.col("_v")
-    t = F.col("_tier")
-    carried = [*keys, "n", *extra_aggs, "_tier", *[f"_b{j}" for j in range(len(qs))]]
-    aggs = [F.array_sort(F.collect_list(F.when(t == 0, v))).alias("_all")]
-    for i in range(len(probs)):
-        lo, hi = F.col(f"_b{2 * i}"), F.col(f"_b{2 * i + 1}")
-        aggs += _bracket_counts(v, t == 1, lo, hi, str(i))
-        aggs.append(F.array_sort(F.collect_list(F.when((t == 1) & (v > lo) & (v < hi), v))).alias(f"_mid{i}"))
-    gathered = _join_back(vals, stats.where(t <= 1), keys).groupBy(*carried).agg(*aggs)
-
-    small_cols, large_cols = [], []
-    for i, (p, name) in enumerate(zip(probs, names)):
-        pos, ra, rb = _ranks(F.col("n"), p)
-        lo, hi = F.col(f"_b{2 * i}"), F.col(f"_b{2 * i + 1}")
-
-        def pick_small(r: Column, i=i, lo=lo, hi=hi) -> Column:
-            whole = F.element_at(F.col("_all"), (r + 1).cast("int"))
-            return F.when(F.col("_tier") == 0, whole).otherwise(_bracket_pick(r, str(i), lo, hi))
-
-        def pick_large(r: Column, i=i, lo=lo, hi=hi) -> Column:
-            lt, eqlo, eqhi, m = (F.col(f"_{c}{i}") for c in ("lt", "eqlo", "eqhi", "m"))
-            return (
-                F.when(r < lt, F.lit(None).cast("double"))
-                .when(r < lt + eqlo, lo)
-                .when(r >= lt + eqlo + m, F.when(r < lt + eqlo + m + eqhi, hi))
-                .otherwise(_bracket_pick(r, f"x{i}", F.col(f"_c{2 * i}"), F.col(f"_c{2 * i + 1}")))
-            )
-
-        small_cols.append(_interpolate(pick_small(ra), pick_small(rb), p, pos).alias(name))
-        large_cols.append(_interpolate(pick_large(ra), pick_large(rb), p, pos).alias(name))
-    out = [*keys, "n", *extra_aggs]
-    small = gathered.select(*out, *small_cols)
-    if size_bound is not None and size_bound <= giant:
-        return small
+    def between(i: int, p: float) -> Column:
+        lower, upper, pos = F.col(f"_lower{i}"), F.col(f"_upper{i}"), _ranks(p)[0]
+        return (lower + upper) / 2 if p == 0.5 else lower + (upper - lower) * (pos - F.floor(pos))
 
-    # The largest groups only (none at all in most runs, and then these
-    # joins meet an empty side that adaptive execution removes): a grid
-    # sketch of the values inside the first bracket, then the slice inside
-    # the grid points around the wanted ranks, widened by the grid's error.
-    grid = [k / GRID for k in range(GRID + 1)]
-    aggs2 = []
-    for i in range(len(probs)):
-        lo, hi = F.col(f"_b{2 * i}"), F.col(f"_b{2 * i + 1}")
-        inside = (v > lo) & (v < hi)
-        aggs2 += _bracket_counts(v, F.lit(True), lo, hi, str(i))
-        aggs2 += [
-            F.count_if(inside).alias(f"_m{i}"),
-            F.percentile_approx(F.when(inside, v), grid, accuracy).alias(f"_grid{i}"),
-        ]
-    sketched = _join_back(vals, stats.where(t == 2), keys).groupBy(*carried).agg(*aggs2)
-    margin = 2 + -(-2 * GRID // accuracy)
-    narrow_cols = []
-    for i, p in enumerate(probs):
-        _, ra, rb = _ranks(F.col("n"), p)
-        base = F.col(f"_lt{i}") + F.col(f"_eqlo{i}")
-        m = F.greatest(F.col(f"_m{i}"), F.lit(1))
-        qa = F.least(F.greatest((ra - base) / m, F.lit(0.0)), F.lit(1.0))
-        qb = F.least(F.greatest((rb - base) / m, F.lit(0.0)), F.lit(1.0))
-        ia = F.greatest(F.floor(qa * GRID) - margin, F.lit(0))
-        ib = F.least(F.ceil(qb * GRID) + margin, F.lit(GRID))
-        narrow_cols += [
-            F.element_at(F.col(f"_grid{i}"), (ia + 1).cast("int")).alias(f"_c{2 * i}"),
-            F.element_at(F.col(f"_grid{i}"), (ib + 1).cast("int")).alias(f"_c{2 * i + 1}"),
-        ]
-    narrow = sketched.select(*sketched.columns, *narrow_cols)
-    aggs3 = []
-    for i in range(len(probs)):
-        lo2, hi2 = F.col(f"_c{2 * i}"), F.col(f"_c{2 * i + 1}")
-        aggs3 += _bracket_counts(v, F.lit(True), lo2, hi2, f"x{i}")
-        aggs3.append(F.array_sort(F.collect_list(F.when((v > lo2) & (v < hi2), v))).alias(f"_midx{i}"))
-    refined = _join_back(vals, narrow, keys).groupBy(*narrow.columns).agg(*aggs3)
-    return small.unionByName(refined.select(*out, *large_cols))
+    return found.select(*keys, *group_cols, *[between(i, p).alias(name) for i, (p, name) in enumerate(zip(probs, names))])

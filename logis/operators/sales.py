@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logis.functions.dates import strict_date
 from logis.functions.text import decimal_from_text, decimal_text, finite, parse_decimal, ustrip, ustrip_or_null
-from logis.sources.sales import LINE_KEY, current_lines, of_year, path_county, path_year
+from logis.sources.sales import LINE_KEY, current_lines, distinct_lines, newest_lines, of_year, path_county, path_year
 
 RESIDENTIAL_TYPES = ("Appartement", "Maison")
 EXCLUDED_COUNTIES = ("57", "67", "68", "976")
@@ -127,28 +127,20 @@ def price_per_m2(raw: DataFrame) -> DataFrame:
     return priced_lines(raw).select(*LINE_KEY, "code_commune", "annee", "type_bien", "prix_m2")
 
 
-def priced_lines(raw: DataFrame) -> DataFrame:
-    """price_per_m2 rows with the county of their file and the sale date string."""
-    classified = classify_lines(current_lines(raw, CLASSIFY_COLUMNS))
-    priced = F.col("reason").isNull() | (F.col("reason") == "no_commune")
-    return (
-        keep_rows(classified, priced)
-        .select(
-            *LINE_KEY,
-            F.col("code_commune_clean").alias("code_commune"),
-            "annee",
-            "county",
-            "type_bien",
-            "prix_m2",
-            "date_mutation",
-        )
+def priced_lines(raw: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """price_per_m2 rows with the county of their file, and `columns` as landed."""
+    classified = classify_lines(newest_lines(raw, CLASSIFY_COLUMNS)).drop("code_commune")
+    priced = keep_rows(classified, F.col("reason").isNull() | (F.col("reason") == "no_commune"))
+    return distinct_lines(
+        priced.withColumnRenamed("code_commune_clean", "code_commune"),
+        ["code_commune", "annee", "county", "type_bien", "prix_m2", *columns],
     )
 
 
 def rejected_sale_rows(raw: DataFrame) -> DataFrame:
     """Current lines the price computation drops, each with its first failed rule."""
-    classified = classify_lines(current_lines(raw, CLASSIFY_COLUMNS)).select(*LINE_KEY, "reason")
-    return keep_rows(classified, F.col("reason").isNotNull())
+    classified = classify_lines(newest_lines(raw, CLASSIFY_COLUMNS)).select(*LINE_KEY, "reason")
+    return distinct_lines(keep_rows(classified, F.col("reason").isNotNull()))
 
 
 def normalise_county(code: str) -> str:

@@ -23,7 +23,7 @@ from logis.operators.prices import PRICE_SOURCE, price_groups
 from logis.operators.sales import CLASSIFY_COLUMNS, EXCLUDED_COUNTIES, counted_lines, normalise_county
 from logis.plans.store import TableStore, snapshot_tag
 from logis.sources.payloads import target_year
-from logis.sources.sales import LINE_KEY, distinct_lines, of_year, path_county, path_year, row_bound
+from logis.sources.sales import LINE_KEY, distinct_lines, of_year, path_county, path_year
 
 PRICE_TABLE = "prix_immobilier"
 COMMUNE_TABLE = "communes"
@@ -85,10 +85,9 @@ def release_groups(lines: DataFrame) -> DataFrame:
     One aggregation over all releases: the large input is scanned once and
     the per-release loop then works on these small grouped rows.
     """
-    counted = counted_lines(distinct_lines(lines, CLASSIFY_COLUMNS)).select(
-        "landed_at", F.col("code_commune_clean").alias("code_insee"), "annee", "type_bien", "prix_m2"
-    )
-    g = price_groups(counted, ["landed_at", "code_insee", "annee", "type_bien"], size_bound=row_bound(lines))
+    counted = counted_lines(lines.select(*LINE_KEY, *CLASSIFY_COLUMNS)).withColumnRenamed("code_commune_clean", "code_insee")
+    counted = distinct_lines(counted, ["code_insee", "annee", "type_bien", "prix_m2"])
+    g = price_groups(counted, ["landed_at", "code_insee", "annee", "type_bien"])
     return g.select(
         "code_insee",
         F.col("annee").cast("smallint").alias("annee"),
@@ -272,7 +271,7 @@ def compact_sales(raw: DataFrame, store: TableStore, tag: str = "compacted") ->
         parse_decimal("valeur_fonciere").alias("valeur"),
         parse_decimal("surface_reelle_bati").alias("surface"),
     )
-    out = store.write(SALES_TABLE, typed, tag, partition_by=["annee"])
+    out = store.write(SALES_TABLE, typed.hint("rebalance", "annee"), tag, partition_by=["annee"])
     counts = out.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("valeur").isNull() | F.col("surface").isNull()).alias("failed")
     ).first()

@@ -34,8 +34,9 @@ def build_session(master: str | None = None, app: str = "logis", conf: dict | No
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 
-    When the session names none, as in local tests, a fresh folder is made
-    and registered as the checkpoint directory.
+    When a local session names none, as in tests, a fresh folder is made and
+    registered as the checkpoint directory. On a cluster that is an error, as
+    executors would write to their own disks.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -50,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if value:
             sc.setCheckpointDir(value)
             return sc._jsc.sc().getCheckpointDir().get()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="logis-checkpoints-")
     sc.setCheckpointDir(local)
     return sc._jsc.sc().getCheckpointDir().get()

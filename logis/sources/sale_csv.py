@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logis.session import run_folder
+
 # Fields of a landed sale line, as named in the file header.
 SALE_FIELDS = (
     "id_mutation",
@@ -40,47 +42,37 @@ SALE_FIELDS = (
 )
 
 RELATIVE_PATH = "([0-9]{4}/communes/[^/]+/[^/]+\\.csv)$"
-# Lines of one file split: row positions stay below 2^28 per split.
-SPLIT_SHIFT = 1 << 28
-# Widest line read; later cells are ignored.
-MAX_CELLS = 64
-CELLS = ", ".join(f"c{i} string" for i in range(MAX_CELLS))
-
 
 def read_sale_csv(spark: SparkSession, root: str, landed_at: dt.datetime, pattern: str = "*/communes/*/*.csv") -> DataFrame:
     """Lines of the CSV files under `root` matching `pattern`, landed at `landed_at`.
 
-    Spark's CSV reader takes one header for all files and binds the others by
-    position, so files are read as text instead: each file's first line is its
-    header, and every other line's cells (split with CSV quoting rules by
-    `from_csv`) are bound to fields by the names in its own file's header.
-    Fields missing from a header are NULL; cells of unknown fields are
-    dropped. `line_no` orders lines by the byte offset of their split and their
-    position in it, so it increases in file order. Quoted cells spanning
-    several lines are not supported.
+    Spark's CSV reader binds columns by position, and files may order theirs
+    differently. So the first line of each file is read as its header, and the
+    cells of its other lines are bound to fields by those names. Fields missing
+    from a header are NULL; cells of unknown fields are dropped. Quoted cells
+    may span lines. `line_no` increases in file order.
     """
+    files = f"{root.rstrip('/')}/{pattern}"
+    file_path = F.regexp_extract(F.col("_metadata.file_path"), RELATIVE_PATH, 1).alias("file_path")
+    # Order of the rows of one task, which reads each of its files from start to end.
     position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    text = spark.read.text(f"{root.rstrip('/')}/{pattern}").select(
-        "value",
-        F.regexp_extract(F.col("_metadata.file_path"), RELATIVE_PATH, 1).alias("file_path"),
-        (F.col("_metadata.file_block_start") * SPLIT_SHIFT + position).cast("long").alias("line_no"),
+    first_lines = (
+        spark.read.text(files).where(F.col("_metadata.file_block_start") == 0).select("value", file_path, position.alias("line_no"))
+        .groupBy("file_path").agg(F.min_by("value", "line_no").alias("header"))
     )
-    # One row per file: bounded by the number of files, joined back by path.
-    headers = text.groupBy("file_path").agg(F.min_by("value", "line_no").alias("_h"), F.min("line_no").alias("_first"))
-    headers = headers.select(
-        "file_path",
-        "_first",
-        F.transform(F.split(F.col("_h"), ","), lambda c: F.trim(F.regexp_replace(c, '"', ""))).alias("_names"),
-    )
-    lines = text.join(headers, "file_path").where(F.col("line_no") > F.col("_first"))
-    cells = F.from_csv(F.col("value"), CELLS, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    lines = lines.select("file_path", "line_no", "_names", cells.alias("_c"))
-    values = F.array(*[F.col(f"_c.c{i}") for i in range(MAX_CELLS)])
-    lines = lines.select("file_path", "line_no", "_names", values.alias("_v"))
+    # One row per file, stored so that the files are read only once for it.
+    stored = run_folder(spark, "sale-headers")
+    names = F.transform(F.split("header", ","), lambda c: F.trim(F.regexp_replace(c, '["\ufeff]', "")))
+    first_lines.select("file_path", names.alias("_names")).write.parquet(stored)
+    headers = spark.read.schema("file_path string, _names array<string>").parquet(stored)
+
+    width = headers.agg(F.max(F.size("_names"))).first()[0] or 1
+    cells = [f"c{i}" for i in range(width)]
+    rows = spark.read.schema(", ".join(f"{c} string" for c in cells)).csv(files, header=True, multiLine=True, quote='"', escape='"')
+    lines = rows.select(F.array(*cells).alias("_cells"), file_path, position.alias("line_no")).join(headers, "file_path")
 
-    def field(name: str):
-        idx = F.array_position(F.col("_names"), name)
-        return F.when(idx > 0, F.try_element_at(F.col("_v"), idx.cast("int"))).alias(name)
+    def field(name: str) -> Column:
+        return F.get("_cells", F.nullif(F.array_position("_names", name), F.lit(0)).cast("int") - 1).alias(name)
 
     return lines.select(
         *[field(f) for f in SALE_FIELDS],

@@ -37,17 +37,16 @@ def path_county(path: Column | str = "file_path") -> Column:
     return path_segment(path, 3)
 
 
-def distinct_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per landed line, keeping the line key and `columns` (all when None).
 
     Copies of a line are identical in every column, so a plain DISTINCT over
-    the kept columns removes them. It runs as a hash aggregation with the
-    columns as grouping keys (map-side partial dedup, then one shuffle),
-    where deduplicating by key alone would need a sort-based aggregation.
+    the kept columns removes them. The lines are dealt out by their key first,
+    so that those of a large file are spread over all tasks.
     """
     if columns is not None:
-        raw = raw.select(*LINE_KEY, *[c for c in columns if c not in LINE_KEY])
-    return raw.distinct()
+        lines = lines.select(*LINE_KEY, *[c for c in columns if c not in LINE_KEY])
+    return lines.repartition(*LINE_KEY).distinct()
 
 
 def latest_landings(raw: DataFrame) -> DataFrame:
@@ -60,10 +59,15 @@ def latest_landings(raw: DataFrame) -> DataFrame:
     return raw.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
 
 
-def current_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Lines of each file's latest landing, exact copies once; keeps the line key
-    and `columns` (all when None)."""
-    return distinct_lines(raw.join(latest_landings(raw), ["file_path", "landed_at"], "left_semi"), columns)
+def newest_lines(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Lines of each file's latest landing, copies included, with the line key and `columns`."""
+    newest = raw.join(latest_landings(raw), ["file_path", "landed_at"], "left_semi")
+    return newest.select(*LINE_KEY, *[c for c in columns if c not in LINE_KEY])
+
+
+def current_lines(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Lines of each file's latest landing, exact copies once; keeps the line key and `columns`."""
+    return distinct_lines(newest_lines(raw, columns))
 
 
 def of_year(raw: DataFrame, annee: int) -> DataFrame:
@@ -76,14 +80,6 @@ def of_year(raw: DataFrame, annee: int) -> DataFrame:
     return raw.where(F.col("file_path").startswith(f"{int(annee)}/") & (path_year() == annee))
 
 
-def row_bound(raw: DataFrame) -> int:
-    """Landed row count, an upper bound on the size of any group of its lines.
-
-    A count over Parquet reads row-group metadata only, so it is cheap.
-    """
-    return raw.count()
-
-
 def with_path_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("annee", path_year()).withColumn("county", path_county())
 

@@ -44,3 +44,15 @@ def test_csv_lines_keep_strings_paths_and_order(spark, workdir):
     assert [(r["code_insee"], r["type_bien"], r["nb_transactions"], r["prix_m2_median"]) for r in out] == [
         ("75001", "maison", 3, 3100.0)
     ]
+
+
+def test_csv_cells_may_be_many_and_span_lines(spark, workdir):
+    # Made-up sale lines for the test.
+    names = [f"extra_{i}" for i in range(70)] + ["valeur_fonciere", "nom_commune"]
+    write(workdir, "2024/communes/75/75001.csv", [
+        ",".join(names),
+        ",".join(["x"] * 70 + ["200000", '"Paris\n1er, ""centre"""']),
+        ",".join(["x"] * 70 + ["300000", "Paris"]),
+    ])
+    rows = read_sale_csv(spark, workdir, dt.datetime(2025, 4, 1, 3)).orderBy("line_no").collect()
+    assert [(r["valeur_fonciere"], r["nom_commune"]) for r in rows] == [("200000", 'Paris\n1er, "centre"'), ("300000", "Paris")]

@@ -120,9 +120,9 @@ def test_select_departments_pads_and_excludes(spark):
     assert sorted(r["county"] for r in got) == ["01", "2A", "971"]
 
 
-@pytest.mark.parametrize("limit,accuracy", [(1_000_000, 100_000), (50, 10), (20, 10)])
-def test_exact_percentiles_match_numpy(spark, limit, accuracy):
-    """Small limits force the bracketed and the grid-refined paths."""
+@pytest.mark.parametrize("width", [20.0, 0.5, 1e6])
+def test_exact_percentiles_match_numpy(spark, width):
+    """Groups of one to five values, heavy ties and a dominant group, in fine and coarse cells."""
     import numpy as np
 
     rng = np.random.default_rng(7)
@@ -132,13 +132,15 @@ def test_exact_percentiles_match_numpy(spark, limit, accuracy):
         "c": np.array([5.0]),
         "d": rng.exponential(10, 23),
         "e": np.concatenate([np.full(200, 7.0), rng.normal(0, 1, 57)]),
+        None: rng.normal(0, 500, 5000),
+        **{f"of {n}": rng.normal(0, 50, n) for n in range(2, 6)},
     }
-    rows = [(k, float(v)) for k, vs in groups.items() for v in vs]
+    rows = [(k, float(v)) for k, vs in groups.items() for v in vs] + [("a", None), ("a", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.1, 0.25, 0.5, 0.75, 0.9]
-    out = exact_percentiles(df, ["g"], "v", probs, ["p10", "p25", "p50", "p75", "p90"], group_limit=limit, accuracy=accuracy)
+    out = exact_percentiles(df, ["g"], "v", probs, ["p10", "p25", "p50", "p75", "p90"], cell_width=width)
     got = {r["g"]: r for r in out.collect()}
     for k, vs in groups.items():
-        assert got[k]["n"] == len(vs)
+        assert got[k]["n"] == len(vs) and got[k]["mean"] == pytest.approx(vs.mean(), abs=1e-9)
         for p, name in zip(probs, ["p10", "p25", "p50", "p75", "p90"]):
             assert got[k][name] == pytest.approx(float(np.quantile(vs, p)), rel=1e-12, abs=1e-9)
