@@ -9,10 +9,11 @@ depth. Only nodes with many classes branch further. In small nodes all classes
 are compared by their minwise tokens, and promising pairs are confirmed on the
 full sets. Repeating the trees brings the recall close to one.
 
-A node that stays large at the last depth holds near copies of one text. Its
-classes are compared with a few of them, the centres, which links nearly all of
-them. Those left apart are then compared with every class of the groups they
-met, so no pair of the node goes untested and no task holds the node.
+A node that stays large at the last depth holds copies of one text. Its classes
+are compared with a few of them, the centres, which links nearly all close
+copies. Those left apart are then compared with the whole node on full sets, one
+block of them against one block of the node in a task. So no pair of the node
+goes untested, no task holds the node, and only links leave a task.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ TOKENS = 64
 SMALL = 40
 #: Classes of a large node that all others are compared with first.
 CENTRES = 8
+#: Expected characters of a block of texts compared in one task; each text counts for TEXT_COST more.
+BLOCK = 1 << 20
+TEXT_COST = 1000
 #: A second branch at this share of nodes makes 1 / 0.8 children on average.
 SECOND_BRANCH = 0.25
 
@@ -145,6 +149,76 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
 
+def shared_counts(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """The number of common elements of each set of `some` with each set of `others`."""
+    sets = [*some, *others]
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, held_by = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = held_by[column] > 1
+    column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    both = np.zeros((len(some), len(others)), np.float32)
+    for low in range(0, column[-1] + 1 if len(column) else 0, 4096):
+        start, end = np.searchsorted(column, [low, low + 4096])
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[start:end], column[start:end] - low] = 1
+        both += held[: len(some)] @ held[len(some) :].T
+    return both
+
+
+def _block_links(width: int, percent: int):
+    """Compare the texts set apart with the others of each cell; link each text to the smallest id it reaches there."""
+
+    def run(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(parts)
+        cell, ids, apart = (rows[c].to_numpy() for c in ("cell", "id", "apart"))
+        cuts = np.r_[0, np.flatnonzero(cell[1:] != cell[:-1]) + 1, len(cell)]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            sets = [shingle_set(text, width) for text in rows["text"].slice(start, end - start).to_pylist()]
+            few, many = np.flatnonzero(apart[start:end]), np.flatnonzero(~apart[start:end])
+            if not len(few) or not len(many):
+                continue
+            sizes = np.array([len(s) for s in sets])
+            both = shared_counts([sets[i] for i in few], [sets[i] for i in many])
+            linked = 100 * both >= percent * (sizes[few][:, None] + sizes[many] - both)
+            own = ids[start:end]
+            low, none = own.copy(), np.iinfo(np.int64).max
+            while True:
+                before = low.copy()
+                low[few] = np.minimum(low[few], np.where(linked, low[many], none).min(axis=1))
+                low[many] = np.minimum(low[many], np.where(linked, low[few][:, None], none).min(axis=0))
+                if (low == before).all():
+                    break
+            moved = low != own
+            yield pa.RecordBatch.from_arrays([pa.array(own[moved]), pa.array(low[moved])], names=["a", "b"])
+
+    return run
+
+
+def _links_within_nodes(placed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between the parts of large nodes, found on full sets.
+
+    `placed` has the `node`, `id` and `part` of each class. The classes outside
+    a node's largest part are compared with all classes of the node.
+    """
+    parts = placed.groupBy("node", "part").agg(F.count("*").alias("size"))
+    main = parts.groupBy("node").agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts"))
+    rows, _ = written(
+        placed.join(main.filter("parts > 1"), "node").join(texts, "id").select("node", "id", "text", (F.col("part") != F.col("main")).alias("apart")),
+        "apart",
+    )
+    cost = F.length("text") + TEXT_COST
+    blocks = lambda of: F.ceil(F.sum(of) / BLOCK).cast("int")
+    sized = rows.join(rows.groupBy("node").agg(blocks(cost).alias("all"), blocks(F.when(F.col("apart"), cost)).alias("few")), "node")
+    dealt = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    others = sized.select("node", "id", "text", F.lit(False).alias("apart"), dealt("all").alias("i"), every("few").alias("j"))
+    apart = sized.filter("apart").select("node", "id", "text", "apart", every("all").alias("i"), dealt("few").alias("j"))
+    cells = others.union(apart).select(F.xxhash64("node", "i", "j").alias("cell"), "id", "text", "apart")
+    return per_group(cells, "cell", _block_links(width, percent), "a bigint, b bigint")
+
+
 def near_duplicates(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -210,24 +284,19 @@ def near_duplicates(
     # What the first pairs left apart is compared in full.
     part = lambda col, name: found.select(F.col("id").alias(col), F.col("component").alias(name))
     rest = pairs.filter("not first").select("a", "b")
-    if not large.isEmpty():
-        placed, _ = written(large.join(part("id", "part"), "id", "left").withColumn("part", F.coalesce("part", "id")), "placed")
-        parts = placed.groupBy("node", "part").agg(F.count("*").alias("size"))
-        main = parts.groupBy("node").agg(F.max_by("part", F.struct("size", "part")).alias("main"))
-        apart = placed.join(main, "node").filter("part != main").select("node", F.col("id").alias("b"), F.col("tokens").alias("b_tokens"), F.col("part").alias("b_part"))
-        met = apart.join(parts.select("node", "part"), "node").filter("part != b_part").drop("node").dropDuplicates(["b", "part"])
-        members = placed.select("id", "tokens", "part").dropDuplicates(["id"])
-        rest = rest.union(members.join(met, "part").filter(alike(F.col("tokens"), F.col("b_tokens"))).select("id", "b"))
     rest = (
         rest.join(part("a", "part_a"), "a", "left").join(part("b", "part_b"), "b", "left")
         .filter(F.coalesce("part_a", "a") != F.coalesce("part_b", "b"))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
     rest, _ = written(rest, "rest")
-    if not rest.isEmpty():
-        more, _ = written(_confirmed(rest, texts, width, percent), "confirmed")
-        if not more.isEmpty():
-            found = components(linked.union(more))
+    more = _confirmed(rest, texts, width, percent)
+    if not large.isEmpty():
+        placed = large.join(part("id", "part"), "id", "left").select("node", "id", F.coalesce("part", "id").alias("part"))
+        more = more.union(_links_within_nodes(placed, texts, width, percent))
+    more, _ = written(more, "more-links")
+    if not more.isEmpty():
+        found = components(linked.union(more))
 
     grouped = classes.select("set_key", "class").join(found.toDF("class", "component"), "class", "left")
     return (

@@ -100,3 +100,29 @@ def test_revisits(spark):
         3: (1, "restored"), 4: (None, "changed"), 5: (None, "no earlier response"), 6: (None, "no earlier response"), 7: (None, "no earlier response"),
     }
     assert got[3].merged_headers == {"etag": "W/v1", "content-type": "text/html", "expires": "new"}
+
+
+def test_a_large_group_of_half_similar_copies_equals_brute_force(spark):
+    draw = np.random.default_rng(5)
+    base = [f"word{i}" for i in range(120)]
+    texts = []
+    for i in range(400):
+        changed = draw.random(120) < draw.choice([0.01, 0.04, 0.08])
+        texts.append(" ".join(f"new{i}x{k}" if c else w for k, (w, c) in enumerate(zip(base, changed))))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    component = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            if 100 * len(x & sets[j]) >= 80 * len(x | sets[j]) and component[i] != component[j]:
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    found = near_texts.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=2).collect()
+    assert len(set(component)) > 10
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(component))
+
+
+def test_common_elements_of_sets_are_counted_beyond_one_chunk():
+    draw = np.random.default_rng(6)
+    sets = [np.unique(draw.integers(0, 20_000, n).astype(np.uint64)) for n in (9000, 0, 5000, 1, 12_000)]
+    expected = [[len(np.intersect1d(x, y)) for y in sets[2:]] for x in sets[:2]]
+    assert near_texts.shared_counts(sets[:2], sets[2:]).tolist() == expected
