@@ -10,8 +10,8 @@ are compared by their minwise tokens, and promising pairs are confirmed on the
 full sets. Repeating the trees brings the recall close to one.
 
 A node that stays large at the last depth holds copies of one text. Its classes
-are compared with a few of them, the centres, which links nearly all close
-copies. Those left apart are then compared with the whole node on full sets, one
+are linked to the nearest of a few of them, the centres, which joins nearly all
+close copies. Those left apart are then compared with the whole node on full sets, one
 block of them against one block of the node in a task. So no pair of the node
 goes untested, no task holds the node, and only links leave a task.
 """
@@ -35,7 +35,7 @@ DEPTH = 5
 TOKENS = 64
 #: Classes compared pair by pair in one node.
 SMALL = 40
-#: Classes of a large node that all others are compared with first.
+#: Classes of a large node among which all others find their nearest first.
 CENTRES = 8
 #: Expected characters of a block of texts compared in one task; each text counts for TEXT_COST more.
 BLOCK = 1 << 20
@@ -267,12 +267,13 @@ def near_duplicates(
     least = int(TOKENS * goal - 4 * (TOKENS * goal * (1 - goal)) ** 0.5)
     sure = int(np.ceil(TOKENS * (1 + goal) / 2)) + 1
     pairs = per_group(small, "node", _leaf_pairs(least, sure), "a bigint, b bigint, first boolean")
-    alike = lambda x, y: F.size(F.filter(F.zip_with(x, y, lambda p, q: p == q), lambda same: same)) >= least
+    same = lambda x, y: F.size(F.filter(F.zip_with(x, y, lambda p, q: p == q), lambda equal: equal))
     large = open_nodes
     lowest = lambda k: F.min_by(F.struct("id", "tokens"), F.xxhash64("id", F.lit(k)))
     centres = large.groupBy("node").agg(F.array(*(lowest(k) for k in range(CENTRES))).alias("centres"))
-    to_centre = large.join(centres, "node").select("id", "tokens", F.explode("centres").alias("centre"))
-    to_centre = to_centre.filter((F.col("id") != F.col("centre.id")) & alike(F.col("tokens"), F.col("centre.tokens"))).select(
+    others = F.filter("centres", lambda c: c["id"] != F.col("id"))
+    nearest = F.array_max(F.transform(others, lambda c: F.struct(same(F.col("tokens"), c["tokens"]).alias("same"), c["id"].alias("id"))))
+    to_centre = large.join(centres, "node").select("id", nearest.alias("centre")).filter(F.col("centre.same") >= least).select(
         F.greatest("id", "centre.id"), F.least("id", "centre.id"), F.lit(True)
     )
     pairs, _ = written(
