@@ -8,7 +8,8 @@ an exception phrase ("trash can"). The sum, normalised by the length of the
 text, goes through a logistic curve.
 
 Terms and weights are learned from labelled texts: whole words and word
-beginnings that are much more frequent in texts labelled 1.
+beginnings that are much more frequent in texts labelled 1. Where the labels
+are too few for that, a small built-in lexicon of insults serves.
 """
 
 from __future__ import annotations
@@ -46,6 +47,14 @@ EXCEPTIONS = (
     "rodeo clown", "idiot proof", "idiot-proof", "sore loser", "pathetic fallacy", "stupid simple",
 )
 
+#: Insults that serve where no terms can be learned; beginnings, unless they end in a space.
+INSULTS = (
+    "idiot", "moron ", "morons ", "stupid", "imbecil", "imbécil", "cretin", "crétin", "scum ", "scumbag", "asshole", "bastard", "loser ", "losers ",
+    "connard", "abruti", "salaud", "arschloch", "dummkopf", "schwachkopf", "estúpid", "gilipollas", "cabrón",
+)
+#: The curve where no labelled texts can shape it: a few insults count in a short text, one in a long text doesn't.
+PLAIN_CURVE = (-1.0, 1.0, 1.0, 0.0)
+
 WORD = re.compile(r"[^\W_]+")
 BEGINNINGS = range(4, 9)
 
@@ -118,10 +127,15 @@ def terms(text: str | None) -> Counter:
 
 
 def _weights(counted: DataFrame, min_texts: int, min_weight: float, max_terms: int) -> dict[str, float]:
-    """Log odds of the terms that are frequent in texts labelled 1."""
+    """Log odds of the terms that are frequent in texts labelled 1.
+
+    A term has to be in `min_texts` of these texts, or in a quarter of them
+    where they are few, but always in two.
+    """
     totals = counted.filter("term = ''").first()
     if totals is None or not totals["in_1"] or not totals["in_0"]:
         return {}
+    min_texts = max(2, min(min_texts, math.ceil(totals["texts_1"] / 4)))
     odds = F.log((F.col("in_1") + 0.5) / (F.col("in_0") + 0.5)) - math.log(totals["in_1"] / totals["in_0"])
     kept = (
         counted.filter((F.col("term") != "") & (F.col("texts_1") >= min_texts))
@@ -160,8 +174,9 @@ def fit_lexicon(
 
     At most about `max_texts` texts are used, chosen by a hash of their id.
     Term weights come from half of them and the curve from the other half, so
-    that the curve sees weights as unseen texts meet them. Without texts of
-    both labels the lexicon is empty and every score is one half.
+    that the curve sees weights as unseen texts meet them. Where the labels
+    yield no terms, the built-in insults serve. A text without any term always
+    scores below one half.
     """
     spark = labelled.sparkSession
     ship_package(spark)
@@ -192,16 +207,17 @@ def fit_lexicon(
     lexicon = Lexicon(_weights(counted, min_texts, min_weight, max_terms))
     counted.unpersist()
     if not lexicon.weights:
-        return lexicon
+        return Lexicon(dict.fromkeys(INSULTS, 3.0), PLAIN_CURVE)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame([(*lexicon.features(t), y) for t, y in zip(batch["text"], batch["label"])], columns=list("abcdy"))
 
     points = sample.filter("not for_terms").select("text", "label").mapInPandas(measure, "a double, b double, c double, d double, y double").toPandas().to_numpy()
-    if len(points) == 0:
-        return Lexicon(lexicon.weights, (-1.0, 1.0, 1.0, 0.0))
-    return Lexicon(lexicon.weights, _logistic(points[:, :4], points[:, 4]))
+    if len(np.unique(points[:, 4])) < 2:
+        return Lexicon(lexicon.weights, PLAIN_CURVE)
+    constant, *slopes = _logistic(points[:, :4], points[:, 4])
+    return Lexicon(lexicon.weights, (min(constant, -0.1), *slopes))
 
 
 def toxicity(documents: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

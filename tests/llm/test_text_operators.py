@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from logis.llm import byte_bpe, mixing, personal_data, recurrent_lm, repetition, toxicity
 
 #: Made-up contact data; card numbers are the usual test numbers.
@@ -106,7 +107,18 @@ def test_toxicity_learns_words_beginnings_and_exceptions(spark):
     harmless = toxicity.Lexicon({"trash ": 5.0}, (-1.0, 1.0, 1.0, 1.0))
     assert harmless.score("a trash can") == harmless.score("a can") < harmless.score("a trash heap")
     empty = toxicity.fit_lexicon(spark.createDataFrame([], "doc_id bigint, text string, toxic int"))
-    assert empty.score("anything") == 0.5
+    assert empty.score("anything") < 0.5 < empty.score("you stupid idiot")
+
+
+@pytest.mark.parametrize("toxic", [0, 1, 3, 14])
+def test_clean_documents_stay_with_few_or_no_labels(spark, workdir, toxic):
+    rows = [(i, f"some plain talk {i} about weather and trains") for i in range(120)] + [(1000 + i, f"talk {i} you wretch") for i in range(14)]
+    labels = [(1000 + i, 1) for i in range(toxic)] + [(i, 0) for i in range(100 if toxic else 0)]
+    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{workdir}/labels.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.without_toxic(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), workdir).collect()}
+    assert kept >= set(range(120))
+    if toxic == 14:
+        assert kept == set(range(120))
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
