@@ -179,10 +179,11 @@ class Network:
         self.weights[name][at] += rate * grad / np.sqrt(self.squares[name][at])
 
     def train(self, tokens: np.ndarray, start: int) -> None:
-        """Pass once over places in the vocabulary, cut into parallel streams."""
-        steps = (len(tokens) - 1) // STREAMS
-        if steps < 1:
+        """Pass once over places in the vocabulary, cut into parallel streams; the first ones fill up the last stream."""
+        if len(tokens) < 2:
             return
+        steps = math.ceil((len(tokens) - 1) / STREAMS)
+        tokens = np.resize(tokens, steps * STREAMS + 1)
         x = tokens[: steps * STREAMS].reshape(STREAMS, steps).T
         y = tokens[1 : steps * STREAMS + 1].reshape(STREAMS, steps).T
         h = np.zeros((STREAMS, UNITS), np.float32)
@@ -228,17 +229,16 @@ def _loaded(network: Network, flat: np.ndarray) -> Network:
     return network
 
 
-def train_network(texts: DataFrame, counts: Counts, share: float, first_texts: int = 200) -> Network:
-    """Train on a `share` of the texts, chosen by a hash, so the work grows with them.
+def train_network(texts: DataFrame, counts: Counts, first_texts: int = 200) -> Network:
+    """Train on all texts of the column `text`.
 
     A small first part, trained on alone, gives all tasks a common start. The
     tasks' weights are averaged in groups before the driver gets them.
     """
     start = int(counts.look_up(np.array([END]))[2][0])
     places = lambda column: [counts.look_up(tokens_of(t))[2] for t in column.to_pylist()]
-    drawn = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
     network = Network(counts)
-    first = [counts.look_up(tokens_of(r["text"]))[2] for r in drawn.limit(first_texts).collect()]
+    first = [counts.look_up(tokens_of(r["text"]))[2] for r in texts.select("text").limit(first_texts).collect()]
     if not first:
         return network
     network.train(np.concatenate(first), start)
@@ -262,12 +262,12 @@ def train_network(texts: DataFrame, counts: Counts, share: float, first_texts: i
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([(total / seen).astype("<f4").tobytes()], pa.binary())], names=["seen", "flat"])
 
-    trained = drawn.mapInArrow(train, "part bigint, seen bigint, flat binary").repartition(16, "part").mapInArrow(average, "seen bigint, flat binary").collect()
+    trained = texts.select("text").mapInArrow(train, "part bigint, seen bigint, flat binary").repartition(16, "part").mapInArrow(average, "seen bigint, flat binary").collect()
     flat = sum(np.frombuffer(r["flat"], "<f4") * np.float64(r["seen"]) for r in trained) / sum(r["seen"] for r in trained)
     return _loaded(network, flat)
 
 
-def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", share: float = 0.2) -> DataFrame:
+def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score each text with a model learned from the texts of `training`.
 
     Returns one row per row of `documents`: the id, `n_tokens` (words and the
@@ -287,7 +287,7 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
         size = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "[ \\t-\\r]+"), lambda w: w != "")) + 1
         none = F.lit(None).cast("double")
         return rows.select(F.col("id").alias(id_col), size.cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0).cast("long").alias("train_tokens"), none.alias("base_score"), none.alias("score"))
-    network = train_network(corpus.filter("text is not null"), counts, share)
+    network = train_network(corpus.filter("text is not null"), counts)
     shared = spark.sparkContext.broadcast((counts, _flat(network.weights)))
     start = int(counts.look_up(np.array([END]))[2][0])
 

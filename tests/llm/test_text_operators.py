@@ -154,7 +154,7 @@ def test_language_model_counts_and_held_out_gain(spark):
     line = lambda k: " ".join(f"{'ab'[k % 2]}{n}" for n in draw.integers(0, 40, 60))
     docs = spark.createDataFrame([(k, line(k)) for k in range(4100)] + [(9000, None), (9001, "never seen")], "doc_id bigint, text string")
     training = docs.filter("doc_id < 4000")
-    got = {r.doc_id: r for r in recurrent_lm.score_texts(docs, training, share=1.0).collect()}
+    got = {r.doc_id: r for r in recurrent_lm.score_texts(docs, training).collect()}
     assert len(got) == 4102 and got[0].train_tokens == 4000 * 61 and got[9000].n_tokens == 1 and got[9001].n_known == 1
     held = [got[k] for k in range(4000, 4100)]
     # Two vocabularies that never mix: context is worth almost a factor of two a word.
@@ -163,6 +163,15 @@ def test_language_model_counts_and_held_out_gain(spark):
     assert [r.score for r in nothing] == [None, None]
 
 
+def test_language_model_learns_from_every_text(spark):
+    # Each text has a word of its own, whose weights move only if the text is trained on.
+    texts = spark.createDataFrame([(f"own{k} and some common words",) for k in range(900)], "text string")
+    counts = recurrent_lm.collect_counts(recurrent_lm.count_words(texts))
+    trained, fresh = recurrent_lm.train_network(texts, counts), recurrent_lm.Network(counts)
+    moved = (trained.weights["input"] != fresh.weights["input"]).any(axis=1)
+    assert moved[: counts.distinct].all() and counts.distinct == 905
+
+
 def test_language_model_probabilities_sum_to_one():
     words = np.arange(1, 300, dtype=np.uint64)
     counts = recurrent_lm.Counts(words, np.full(299, 3), np.arange(299), 1000, 400)
