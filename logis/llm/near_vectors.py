@@ -1,14 +1,14 @@
-"""Near-duplicate vectors by binary codes and multi-index Hamming tables.
+"""Near-duplicate vectors by random planes and several hash tables.
 
-Iterative quantisation learns a rotation for which the signs of a vector's
-coordinates make balanced bits that keep angles. Each table reads its own
-selection of the bits; vectors of one label that agree on them share a bucket,
-and inside a bucket the original vectors are compared in double precision. The
-number of bits follows the number of vectors, so buckets keep their size, and
-the number of tables follows from the bits and the wanted recall.
+The side of a random plane on which a vector lies is one bit. Each table has
+planes of its own; vectors of one label that agree on all bits of a table share
+a bucket, and inside a bucket the original vectors are compared in double
+precision. The number of bits follows the number of vectors of the label, so
+buckets keep their size. As no two tables share a plane, the chance that a pair
+meets is known, and the number of tables follows from it and the wanted recall.
 
-A pair that meets in several tables counts in the first one only, which both
-codes tell without any exchange. So buckets return a count for each vector and
+A pair that meets in several tables counts in the first one only, which their
+keys tell without any exchange. So buckets return a count for each vector and
 a few links that span its groups, and never a list of pairs. Equal vectors are
 one class from the start. A large bucket is split into blocks and every two
 blocks meet in a group of their own.
@@ -30,38 +30,43 @@ from logis.session import ship_package
 #: Vectors a bucket holds on average, and vectors in a block of a large bucket.
 BUCKET = 48
 BLOCK = 512
+#: Split buckets that are broadcast at most.
+MOST_BROADCAST = 1_000_000
 
 
-def learn_rotation(sample: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and a rotation whose sign bits lose the least of the centred vectors."""
+def tables_for(width: int, distances: np.ndarray, cosine: float, recall: float) -> int:
+    """The number of tables of `width` bits in which pairs at `cosine` meet with a chance of `recall`.
+
+    `distances` are those of unit vectors from the point that all planes go
+    through: the nearer a pair lies to it, the more planes part the pair.
+    """
+    half = math.sqrt((1 - cosine) / 2)
+    agree = (1 - 2 / math.pi * np.arcsin(np.minimum(1, half / np.maximum(distances, half)))) ** width
+    count = 1
+    while count < 1 << 14 and ((1 - agree) ** count).mean() > 1 - recall:
+        count += 1
+    return count
+
+
+def centre_for(sample: np.ndarray, width: int, cosine: float, recall: float) -> tuple[np.ndarray, np.ndarray]:
+    """The point that the planes go through, and distances of unit vectors from it.
+
+    Planes through the mean make even buckets. Where vectors lie so close to
+    it that this takes over twice the tables, the planes go through the origin.
+    """
+    origin = np.zeros(sample.shape[1]), np.ones(1)
+    if not len(sample):
+        return origin
     mean = sample.mean(axis=0)
-    centred = sample - mean
-    _, axes = np.linalg.eigh(centred.T @ centred)
-    projected = centred @ axes
-    turn = np.linalg.qr(np.random.default_rng(7).normal(size=(sample.shape[1],) * 2))[0]
-    for _ in range(rounds):
-        bits = np.where(projected @ turn >= 0, 1.0, -1.0)
-        left, _, right = np.linalg.svd(bits.T @ projected)
-        turn = (left @ right).T
-    return mean, axes @ turn
-
-
-def tables_for(vectors: int, bits: int, cosine: float, recall: float) -> np.ndarray:
-    """The bits that each table reads, as a matrix of bit numbers."""
-    width = max(1, min(bits, math.ceil(math.log2(max(2, vectors / BUCKET)))))
-    agree = (1 - math.acos(cosine) / math.pi) ** width
-    count = max(1, math.ceil(math.log(1 - recall) / math.log(1 - agree)))
-    draw = np.random.default_rng(11)
-    # Shuffled in turn, the tables use all bits equally often.
-    pool = np.concatenate([draw.permutation(bits) for _ in range(math.ceil(count * width / bits) + 1)])
-    return np.array([draw.choice(bits, width, replace=False) if len(set(row)) < width else row for row in pool[: count * width].reshape(count, width)])
+    distances = np.linalg.norm(sample - mean, axis=1)
+    return (mean, distances) if tables_for(width, distances, cosine, recall) <= 2 * tables_for(width, origin[1], cosine, recall) else origin
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _compare(cosine: float, tables: np.ndarray):
+def _compare(cosine: float):
     """Within each group, links not met in an earlier table: counts and spanning links."""
 
     def run(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +74,8 @@ def _compare(cosine: float, tables: np.ndarray):
         group, ids, copies, table, side = (column(c) for c in ("group", "id", "copies", "table", "side"))
         vectors = np.concatenate([p.column("vector").flatten().to_numpy(zero_copy_only=False) for p in parts]).reshape(len(ids), -1)
         vectors = _unit(vectors.astype(np.float64))
-        bits = np.unpackbits(np.concatenate([p.column("code").to_numpy(zero_copy_only=False) for p in parts]).astype(">i8").view(np.uint8).reshape(len(ids), 8), axis=1)
+        earlier_keys = np.concatenate([p.column("earlier").flatten().to_numpy(zero_copy_only=False) for p in parts])
+        ends = np.r_[0, np.cumsum(table)]
         cuts = np.r_[0, np.flatnonzero(group[1:] != group[:-1]) + 1, len(group)]
         rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for start, end in zip(cuts[:-1], cuts[1:]):
@@ -83,10 +89,9 @@ def _compare(cosine: float, tables: np.ndarray):
                 across = sides[i] != sides[j]
                 i, j = i[across], j[across]
             if len(i) and table[start]:
-                same = bits[at][i] == bits[at][j]
                 earlier = np.zeros(len(i), bool)
-                for read in tables[: table[start]]:
-                    earlier |= same[:, read].all(axis=1)
+                for keys in earlier_keys[ends[start] : ends[end]].reshape(end - start, -1).T:
+                    earlier |= keys[i] == keys[j]
                 i, j = i[~earlier], j[~earlier]
             if not len(i):
                 continue
@@ -123,8 +128,8 @@ def near_duplicate_vectors(
     vectors linked directly) and `component_id`, the smallest id reachable.
     Only vectors of equal length are compared. Vectors that are null, empty,
     zero or hold null or non-finite components, and rows with a null label,
-    link with nothing. The rotation is learned on at most about `max_sample`
-    vectors; all vectors are indexed and compared.
+    link with nothing. The mean is taken of about `max_sample` vectors at most;
+    all vectors are indexed and compared.
     """
     ship_package(table.sparkSession)
     vector = F.col(vector_col).cast("array<double>")
@@ -142,10 +147,14 @@ def near_duplicate_vectors(
         same = classes.filter(F.size("vector") == length)
         drawn = same.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) <= int(1_000_000 * min(1, max_sample / vectors))).select("vector")
         sample = np.array([r[0] for r in drawn.collect()], float).reshape(-1, length)
-        mean, turn = learn_rotation(_unit(sample)) if len(sample) else (np.zeros(length), np.eye(length))
-        bits = min(64, length)
-        tables = tables_for(vectors, bits, cosine, recall)
-        counted.append(_linked(same, mean, turn[:, -bits:], tables, cosine))
+        # Labels with one bucket are left out: the others are few enough to broadcast.
+        width = F.least(F.lit(31), F.ceil(F.log2(F.col("count") / BUCKET))).cast("int").alias("width")
+        large, _ = written(same.groupBy("label").count().filter(F.col("count") > BUCKET).select("label", width), "label-widths")
+        widths = [0, *sorted(w for w, in large.select("width").distinct().collect())]
+        centre, distances = centre_for(_unit(sample), widths[-1], cosine, recall)
+        tables = {w: tables_for(w, distances, cosine, recall) for w in widths}
+        sized = same.join(F.broadcast(large), "label", "left").withColumn("width", F.coalesce("width", F.lit(0)))
+        counted.append(_linked(sized, centre, tables, cosine))
     links = counted[0]
     for more in counted[1:]:
         links = links.union(more)
@@ -162,33 +171,41 @@ def near_duplicate_vectors(
     )
 
 
-def _linked(classes: DataFrame, mean: np.ndarray, turn: np.ndarray, tables: np.ndarray, cosine: float) -> DataFrame:
-    """Link counts and spanning links of classes of vectors of one length."""
+def bucket_keys(vectors: np.ndarray, centre: np.ndarray, width: int, count: int) -> np.ndarray:
+    """The keys of unit vectors in `count` tables of `width` bits, one column a table."""
+    planes = np.random.default_rng(7).normal(size=(count * width, len(centre)))
+    bits = ((vectors - centre) @ planes.T >= 0).reshape(len(vectors), count, width)
+    return (bits @ 2.0 ** np.arange(width)).astype(np.int32)
+
+
+def _linked(classes: DataFrame, centre: np.ndarray, tables: dict[int, int], cosine: float) -> DataFrame:
+    """Link counts and spanning links of classes of vectors of one length; `tables` has their number by width."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            vectors = batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-            bits = ((_unit(vectors) - mean) @ turn >= 0).astype(np.uint8)
-            padded = np.zeros((len(bits), 64), np.uint8)
-            padded[:, : bits.shape[1]] = bits
-            code = np.packbits(padded, axis=1).view(">i8").astype(np.int64).ravel()
-            keys = np.stack([bits[:, read] @ (1 << np.arange(len(read), dtype=np.int64)) for read in tables], axis=1)
-            buckets = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, len(tables), dtype=np.int32)), pa.array(keys.ravel()))
-            columns = [batch.column(c) for c in ("id", "copies", "label_key")]
-            yield pa.RecordBatch.from_arrays([*columns, batch.column("vector"), pa.array(code), buckets], names=["id", "copies", "label_key", "vector", "code", "buckets"])
-
-    coded = classes.select("id", "copies", F.xxhash64("label").alias("label_key"), "vector").mapInArrow(
-        index, "id bigint, copies bigint, label_key bigint, vector array<double>, code bigint, buckets array<bigint>"
+            widths = batch.column("width").to_numpy()
+            for width in np.unique(widths):
+                part = batch.filter(pa.array(widths == width))
+                vectors = part.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(part.num_rows, -1)
+                keys = bucket_keys(_unit(vectors), centre, int(width), tables[int(width)])
+                buckets = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)), pa.array(keys.ravel()))
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("id", "copies", "label_key", "vector")), buckets], names=["id", "copies", "label_key", "vector", "buckets"])
+
+    coded = classes.select("id", "copies", F.xxhash64("label").alias("label_key"), "width", "vector").mapInArrow(
+        index, "id bigint, copies bigint, label_key bigint, vector array<double>, buckets array<int>"
     )
     coded, _ = written(coded, "coded")
-    placed = coded.select("id", "copies", "vector", "code", "label_key", F.posexplode("buckets").alias("table", "key"))
+    placed = coded.select("id", "copies", "vector", "buckets", "label_key", F.posexplode("buckets").alias("table", "key"))
     placed = placed.withColumn("bucket", F.xxhash64("label_key", "table", "key"))
-    sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1").withColumn("blocks", F.ceil(F.col("size") / BLOCK))
-    placed = placed.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks")))
+    # Only buckets of several blocks are looked up, so that vectors are shuffled once.
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).filter(F.col("size") > BLOCK)
+    split, _ = written(sizes.select("bucket", F.ceil(F.col("size") / BLOCK).alias("blocks")), "split-buckets")
+    split = F.broadcast(split) if split.count() <= MOST_BROADCAST else split
+    placed = placed.join(split, "bucket", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long"))).withColumn("block", F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks")))
     # A row goes to the group of each pair of blocks that holds its own.
     placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     group = F.xxhash64("bucket", F.least("block", "with"), F.greatest("block", "with"))
-    groups = placed.select(group.alias("group"), "id", "copies", F.col("table").cast("int").alias("table"), F.col("block").alias("side"), "vector", "code")
-    return per_group(groups, "group", _compare(cosine, tables), "id bigint, links bigint, other bigint")
+    groups = placed.select(group.alias("group"), "id", "copies", F.col("table").cast("int").alias("table"), F.col("block").alias("side"), "vector", F.slice("buckets", F.lit(1), F.col("table")).alias("earlier"))
+    return per_group(groups, "group", _compare(cosine), "id bigint, links bigint, other bigint")

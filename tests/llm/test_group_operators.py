@@ -67,6 +67,31 @@ def test_near_vectors_equal_brute_force(spark):
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i, *_ in odd)
 
 
+def pairs_at(cosine, n, length, draw):
+    one, other = draw.normal(size=(2, n, length))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    return one, cosine * one + (1 - cosine**2) ** 0.5 * other
+
+
+def test_near_vectors_at_the_threshold_are_found_among_many_short_ones(spark):
+    one, other = pairs_at(0.9301, 10_000, 16, np.random.default_rng(8))
+    rows = [(2 * i + k, v.tolist(), 0) for i, pair in enumerate(zip(one, other)) for k, v in enumerate(pair)]
+    found = near_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"))
+    component = {r.vec_id: r.component_id for r in found.collect()}
+    assert sum(component[2 * i] == component[2 * i + 1] for i in range(10_000)) > 9_920
+
+
+def test_recall_holds_for_large_labels():
+    for length, width in ((16, 15), (64, 20)):
+        one, other = pairs_at(0.93, 4000, length, np.random.default_rng(9))
+        centre, distances = near_vectors.centre_for(one, width, 0.93, 0.995)
+        count = near_vectors.tables_for(width, distances, 0.93, 0.995)
+        keys = [near_vectors.bucket_keys(v, centre, width, count) for v in (one, other)]
+        assert (keys[0] == keys[1]).any(axis=1).mean() > 0.99
+
+
 PAGE = """<html><head><title>T</title></head><body><nav>Menu</nav><div class="cookie-notice">We use cookies on this page.</div>
 <div class="post-{n}"><h1>Tom &amp; Jo {n}</h1><p>First   part<br>of it, with <a href="x">a link</a>.<p>Second part &lt;{n}&gt;.<div class="ad">Buy!</div></div>
 <div class="comments"><p>Nice article, I liked it very much, thanks for writing it all down.</p></div><footer>Foot</footer>
