@@ -2,10 +2,11 @@
 
 Each page is cut into blocks of text. Menus, forms, notices, adverts, comments
 and the like are recognised by their tags, roles and class names and fall away
-with all they hold. Every other block credits its length, less its links, to
-the container around it. The containers of one host are compared by their path
-of tags and classes, with numbers generalised, and the credits of all pages are
-summed for each path. The text of a page is then read from the host's winning
+with all they hold. Every other block credits its length, less its links, to its
+article element or else to all containers around it. Each page then votes for
+the lowest container that holds nearly all of its credits. The containers of
+one host are compared by their path of tags and classes, with numbers
+generalised, and the votes of all pages are summed for each path. The text of a page is then read from the host's winning
 path, or from the page's own best container where it lacks that path.
 """
 
@@ -43,6 +44,8 @@ OUTSIDE_NAMES = frozenset(
 LAYOUT_NAMES = frozenset("with has no without main content wrapper wrap layout page container".split())
 CLOSED_BY_BLOCK = frozenset(["p", "h1", "h2", "h3", "h4", "h5", "h6"])
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
+#: The share of a page's credits that its container has to hold.
+NEARLY_ALL = 0.9
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -65,11 +68,11 @@ def _outside(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
 
 
 class _Blocks(HTMLParser):
-    """Collects blocks as (text, characters in links, paths of the containers around it, credited path)."""
+    """Collects blocks as (text, characters in links, paths of the containers around it, credited paths)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, tuple[str, ...], str]] = []
+        self.found: list[tuple[str, int, tuple[str, ...], tuple[str, ...]]] = []
         # Open elements: tag, path of containers, whether outside the article, the article's path.
         self.open: list[tuple[str, tuple[str, ...], bool, str]] = [("", ("",), False, "")]
         self.text: list[str] = []
@@ -80,7 +83,7 @@ class _Blocks(HTMLParser):
         if text:
             tag, paths, _, article = next(x for x in reversed(self.open) if x[0] in BLOCK or not x[0])
             around = paths[:-1] if tag in CLOSED_BY_BLOCK and len(paths) > 1 else paths
-            self.found.append((text, min(self.linked, len(text)), paths, article or around[-1]))
+            self.found.append((text, min(self.linked, len(text)), paths, (article,) if article else around))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -131,7 +134,7 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
 
-def blocks(html: str | None) -> list[tuple[str, int, tuple[str, ...], str]]:
+def blocks(html: str | None) -> list[tuple[str, int, tuple[str, ...], tuple[str, ...]]]:
     """The blocks of a page that may belong to its article, in page order."""
     parser = _Blocks()
     parser.feed(html or "")
@@ -139,20 +142,35 @@ def blocks(html: str | None) -> list[tuple[str, int, tuple[str, ...], str]]:
     return parser.found
 
 
-def credits(found: list[tuple[str, int, tuple[str, ...], str]]) -> dict[str, float]:
-    """The score of each container of one page."""
-    scores: dict[str, float] = defaultdict(float)
-    for text, linked, _, path in found:
-        scores[path] += len(text) - 2 * linked
-    return {path: score for path, score in scores.items() if score > 0}
+def best_container(found: list[tuple[str, int, tuple[str, ...], tuple[str, ...]]]) -> tuple[str, float] | None:
+    """The container that a page votes for, and its score.
 
-
-def main_text(found: list[tuple[str, int, tuple[str, ...], str]], path: str | None) -> str:
+    An article element goes before other containers. Of these, the lowest one
+    wins that holds `NEARLY_ALL` of the credits and the page's main headings.
+    """
+    articles: dict[str, float] = defaultdict(float)
+    others: dict[str, float] = defaultdict(float)
+    headings: dict[str, int] = defaultdict(int)
+    for text, linked, paths, credited in found:
+        inside = credited[0] != ""
+        for path in credited:
+            (articles if inside else others)[path] += len(text) - 2 * linked
+            headings[path] += not inside and paths[-1][len(credited[-1]) :].split(".")[0] == "/h1"
+    if articles and max(articles.values()) > 0:
+        return max(articles.items(), key=lambda x: (x[1], x[0]))
+    if not others or max(others.values()) <= 0:
+        return None
+    least = NEARLY_ALL * max(others.values())
+    whole = [p for p, score in others.items() if score >= least and headings[p] == headings[""]]
+    best = max(whole or [p for p, score in others.items() if score >= least], key=lambda p: (len(p), p))
+    return best, others[best]
+
+
+def main_text(found: list[tuple[str, int, tuple[str, ...], tuple[str, ...]]], path: str | None) -> str:
     """The blocks inside `path`, or inside the page's own best container, one a line."""
     inside = [text for text, _, paths, _ in found if path in paths]
-    if not inside and (own := credits(found)):
-        best = max(own, key=lambda p: (own[p], p))
-        inside = [text for text, _, paths, _ in found if best in paths]
+    if not inside and (own := best_container(found)):
+        inside = [text for text, _, paths, _ in found if own[0] in paths]
     return "\n".join(inside)
 
 
@@ -172,8 +190,8 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         for batch in batches:
             votes: dict[tuple[str, str], float] = defaultdict(float)
             for name, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                for path, score in credits(blocks(html)).items():
-                    votes[name, path] += score
+                if own := best_container(blocks(html)):
+                    votes[name, own[0]] += own[1]
             columns = [pa.array([k[0] for k in votes], pa.string()), pa.array([k[1] for k in votes], pa.string()), pa.array(votes.values(), pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=["host", "path", "score"])
 

@@ -107,6 +107,19 @@ def test_page_texts(spark):
     assert (got[10], got[11], got[12], got[13]) == ("alone", "", "", "")
 
 
+def test_page_text_spread_over_several_containers(spark):
+    part = "A sentence of the made-up article that is long enough to count. "
+    bodies = [
+        f'<section class="intro"><p>{part * 2}</p></section><section class="details"><p>{part * 5}</p></section>',
+        f'<h1>Heading</h1><div class="entry"><p>{part * 9}</p></div>',
+        f"<p>{part}</p><ul><li>{part * 4}</li></ul><p>{part}</p>",
+    ]
+    rows = [(i, f"http://{i}.example/x", f'<body><nav>Menu</nav><div class="story">{body}</div><div>Short line</div></body>') for i, body in enumerate(bodies)]
+    got = {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    line = lambda n: (part * n).strip()
+    assert got == {0: f"{line(2)}\n{line(5)}", 1: f"Heading\n{line(9)}", 2: f"{line(1)}\n{line(4)}\n{line(1)}"}
+
+
 def test_revisits(spark):
     at = lambda hour: dt.datetime(2024, 1, 1) + dt.timedelta(hours=hour)
     record = lambda i, kind, url, hour, tag, extra=None: (i, kind, url, None if hour is None else at(hour), 200 if kind == "response" else 304, {"ETag": tag, **(extra or {})}, None)
