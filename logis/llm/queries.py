@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logis.llm import byte_bpe, mixing, near_texts, near_vectors, page_text, personal_data, recurrent_lm, repetition, toxicity
+from logis.llm import byte_bpe, contamination, mixing, near_texts, near_vectors, page_text, personal_data, recurrent_lm, repetition, toxicity
 from logis.llm.graph import written
 from logis.sources.landed import landed
 
@@ -110,3 +110,12 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold_of("doc_id", 7) == 2
     scored = recurrent_lm.score_texts(documents, documents.filter(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in ten-word passages of benchmark items, and a digest of those items."""
+    found = contamination.benchmark_passages(landed(spark, root, "documents"), landed(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
