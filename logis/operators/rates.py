@@ -58,19 +58,10 @@ def extract_rates(cell_rows: DataFrame) -> DataFrame:
     )
 
 
-def _fallback_rows():
-    return F.array(
-        *[
-            F.struct(
-                F.lit(t).cast("smallint").alias("duree_ans"),
-                F.lit(avg).alias("taux_moyen"),
-                F.lit(low).alias("taux_min"),
-                F.lit(high).alias("taux_max"),
-                F.lit(FALLBACK_CAP).alias("taux_usure"),
-            )
-            for t, avg, low, high in FALLBACK_RATES
-        ]
-    )
+RATE_ROW = (
+    "struct<table_pos:int,row_pos:int,duree_ans:smallint,source:string,"
+    "taux_moyen:double,taux_min:double,taux_max:double,taux_usure:double>"
+)
 
 
 def rates_or_fallback(pages: DataFrame, extracted: DataFrame) -> DataFrame:
@@ -80,42 +71,31 @@ def rates_or_fallback(pages: DataFrame, extracted: DataFrame) -> DataFrame:
     fallback rows sort at their page's position with table and row -1.
     """
     meta = pages.select("page_id", "broker", "fetched_at")
-    found = extracted.join(meta, "page_id").select(
-        "page_id",
-        "fetched_at",
-        "table_pos",
-        "row_pos",
-        "duree_ans",
-        F.col("broker").alias("source"),
-        "taux_moyen",
-        "taux_min",
-        "taux_max",
-        F.lit(None).cast("double").alias("taux_usure"),
-    )
-    empty = meta.join(extracted.select("page_id"), "page_id", "left_anti")
-    fallback = empty.select(
-        "page_id",
-        "fetched_at",
-        F.lit(-1).alias("table_pos"),
-        F.lit(-1).alias("row_pos"),
-        F.concat("broker", F.lit(FALLBACK_SUFFIX)).alias("source"),
-        F.inline(_fallback_rows()),
-    )
-    both = found.unionByName(fallback)
-    return both.withColumn("date_obs", month_start("fetched_at"))
+    # One join serves both kinds, so that pages are parsed once.
+    joined = meta.join(extracted, "page_id", "left")
+    found = F.struct("table_pos", "row_pos", "duree_ans", "broker", "taux_moyen", "taux_min", "taux_max", F.lit(None)).cast(RATE_ROW)
+    by_hand = F.concat("broker", F.lit(FALLBACK_SUFFIX))
+    fixed = [
+        F.struct(F.lit(-1), F.lit(-1), F.lit(term), by_hand, F.lit(avg), F.lit(low), F.lit(high), F.lit(FALLBACK_CAP)).cast(RATE_ROW)
+        for term, avg, low, high in FALLBACK_RATES
+    ]
+    rows = F.when(F.col("duree_ans").isNull(), F.array(*fixed)).otherwise(F.array(found))
+    return joined.select("page_id", "fetched_at", F.inline(rows), month_start("fetched_at").alias("date_obs"))
 
 
 def fold_rate_rows(rows: DataFrame) -> DataFrame:
     """Rate table after upserting rows in order: the last row of a key wins and
     overwrites every rate, NULLs included; scraped_at is its page's fetch time."""
-    return merge_rate_rows(None, rows)
+    return merge_rate_rows(None, rows).drop("page_id")
 
 
 def merge_rate_rows(current: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Upsert ordered rate rows into a stored rate table.
 
-    Stored rows act as the earliest upserts (`_batch` 0), so a key the batch
-    does not touch keeps its row and merging the same batch twice is stable.
+    Rows keep the id of their page, so the order of pages decides in whatever
+    batches they arrive. A key that the batch does not touch keeps its row, and
+    merging the same batch twice is stable. Rows stored without a page come
+    before all pages of the same time.
     """
     cols = ["date_obs", "duree_ans", "source", "taux_moyen", "taux_min", "taux_max", "taux_usure",
             "fetched_at", "page_id", "table_pos", "row_pos"]
@@ -130,14 +110,14 @@ def merge_rate_rows(current: DataFrame | None, rows: DataFrame) -> DataFrame:
             "source",
             *[F.col(c).cast("double").alias(c) for c in rates],
             F.col("scraped_at").alias("fetched_at"),
-            F.lit(None).cast("long").alias("page_id"),
+            (F.col("page_id") if "page_id" in current.columns else F.lit(None)).cast("long").alias("page_id"),
             F.lit(None).cast("int").alias("table_pos"),
             F.lit(None).cast("int").alias("row_pos"),
             F.lit(0).alias("_batch"),
         )
         incoming = stored.unionByName(incoming)
-    order = F.struct("fetched_at", "_batch", "page_id", "table_pos", "row_pos")
-    value = F.struct(*rates, "fetched_at")
+    order = F.struct("fetched_at", "page_id", "_batch", "table_pos", "row_pos")
+    value = F.struct(*rates, "fetched_at", "page_id")
     folded = incoming.groupBy("date_obs", "duree_ans", "source").agg(F.max_by(value, order).alias("_w"))
     return folded.select(
         "date_obs",
@@ -145,6 +125,7 @@ def merge_rate_rows(current: DataFrame | None, rows: DataFrame) -> DataFrame:
         "source",
         *[F.col(f"_w.{c}").try_cast(RATE_DECIMAL).alias(c) for c in rates],
         F.col("_w.fetched_at").alias("scraped_at"),
+        F.col("_w.page_id").alias("page_id"),
     )
 
 

@@ -27,8 +27,9 @@ def yield_observations(payloads: DataFrame, series: str = YIELD_SERIES, since=DE
 def merge_yield_rows(current: DataFrame | None, observations: DataFrame) -> DataFrame:
     """Upsert observations by date in (fetched_at, payload_id, position) order.
 
-    Stored rows act as the earliest upserts, so untouched dates stay and the
-    newest fetch of a date wins.
+    Rows keep the id of their payload, so the newest fetch of a date wins in
+    whatever batches payloads arrive. Rows stored without one come before all
+    payloads of the same time.
     """
     incoming = observations.select(
         "date_obs", "valeur", "fetched_at", "payload_id", "pos", F.lit(1).alias("_batch")
@@ -38,24 +39,25 @@ def merge_yield_rows(current: DataFrame | None, observations: DataFrame) -> Data
             "date_obs",
             F.col("valeur").cast("double").alias("valeur"),
             F.col("updated_at").alias("fetched_at"),
-            F.lit(None).cast("long").alias("payload_id"),
+            (F.col("payload_id") if "payload_id" in current.columns else F.lit(None)).cast("long").alias("payload_id"),
             F.lit(None).cast("int").alias("pos"),
             F.lit(0).alias("_batch"),
         )
         incoming = stored.unionByName(incoming)
-    order = F.struct("fetched_at", "_batch", "payload_id", "pos")
-    folded = incoming.groupBy("date_obs").agg(F.max_by(F.struct("valeur", "fetched_at"), order).alias("_w"))
+    order = F.struct("fetched_at", "payload_id", "_batch", "pos")
+    folded = incoming.groupBy("date_obs").agg(F.max_by(F.struct("valeur", "fetched_at", "payload_id"), order).alias("_w"))
     return folded.select(
         "date_obs",
         half_up(F.col("_w.valeur"), 3).try_cast(YIELD_DECIMAL).alias("valeur"),
         F.lit(YIELD_SOURCE).alias("source"),
         F.col("_w.fetched_at").alias("updated_at"),
+        F.col("_w.payload_id").alias("payload_id"),
     )
 
 
 def yield_table(payloads: DataFrame, series: str = YIELD_SERIES, since=DEFAULT_SINCE) -> DataFrame:
     """The yield table after upserting every payload of the series."""
-    return merge_yield_rows(None, yield_observations(payloads, series, since))
+    return merge_yield_rows(None, yield_observations(payloads, series, since)).drop("payload_id")
 
 
 def monthly_yields(yields: DataFrame, since=DEFAULT_SINCE) -> DataFrame:

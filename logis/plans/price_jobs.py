@@ -22,7 +22,7 @@ from logis.operators.communes import COMMUNE_COLUMNS, commune_stubs, commune_tab
 from logis.operators.prices import PRICE_SOURCE, price_groups
 from logis.operators.sales import CLASSIFY_COLUMNS, EXCLUDED_COUNTIES, counted_lines, normalise_county
 from logis.plans.store import TableStore, snapshot_tag
-from logis.sources.payloads import target_year
+from logis.sources.payloads import target_year, valid_commune_list
 from logis.sources.sales import LINE_KEY, distinct_lines, of_year, path_county, path_year
 
 PRICE_TABLE = "prix_immobilier"
@@ -223,7 +223,7 @@ def load_geography(spark: SparkSession, payloads: DataFrame, store: TableStore)
     table = commune_table(payloads) if current is None else merge_communes(current, payloads)
     tag = snapshot_tag(_now())
     out = store.write(COMMUNE_TABLE, table.select(*COMMUNE_COLUMNS), tag)
-    bad = payloads.where((F.col("http_status") != 200) | F.from_json("body", "array<string>").isNull()).count()
+    bad = payloads.where(~F.coalesce(valid_commune_list(), F.lit(False))).count()
     store.log_rows(
         [("dvf_loader", "geo.api", "geo", out.count(), time.monotonic() - started, _now(), f"skipped {bad} payloads")],
         f"geo-{tag}",

@@ -57,11 +57,11 @@ def page_rate_rows(pages: DataFrame) -> DataFrame:
 
 def rate_table(pages: DataFrame) -> DataFrame:
     """The monthly rate table after upserting every page in fetch order."""
-    return merge_rate_rows(None, page_rate_rows(pages))
+    return merge_rate_rows(None, page_rate_rows(pages)).drop("page_id")
 
 
 def yield_table(payloads: DataFrame, since=dt.date(2015, 1, 1)) -> DataFrame:
-    return merge_yield_rows(None, yield_observations(payloads, YIELD_SERIES, since))
+    return merge_yield_rows(None, yield_observations(payloads, YIELD_SERIES, since)).drop("payload_id")
 
 
 def load_rates(spark: SparkSession, pages: DataFrame, store: TableStore) -> DataFrame:
@@ -87,7 +87,7 @@ def load_rates(spark: SparkSession, pages: DataFrame, store: TableStore) -> Data
         f"taux_scraper-{tag}",
     )
     rows.unpersist()
-    return out
+    return out.drop("page_id")
 
 
 def load_yields(spark: SparkSession, payloads: DataFrame, store: TableStore, since=dt.date(2015, 1, 1)) -> DataFrame:
@@ -98,7 +98,7 @@ def load_yields(spark: SparkSession, payloads: DataFrame, store: TableStore, sin
     tag = snapshot_tag(_now())
     out = store.write(YIELD_TABLE, table, tag)
     store.log_rows([("oat_loader", YIELD_SOURCE, "oat", obs.count(), time.monotonic() - started, _now())], f"oat_loader-{tag}")
-    return out
+    return out.drop("payload_id")
 
 
 def forecast_rows(rates: DataFrame, yields: DataFrame, terms=TERMS, horizon: int = 6, run_date: dt.date | None = None) -> DataFrame:

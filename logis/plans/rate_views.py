@@ -65,7 +65,7 @@ def merge_rates(spark: SparkSession, root: str, split_at: dt.datetime | None = N
         split_at = pages.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
     current = rate_table(pages.where(F.col("fetched_at") < F.lit(split_at)))
     incoming = page_rate_rows(pages.where(F.col("fetched_at") >= F.lit(split_at)))
-    return ops.merge_rate_rows(current, incoming)
+    return ops.merge_rate_rows(current, incoming).drop("page_id")
 
 
 def parse_yield_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +81,7 @@ def merge_yields(spark: SparkSession, root: str, split_at: dt.datetime | None =
         split_at = p.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
     current = yield_table(p.where(F.col("fetched_at") < F.lit(split_at)))
     incoming = yops.yield_observations(p.where(F.col("fetched_at") >= F.lit(split_at)))
-    return yops.merge_yield_rows(current, incoming)
+    return yops.merge_yield_rows(current, incoming).drop("payload_id")
 
 
 def monthly_yields(spark: SparkSession, root: str) -> DataFrame:

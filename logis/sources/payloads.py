@@ -1,13 +1,13 @@
 """Readers for landed JSON and index-page payloads.
 
 Payloads are flattened with `from_json` and generators (`posexplode`,
-`inline`) so parsing stays in the JVM. Invalid or truncated JSON parses to
-NULL and the payload gives no rows.
+`inline`) so parsing stays in the JVM. A body that is not valid JSON as a whole
+gives no rows, whether it is truncated or followed by other text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,11 +43,26 @@ MISSING_YIELD = "."
 YIELD_SERIES = "FR_GOV_10Y_M"
 
 
+def valid_json(body: str = "body") -> Column:
+    """Whether the whole text is one JSON value, in which no object repeats a key.
+
+    Spark's parsers stop after the first value. Put inside a list, only a comma
+    or `]` may follow that value, and inside an object only a comma with a named
+    value or `}`. No further text fits both.
+    """
+    inside = [F.concat(F.lit(before), F.col(body), F.lit(after)) for before, after in (("[", "]"), ('{"v":', "}"))]
+    return F.try_parse_json(inside[0]).isNotNull() & F.try_parse_json(inside[1]).isNotNull()
+
+
+def valid_commune_list() -> Column:
+    """Whether a payload has status 200 and a body that is a valid JSON array."""
+    # A lone object would be read as a list of one.
+    return (F.col("http_status") == 200) & F.json_array_length("body").isNotNull() & valid_json()
+
+
 def parse_commune_payloads(payloads: DataFrame) -> DataFrame:
     """One row per listed commune of every valid (status 200, JSON array) payload."""
-    # A lone object would be read as a list of one.
-    is_array = F.json_array_length("body").isNotNull()
-    ok = payloads.where((F.col("http_status") == 200) & is_array).select(
+    ok = payloads.where(valid_commune_list()).select(
         "payload_id", "dept", "fetched_at", F.from_json("body", COMMUNE_LIST).alias("_items")
     )
     items = ok.where(F.col("_items").isNotNull()).select(
@@ -73,7 +88,7 @@ def parse_yield_payloads(payloads: DataFrame) -> DataFrame:
     An observation is skipped alone when its value is the missing marker `.`,
     is not a plain decimal, or its date is not a real `yyyy-M-d` day.
     """
-    body = payloads.select(
+    body = payloads.where(valid_json()).select(
         "payload_id", "series_id", "fetched_at", F.from_json("body", YIELD_BODY).alias("_b")
     ).where(F.col("_b").isNotNull())
     obs = body.select("payload_id", "series_id", "fetched_at", F.posexplode("_b.observations").alias("pos", "_o"))
@@ -114,7 +129,7 @@ def target_year(meta: DataFrame, configured: int = 2025, missing_default: int =
     """
     newest = meta.agg(F.max_by(F.struct("http_status", "body"), F.struct("fetched_at", "fetch_id")).alias("m"))
     body = F.col("m.body")
-    is_object = F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    is_object = F.coalesce(F.json_object_keys(body).isNotNull() & valid_json("m.body"), F.lit(False))
     has_field = F.coalesce(F.array_contains(F.json_object_keys(body), "last_modified"), F.lit(False))
     modified = F.get_json_object(body, "$.last_modified")
     # The field's own type: as a variant, only a string starts with a quote in JSON.

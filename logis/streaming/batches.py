@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from logis.plans.store import TableStore
+from logis.session import is_folder
 
 
 def previous_snapshot(store: TableStore, table: str, tag: str) -> DataFrame | None:
@@ -24,9 +25,17 @@ def start_stream(
     max_files_per_trigger: int | None = None,
 ):
     """Stream the Parquet files of `table` in `source_dir` through `on_batch`
-    with the available-now trigger (everything present, then stop)."""
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    with the available-now trigger (everything present, then stop).
+
+    `<table>.parquet` is either a folder of part files, as Spark writes tables,
+    or the first of several files whose names start with the table's.
+    """
+    path = f"{source_dir.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if is_folder(spark, path):
+        source_dir = path
+    else:
+        reader = reader.option("pathGlobFilter", f"{table}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (

@@ -106,11 +106,11 @@ def test_sales_stream_in_small_batches_equals_the_batch_load(spark, workdir):
     parts = [by_release[0], by_release[1][:2], by_release[1][2:], by_release[2]]
     source = os.path.join(workdir, "landing")
     _write_parts(source, "mutation_rows", parts)
-    streamed = sales_stream.run(spark, source, os.path.join(workdir, "stream"), max_files_per_trigger=1)
+    streamed = sales_stream.run(spark, source, os.path.join(workdir, "stream"), max_files_per_trigger=1, ended=True)
     batch = price_jobs.load_prices(spark, raw_frame(spark, rows), TableStore(spark, os.path.join(workdir, "batch")))
     assert table_rows(streamed) == table_rows(batch)
     # Running again from the checkpoint finds nothing new and keeps the table.
-    again = sales_stream.run(spark, source, os.path.join(workdir, "stream"), max_files_per_trigger=1)
+    again = sales_stream.run(spark, source, os.path.join(workdir, "stream"), max_files_per_trigger=1, ended=True)
     assert table_rows(again) == table_rows(batch)
 
 
@@ -158,6 +158,6 @@ def test_sales_stream_reads_files_in_any_order(spark, workdir):
     parts = [[r for r in rows if r[-1] == rel] for rel in (R3, R2, R1)]
     source = os.path.join(workdir, "landing")
     _write_parts(source, "mutation_rows", [parts[0], parts[1][2:], parts[2], parts[1][:2]])
-    streamed = sales_stream.run(spark, source, os.path.join(workdir, "stream"), max_files_per_trigger=1)
+    streamed = sales_stream.run(spark, source, os.path.join(workdir, "stream"), max_files_per_trigger=1, ended=True)
     batch = price_jobs.load_prices(spark, raw_frame(spark, rows), TableStore(spark, os.path.join(workdir, "batch")))
     assert table_rows(streamed) == table_rows(batch)
