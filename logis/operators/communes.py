@@ -158,6 +158,16 @@ def insert_absent_communes(communes: DataFrame, stubs: DataFrame) -> DataFrame:
     )
 
 
+def with_regions(communes: DataFrame, county_regions: DataFrame) -> DataFrame:
+    """Communes with the region of their county, NULL where no list names one.
+
+    Of several names for a county, the last one in order of fetch, payload and
+    position holds.
+    """
+    newest = county_regions.groupBy("departement").agg(F.max_by("region", F.struct("fetched_at", "payload_id", "pos")).alias("region"))
+    return communes.drop("region").join(newest, "departement", "left").select(communes.columns)
+
+
 def commune_points(communes: DataFrame) -> DataFrame:
     """Longitude, latitude and WGS84 point per commune."""
     lon = F.col("longitude").cast("double")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -92,6 +92,23 @@ TABLE_RULES = {
 }
 
 
+def first_violation(rules: TableRules, columns: list[str]) -> Column:
+    """The first constraint that a row with `columns` breaks, by the table's column order, else NULL.
+
+    Columns with a default may be NULL. Values have to fit the stored type
+    once rounded to its decimals.
+    """
+    broken = F.lit(None).cast("string")
+    for rule in reversed([r for r in rules.columns if r.name in columns]):
+        value = F.col(rule.name)
+        if rule.max_length:
+            broken = F.when(F.length(value) > rule.max_length, f"length:{rule.name}").otherwise(broken)
+        broken = F.when(value.isNotNull() & value.try_cast(rule.type).isNull(), f"type:{rule.name}").otherwise(broken)
+        if rule.not_null and rule.default is None:
+            broken = F.when(value.isNull(), f"not_null:{rule.name}").otherwise(broken)
+    return broken
+
+
 def conform(df: DataFrame, rules: TableRules) -> tuple[DataFrame, DataFrame]:
     """(valid rows in the table's types, rejected rows with `violation`).
 

@@ -274,3 +274,68 @@ def price_outlier_lines(raw: DataFrame, factor: float = 3.0) -> DataFrame:
         "prix_m2_median",
         (F.col("prix_m2") / F.col("prix_m2_median")).alias("ratio"),
     )
+
+
+def commune_price_index(raw: DataFrame, min_sales: int = MIN_SALES) -> DataFrame:
+    """Chained yearly price index per county and type, 100 in the first year of a chain.
+
+    Each year is linked to the one before through the communes priced in both,
+    weighted by the earlier year's sales, so communes that enter or leave don't
+    move the index. A year without such communes starts a new chain. A commune
+    with files in several counties belongs to the smallest one.
+    """
+    groups = price_groups(commune_lines(raw, ("county",)), ["code_insee", "annee", "type_bien"], 1, smallest=["county"])
+    groups = groups.withColumn("county", F.min("county").over(Window.partitionBy("code_insee")))
+    current = groups.where(F.col("nb_transactions") >= min_sales).select("county", "code_insee", "type_bien", "annee", "prix_m2_median", "nb_transactions")
+    earlier = current.select(
+        "code_insee", "type_bien", (F.col("annee") + 1).alias("annee"), F.col("prix_m2_median").alias("_before"), F.col("nb_transactions").alias("_weight")
+    )
+    change = F.col("_weight") * F.col("prix_m2_median") / F.col("_before")
+    years = current.join(earlier, ["code_insee", "type_bien", "annee"], "left").groupBy("county", "type_bien", "annee").agg(
+        F.count("_weight").alias("n_linked"), (F.sum(change) / F.sum("_weight")).alias("link")
+    )
+    series = Window.partitionBy("county", "type_bien").orderBy("annee")
+    chained = years.withColumn("_chain", F.count_if(F.col("link").isNull()).over(series))
+    index = 100 * F.product(F.coalesce("link", F.lit(1.0))).over(Window.partitionBy("county", "type_bien", "_chain").orderBy("annee"))
+    return chained.select("county", "type_bien", F.col("annee").cast("smallint").alias("annee"), "n_linked", "link", index.alias("price_index"))
+
+
+def stale_communes(prices: DataFrame, releases: DataFrame) -> DataFrame:
+    """Communes whose newest price is older than the newest release, and how many releases they missed.
+
+    `releases` has one `landed_at` per release; there are few of them, so they
+    are counted down from the newest once and looked up by equal time.
+    """
+    later = releases.select("landed_at", (F.row_number().over(Window.orderBy(F.desc("landed_at"))) - 1).cast("long").alias("missed_releases"))
+    newest = prices.groupBy("code_insee").agg(F.max("loaded_at").alias("last_loaded"))
+    found = newest.join(later, newest["last_loaded"] == later["landed_at"])
+    return found.where("missed_releases >= 1").select("code_insee", "last_loaded", "missed_releases")
+
+
+def buyable_area(prices: DataFrame, series: DataFrame, payment: float = 1000.0, term: int = 20) -> DataFrame:
+    """Square metres that a monthly payment buys per commune, year and type.
+
+    `series` has the monthly mean rate `y` in percent per loan term. The year's
+    mean rate gives the capital that equal payments over `term` years repay.
+    """
+    months = 12 * term
+    rates = series.where(F.col("duree_ans") == term).groupBy(F.year("ds").alias("annee")).agg(F.avg("y").alias("taux"))
+    i = F.col("taux") / 1200
+    capital = F.when(i == 0, F.lit(payment * months)).otherwise(payment * (1 - F.pow(1 + i, F.lit(-months))) / i)
+    return prices.join(rates.withColumn("capital", capital), "annee").select(
+        "code_insee", F.col("annee").cast("smallint").alias("annee"), "type_bien", "taux", "capital", "prix_m2_median",
+        (F.col("capital") / F.col("prix_m2_median")).alias("surface_m2"),
+    )
+
+
+def region_prices(prices: DataFrame, communes: DataFrame) -> DataFrame:
+    """Prices per region, type and year over the communes known; those without a region are a group of their own."""
+    placed = communes.select("code_insee", "departement", "region")
+    return prices.join(placed, "code_insee").groupBy("region", "type_bien", "annee").agg(
+        F.count_distinct("departement").alias("nb_departements"),
+        F.count_distinct("code_insee").alias("nb_communes"),
+        F.avg("prix_m2_median").alias("prix_m2_median_moyen"),
+        F.min("prix_m2_median").alias("prix_m2_min"),
+        F.max("prix_m2_median").alias("prix_m2_max"),
+        F.sum("nb_transactions").cast("long").alias("total_transactions"),
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logis.operators.conform import TABLE_RULES, conform, enforce_price_foreign_key
+from logis.operators.prices import commune_prices, region_prices
 from logis.operators.rates import rates_and_forecasts as stack_rates_and_forecasts
 from logis.operators.seeds import seed_report
 from logis.plans import price_jobs, rate_jobs
@@ -88,6 +89,19 @@ def geo_enrichment_job(spark: SparkSession, root: str) -> DataFrame:
     return price_jobs.load_geography(spark, landed(spark, root, "geo_payloads"), store)
 
 
+def region_price_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write each commune's region into the commune table and summarise prices per region."""
+    store = _store(spark, "region_prices")
+    price_jobs.load_geography(spark, landed(spark, root, "geo_payloads"), store)
+    communes = price_jobs.load_regions(landed(spark, root, "region_payloads"), store)
+    return region_prices(commune_prices(landed(spark, root, "mutation_rows")), communes)
+
+
+def price_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each commune price over all releases."""
+    return price_jobs.load_history(landed(spark, root, "mutation_rows"), _store(spark, "price_history"))
+
+
 def half_yearly_price_run(spark: SparkSession, root: str, configured: int = 2025) -> DataFrame:
     store = _store(spark, "half_yearly")
     out = price_jobs.half_yearly_run(

@@ -18,16 +18,19 @@ from pyspark.sql import types as T
 
 from logis.functions.dates import strict_date
 from logis.functions.text import parse_decimal, ustrip_or_null
-from logis.operators.communes import COMMUNE_COLUMNS, commune_stubs, commune_table, insert_absent, merge_communes
-from logis.operators.prices import PRICE_SOURCE, price_groups
+from logis.operators.communes import COMMUNE_COLUMNS, commune_stubs, commune_table, insert_absent, merge_communes, with_regions
+from logis.operators.price_history import extend_history
+from logis.operators.prices import PRICE_SOURCE, commune_prices, price_groups
 from logis.operators.sales import CLASSIFY_COLUMNS, EXCLUDED_COUNTIES, counted_lines, normalise_county
 from logis.plans.store import TableStore, snapshot_tag
-from logis.sources.payloads import target_year, valid_commune_list
+from logis.sources.payloads import parse_county_regions, target_year, valid_list
+from logis.sources.sale_csv import read_sale_csv
 from logis.sources.sales import LINE_KEY, distinct_lines, of_year, path_county, path_year
 
 PRICE_TABLE = "prix_immobilier"
 COMMUNE_TABLE = "communes"
 RELEASE_GROUPS = "release_groups"
+HISTORY_TABLE = "price_history"
 SALES_TABLE = "mutation_lines"
 
 PRICE_SCHEMA = T.StructType(
@@ -104,7 +107,11 @@ def release_groups(lines: DataFrame) -> DataFrame:
 def final_price_table(raw: DataFrame, counties="all", annee: int | None = None) -> DataFrame:
     """The price table a full release-by-release load ends with, in one pass:
     per key, the group of the newest release that produced one."""
-    groups = release_groups(select_files(raw, counties, annee))
+    return newest_groups(release_groups(select_files(raw, counties, annee)))
+
+
+def newest_groups(groups: DataFrame) -> DataFrame:
+    """The price table after upserting release groups in order: per key the newest one."""
     value = F.struct(*[c for c in groups.columns if c not in PRICE_KEY])
     folded = groups.groupBy(*PRICE_KEY).agg(F.max_by(value, "loaded_at").alias("_w"))
     return folded.select(*PRICE_KEY, "_w.*").select(*[f.name for f in PRICE_SCHEMA.fields])
@@ -223,7 +230,7 @@ def load_geography(spark: SparkSession, payloads: DataFrame, store: TableStore)
     table = commune_table(payloads) if current is None else merge_communes(current, payloads)
     tag = snapshot_tag(_now())
     out = store.write(COMMUNE_TABLE, table.select(*COMMUNE_COLUMNS), tag)
-    bad = payloads.where(~F.coalesce(valid_commune_list(), F.lit(False))).count()
+    bad = payloads.where(~F.coalesce(valid_list(), F.lit(False))).count()
     store.log_rows(
         [("dvf_loader", "geo.api", "geo", out.count(), time.monotonic() - started, _now(), f"skipped {bad} payloads")],
         f"geo-{tag}",
@@ -231,6 +238,36 @@ def load_geography(spark: SparkSession, payloads: DataFrame, store: TableStore)
     return out
 
 
+def load_regions(county_lists: DataFrame, store: TableStore) -> DataFrame:
+    """Fill the region of every stored commune from the landed county lists (a new snapshot)."""
+    communes = with_regions(store.read(COMMUNE_TABLE), parse_county_regions(county_lists))
+    return store.write(COMMUNE_TABLE, communes, snapshot_tag(_now()))
+
+
+def load_history(raw: DataFrame, store: TableStore) -> DataFrame:
+    """Extend the stored price history by the releases that are newer than its last one.
+
+    The first load takes all releases. Releases load in order: one that lands
+    after a newer one was loaded is not taken up.
+    """
+    loaded = store.latest_tag(HISTORY_TABLE)
+    lines = select_files(raw)
+    new = sorted(r["landed_at"] for r in lines.select("landed_at").distinct().collect() if loaded is None or snapshot_tag(r["landed_at"]) > loaded)
+    if not new:
+        return store.read(HISTORY_TABLE) if loaded else extend_history(None, release_groups(lines))
+    groups = release_groups(lines.where(F.col("landed_at") >= F.lit(new[0])))
+    return store.write(HISTORY_TABLE, extend_history(store.read(HISTORY_TABLE), groups), snapshot_tag(new[-1]))
+
+
+def load_csv_prices(spark: SparkSession, folder: str, landed_at: dt.datetime, store: TableStore) -> DataFrame:
+    """Compute the price table from the register's CSV files under `folder` and store it.
+
+    All files count as landed at `landed_at`.
+    """
+    groups = commune_prices(read_sale_csv(spark, folder, landed_at)).withColumn("loaded_at", F.lit(landed_at).cast("timestamp"))
+    return store.write(PRICE_TABLE, groups.select(*[f.name for f in PRICE_SCHEMA.fields]), snapshot_tag(landed_at))
+
+
 def choose_year(meta: DataFrame, configured: int = 2025) -> int:
     return int(target_year(meta, configured).first()["annee"])
 

@@ -11,6 +11,7 @@ from logis.operators import forecast as fc
 from logis.operators import rates as ops
 from logis.operators import yields as yops
 from logis.plans.rate_jobs import page_rate_rows, rate_table, yield_table
+from logis.plans.store import stored
 from logis.sources import payloads
 from logis.sources.landed import landed
 from logis.sources.rate_pages import rate_table_cells as page_cells
@@ -120,7 +121,7 @@ def future_months(spark: SparkSession, root: str, horizon: int = 6) -> DataFrame
 
 
 def forecast_rates(spark: SparkSession, root: str, horizon: int = 6) -> DataFrame:
-    s = _series(spark, root).persist()
+    s = stored(_series(spark, root), "training-series")
     e = ops.eligible_series(s)
     filled = ops.fill_yields(s, e)
     return fc.forecast_rates(filled, s, e, ops.future_months(e, filled, horizon))
@@ -132,5 +133,11 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     return fc.forecast_backtest(s.join(eligible, "duree_ans", "left_semi"))
 
 
+def rate_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    s = stored(_series(spark, root), "training-series")
+    eligible = ops.eligible_series(s).select("duree_ans")
+    return fc.forecast_accuracy(fc.forecast_backtest(s.join(eligible, "duree_ans", "left_semi")), s)
+
+
 def term_spread_curve(spark: SparkSession, root: str) -> DataFrame:
     return ops.term_spread_curve(_series(spark, root))

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logis.operators import communes as communes_ops
 from logis.operators import landings, prices, sales
+from logis.operators.rates import training_series
+from logis.plans.price_jobs import final_price_table
+from logis.plans.rate_jobs import rate_table
 from logis.sources import sales as sale_source
 from logis.sources.landed import landed
 
@@ -105,3 +108,18 @@ def late_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def commune_stubs(spark: SparkSession, root: str) -> DataFrame:
     return communes_ops.commune_stubs(_raw(spark, root))
+
+
+def commune_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return prices.commune_price_index(_raw(spark, root))
+
+
+def stale_communes(spark: SparkSession, root: str) -> DataFrame:
+    return prices.stale_communes(final_price_table(_raw(spark, root)), _raw(spark, root).select("landed_at").distinct())
+
+
+def buyable_area(spark: SparkSession, root: str, payment: float = 1000.0, term: int = 20) -> DataFrame:
+    """Square metres that a monthly payment buys in each commune, from the landed sales and broker pages."""
+    rates = rate_table(landed(spark, root, "rate_pages"))
+    yields = spark.createDataFrame([], "date_obs date, valeur double")
+    return prices.buyable_area(prices.commune_prices(_raw(spark, root)), training_series(rates, yields), payment, term)

@@ -8,16 +8,18 @@ from logis.operators.prices import department_prices, latest_prices, prices_with
 from logis.operators.rates import rate_spread, rates_and_forecasts, rates_with_yields
 from logis.plans.jobs import freshness
 
+VIEWS = ("v_prix_recents", "v_prix_departement", "v_taux_avec_oat", "v_taux_et_predictions", "v_pipeline_status")
+
 
 def register_views(prices: DataFrame, communes: DataFrame, rates: DataFrame, yields: DataFrame, forecasts: DataFrame) -> None:
     """Register the five views in the session of the tables, replacing earlier ones."""
     priced = prices_with_communes(prices, communes)
-    views = {
-        "v_prix_recents": latest_prices(priced),
-        "v_prix_departement": department_prices(priced),
-        "v_taux_avec_oat": rate_spread(rates_with_yields(rates, yields)),
-        "v_taux_et_predictions": rates_and_forecasts(rates, forecasts),
-        "v_pipeline_status": freshness(prices, yields, rates),
-    }
-    for name, view in views.items():
+    views = (
+        latest_prices(priced),
+        department_prices(priced),
+        rate_spread(rates_with_yields(rates, yields)),
+        rates_and_forecasts(rates, forecasts),
+        freshness(prices, yields, rates),
+    )
+    for name, view in zip(VIEWS, views):
         view.createOrReplaceTempView(name)

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from logis.session import list_children, path_exists
+from logis.session import list_children, path_exists, run_folder
 
 RUN_LOG = "pipeline_log"
 RUN_LOG_SCHEMA = T.StructType(
@@ -41,6 +41,13 @@ def snapshot_tag(ts: dt.datetime | dt.date | str) -> str:
     return ts.strftime("%Y%m%d")
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table that several later steps read to a new folder, and read it back."""
+    path = run_folder(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

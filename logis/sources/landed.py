@@ -11,6 +11,7 @@ LANDED_TABLES = (
     "rate_pages",
     "yield_payloads",
     "dataset_meta",
+    "region_payloads",
 )
 
 

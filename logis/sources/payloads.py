@@ -28,6 +28,8 @@ COMMUNE_LIST = T.ArrayType(
     )
 )
 
+COUNTY_LIST = "array<struct<code:string,region:struct<nom:string>>>"
+
 YIELD_BODY = T.StructType(
     [
         T.StructField(
@@ -54,7 +56,7 @@ def valid_json(body: str = "body") -> Column:
     return F.try_parse_json(inside[0]).isNotNull() & F.try_parse_json(inside[1]).isNotNull()
 
 
-def valid_commune_list() -> Column:
+def valid_list() -> Column:
     """Whether a payload has status 200 and a body that is a valid JSON array."""
     # A lone object would be read as a list of one.
     return (F.col("http_status") == 200) & F.json_array_length("body").isNotNull() & valid_json()
@@ -62,7 +64,7 @@ def valid_commune_list() -> Column:
 
 def parse_commune_payloads(payloads: DataFrame) -> DataFrame:
     """One row per listed commune of every valid (status 200, JSON array) payload."""
-    ok = payloads.where(valid_commune_list()).select(
+    ok = payloads.where(valid_list()).select(
         "payload_id", "dept", "fetched_at", F.from_json("body", COMMUNE_LIST).alias("_items")
     )
     items = ok.where(F.col("_items").isNotNull()).select(
@@ -82,6 +84,19 @@ def parse_commune_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
+def parse_county_regions(payloads: DataFrame) -> DataFrame:
+    """The region name of each county in every valid county list.
+
+    Elements without a county code or a region name are left out. Names and
+    codes stay as given.
+    """
+    items = payloads.where(valid_list()).select(
+        "payload_id", "fetched_at", F.posexplode(F.from_json("body", COUNTY_LIST)).alias("pos", "_c")
+    )
+    found = items.select("payload_id", "fetched_at", "pos", F.col("_c.code").alias("departement"), F.col("_c.region.nom").alias("region"))
+    return found.where("departement != '' and region != ''")
+
+
 def parse_yield_payloads(payloads: DataFrame) -> DataFrame:
     """Dated observations of every valid yield payload.
 

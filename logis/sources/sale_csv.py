@@ -43,6 +43,7 @@ SALE_FIELDS = (
 
 RELATIVE_PATH = "([0-9]{4}/communes/[^/]+/[^/]+\\.csv)$"
 
+
 def read_sale_csv(spark: SparkSession, root: str, landed_at: dt.datetime, pattern: str = "*/communes/*/*.csv") -> DataFrame:
     """Lines of the CSV files under `root` matching `pattern`, landed at `landed_at`.
 
@@ -62,7 +63,9 @@ def read_sale_csv(spark: SparkSession, root: str, landed_at: dt.datetime, patter
     )
     # One row per file, stored so that the files are read only once for it.
     stored = run_folder(spark, "sale-headers")
-    names = F.transform(F.split("header", ","), lambda c: F.trim(F.regexp_replace(c, '["\ufeff]', "")))
+    # Commas inside quotes belong to a name.
+    cells_of = F.split("header", ',(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    names = F.transform(cells_of, lambda c: F.trim(F.regexp_replace(c, '["\ufeff]', "")))
     first_lines.select("file_path", names.alias("_names")).write.parquet(stored)
     headers = spark.read.schema("file_path string, _names array<string>").parquet(stored)
 
