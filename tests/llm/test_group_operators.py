@@ -86,10 +86,27 @@ def test_near_vectors_at_the_threshold_are_found_among_many_short_ones(spark):
 def test_recall_holds_for_large_labels():
     for length, width in ((16, 15), (64, 20)):
         one, other = pairs_at(0.93, 4000, length, np.random.default_rng(9))
-        centre, distances = near_vectors.centre_for(one, width, 0.93, 0.995)
-        count = near_vectors.tables_for(width, distances, 0.93, 0.995)
-        keys = [near_vectors.bucket_keys(v, centre, width, count) for v in (one, other)]
+        # Learned from other vectors than those compared.
+        codes = near_vectors.learn_codes(pairs_at(0.93, 4000, length, np.random.default_rng(10))[0], [0, width], 0.93, 0.995)
+        keys = [codes.keys(v, width) for v in (one, other)]
         assert (keys[0] == keys[1]).any(axis=1).mean() > 0.99
+        apart = np.bitwise_count(keys[0] ^ keys[1]).sum(axis=1)
+        assert (apart <= codes.distance[width]).mean() > 0.998
+
+
+def test_large_label_with_many_links_against_brute_force(spark):
+    """Groups of a few to hundreds of vectors around common centres, close to the threshold."""
+    draw = np.random.default_rng(11)
+    sizes = [1] * 3000 + [2, 3, 5, 8] * 250 + [60] * 10 + [700]
+    centres = np.repeat(draw.normal(size=(len(sizes), 32)), sizes, axis=0)
+    vectors = centres + draw.normal(size=centres.shape) * 0.22
+    found = near_vectors.near_duplicate_vectors(spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int"))
+    n_links = dict(found.select("vec_id", "n_links").collect())
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    got = np.array([n_links[i] for i in range(len(vectors))])
+    assert true.sum() > 100_000 and (got <= true).all()
+    assert got.sum() > 0.99 * true.sum()
 
 
 PAGE = """<html><head><title>T</title></head><body><nav>Menu</nav><div class="cookie-notice">We use cookies on this page.</div>
