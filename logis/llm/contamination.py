@@ -23,40 +23,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logis.llm.graph import written
-from logis.llm.words import BASE, INVERSE, LOWER, mixed
+from logis.llm.words import BASE, chunks, hashed_words, mixed
 from logis.session import ship_package
 
 #: Remainders of fingerprints by which most of those without a partner are left out early.
 SCREEN = 1 << 22
-#: Bytes of text that are hashed at once, unless one text is longer.
-CHUNK = 1 << 18
 
 
 @cache
-def _tables() -> tuple[np.ndarray, np.ndarray]:
-    """A random value for each byte, and whether it belongs to a word: digits, letters and all beyond ASCII."""
+def _word_bytes() -> np.ndarray:
+    """Which bytes belong to a word: digits, letters and all beyond ASCII."""
     inside = np.ones(256, bool)
     for first, last in ((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F)):
         inside[first : last + 1] = False
-    return np.random.default_rng(91).integers(1, 2**63, 256, np.uint64), inside
-
-
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.r_[np.uint64(1), np.cumprod(np.full(size, b))] for b in (BASE, INVERSE))
-
-
-def _hashed(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word of all `texts`, A-Z lower-cased, and the number of the text that each is in."""
-    values, inside = _tables()
-    raw = np.frombuffer(b"\n".join(texts).translate(LOWER), np.uint8)
-    edges = np.flatnonzero(np.diff(np.r_[False, inside[raw], False]))
-    starts, ends = edges[::2], edges[1::2]
-    size = 1 << max(CHUNK.bit_length(), len(raw).bit_length())
-    powers, back = _powers(size) if size <= 4 * CHUNK else _powers.__wrapped__(size)
-    sums = np.r_[np.uint64(0), np.cumsum(values[raw] * powers[: len(raw)])]
-    after = np.cumsum([len(t) + 1 for t in texts])
-    return mixed((sums[ends] - sums[starts]) * back[starts]), np.searchsorted(after, starts, "right")
+    return inside
 
 
 def _rolled(words: np.ndarray, width: int) -> np.ndarray:
@@ -81,18 +61,6 @@ def fingerprints(words: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.
     return at, lowest[at], windows[at]
 
 
-def _chunks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
-    """Texts in runs of about CHUNK bytes, each with the number of its first text."""
-    first, size = 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > CHUNK:
-            yield first, texts[first:i]
-            first, size = i, 0
-        size += len(text) + 1
-    if first < len(texts):
-        yield first, texts[first:]
-
-
 def _window_runs(table: DataFrame, lengths: list[int], own: bool, screen: np.ndarray | None = None) -> DataFrame:
     """A row per text with `id` and `n_words`, and a row per run of windows with one fingerprint.
 
@@ -110,8 +78,8 @@ def _window_runs(table: DataFrame, lengths: list[int], own: bool, screen: np.nda
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             ids, texts = batch.column("id"), [(t or "").encode() for t in batch.column("text").to_pylist()]
-            for first, part in _chunks(texts):
-                words, owner = _hashed(part)
+            for first, part in chunks(texts):
+                words, owner = hashed_words(part, _word_bytes())
                 sizes = np.bincount(owner, minlength=len(part))
                 begins = np.r_[0, np.cumsum(sizes)]
                 none = pa.nulls(len(part))

@@ -5,8 +5,8 @@ probability of every word, the model's vocabulary and its starting point. The
 model is a gated recurrent unit in numpy. Its output is factored: first the
 class of the next word, then the word within its class. Words outside the
 vocabulary form a class of their own, in which the counts decide. Training is
-truncated backpropagation through time; every task trains on its share of the
-texts from a common start, and the weights are averaged.
+truncated backpropagation through time, in rounds: tasks go on from common
+weights with their own texts, and the weights are averaged.
 
 To score a text, the state is carried from its first word to its end, window
 by window, whatever its length. Counts of frequent words are broadcast, a table
@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logis.llm.graph import written
-from logis.llm.words import word_hashes
+from logis.llm.words import WHITE, chunks, hashed_words
 from logis.session import ship_package
 
 UNITS = 32
@@ -37,11 +38,31 @@ FREQUENT = 1 << 17
 #: The mark at the end of each text, counted as a word.
 END = np.uint64(0)
 WINDOW = 20
-STREAMS = 64
+#: Parallel streams of a task at most, and words of each at least.
+STREAMS = 512
+STREAM_WORDS = 4000
+RATE = 0.5
+#: Words that a task trains on at least, and shares of the texts (in eighths) after which weights are averaged.
+TASK_WORDS = 1 << 20
+ROUNDS = (1, 4, 8)
 
 
-def tokens_of(text: str | None) -> np.ndarray:
-    return np.r_[word_hashes(text), END]
+#: Bits of a hash that lead to its place among the frequent words.
+LEADING = 20
+
+
+def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts in a row, each text closed by the end mark, and where each text ends."""
+    inside = np.ones(256, bool)
+    inside[list(WHITE.encode())] = False
+    found, ends, size = [], [], 0
+    for _, part in chunks([(t or "").encode() for t in texts]):
+        words, owner = hashed_words(part, inside)
+        stops = np.cumsum(np.bincount(owner, minlength=len(part)))
+        found.append(np.insert(words, stops, END))
+        ends.append(stops + np.arange(1, len(part) + 1) + size)
+        size += len(found[-1])
+    return np.concatenate(found or [np.empty(0, np.uint64)]), np.concatenate(ends or [np.empty(0, np.int64)])
 
 
 @dataclass(frozen=True)
@@ -54,9 +75,21 @@ class Counts:
     total: int
     distinct: int
 
+    @cached_property
+    def firsts(self) -> np.ndarray:
+        """For all leading bits, the place of the first hash that isn't smaller (at most the last one)."""
+        bounds = np.arange(1 << LEADING, dtype=np.uint64) << np.uint64(64 - LEADING)
+        return np.minimum(np.searchsorted(self.hashes, bounds), len(self.hashes) - 1).astype(np.int32)
+
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: whether it is frequent, its count, and its place (WORDS: outside the vocabulary)."""
-        at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
+        # Few hashes share their leading bits, so the steps from the first of them are few.
+        at = self.firsts[tokens >> np.uint64(64 - LEADING)]
+        last = len(self.hashes) - 1
+        left = np.flatnonzero((self.hashes[at] < tokens) & (at < last))
+        while len(left):
+            at[left] += 1
+            left = left[(self.hashes[at[left]] < tokens[left]) & (at[left] < last)]
         frequent = self.hashes[at] == tokens
         return frequent, np.where(frequent, self.counts[at], 0), np.where(frequent, self.places[at], WORDS)
 
@@ -67,7 +100,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                words, n = np.unique(np.concatenate([tokens_of(t) for t in batch.column("text").to_pylist()]), return_counts=True)
+                words, n = np.unique(tokens_of(batch.column("text").to_pylist())[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "count"])
 
     return texts.select("text").mapInArrow(count, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
@@ -98,14 +131,14 @@ class Network:
         classes = np.log(np.r_[known[:WORDS].reshape(CLASSES, size).sum(axis=1), known[WORDS]] + 0.5)
         self.weights = {
             "input": normal(WORDS + 1, 3 * UNITS), "state": normal(UNITS, 3 * UNITS),
-            "class": np.zeros((UNITS, CLASSES + 1), np.float32), "class_bias": classes.astype(np.float32),
-            "word": np.zeros((CLASSES, UNITS, size), np.float32), "word_bias": words.astype(np.float32),
+            "class": normal(UNITS, CLASSES + 1) * np.float32(0.1), "class_bias": classes.astype(np.float32),
+            "word": normal(CLASSES, UNITS, size) * np.float32(0.1), "word_bias": words.astype(np.float32),
         }
         self.squares = {k: np.full_like(v, 0.05) for k, v in self.weights.items()}
 
-    def step(self, h: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, ...]:
-        w = self.weights
-        given, past = w["input"][x], h @ w["state"]
+    def step(self, h: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state from `h` and the input weights of the word read, with the gates on the way."""
+        past = h @ self.weights["state"]
         gates = np.tanh((given[:, : 2 * UNITS] + past[:, : 2 * UNITS]) * 0.5) * 0.5 + 0.5
         reset, keep = gates[:, :UNITS], gates[:, UNITS:]
         new = np.tanh(given[:, 2 * UNITS :] + reset * past[:, 2 * UNITS :])
@@ -114,63 +147,76 @@ class Network:
     def output(self, h: np.ndarray, y: np.ndarray, learn: bool = False):
         """Natural log-probability of each next word; with `learn` the gradients too."""
         w, size = self.weights, WORDS // CLASSES
-        group = y // size
+        # Words of one class lie side by side.
+        order = np.argsort((y // size).astype(np.uint8), kind="stable")
+        h, group, inside = h[order], y[order] // size, y[order] % size
         scores = h @ w["class"] + w["class_bias"]
         scores -= scores.max(axis=1, keepdims=True)
-        share = np.exp(scores)
-        sums = share.sum(axis=1)
         rows = np.arange(len(y))
-        found = scores[rows, group] - np.log(sums)
+        chosen = scores[rows, group]
+        share = np.exp(scores, out=scores)
+        sums = share.sum(axis=1)
+        inner_sums = np.ones_like(sums)
         if learn:
             share /= -sums[:, None]
             share[rows, group] += 1
             back = share @ w["class"].T
             grads = {"class": h.T @ share, "class_bias": share.sum(axis=0), "word": np.zeros_like(w["word"]), "word_bias": np.zeros_like(w["word_bias"])}
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            own = order[cuts[c] : cuts[c + 1]]
-            if not len(own):
+        cuts = np.searchsorted(group, np.arange(CLASSES + 1))
+        for c, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
+            if start == end:
                 continue
-            inner = h[own] @ w["word"][c] + w["word_bias"][c]
-            inner -= inner.max(axis=1, keepdims=True)
-            part = np.exp(inner)
-            sums = part.sum(axis=1)
-            at = np.arange(len(own)), y[own] % size
-            found[own] += inner[at] - np.log(sums)
+            own = slice(start, end)
+            part = h[own] @ w["word"][c]
+            part += w["word_bias"][c]
+            part -= part.max(axis=1, keepdims=True)
+            at = rows[: end - start], inside[own]
+            chosen[own] += part[at]
+            np.exp(part, out=part)
+            inner_sums[own] = part.sum(axis=1)
             if learn:
-                part /= -sums[:, None]
+                part /= -inner_sums[own, None]
                 part[at] += 1
                 grads["word"][c], grads["word_bias"][c] = h[own].T @ part, part.sum(axis=0)
                 back[own] += part @ w["word"][c].T
-        return (found, back, grads) if learn else found
-
-    def learn(self, h: np.ndarray, x: np.ndarray, y: np.ndarray, start: int, rate: float = 0.08) -> np.ndarray:
+        found = np.empty_like(chosen)
+        found[order] = chosen - np.log(sums * inner_sums)
+        if not learn:
+            return found
+        unsorted = np.empty_like(back)
+        unsorted[order] = back
+        return found, unsorted, grads
+
+    def learn(self, h: np.ndarray, x: np.ndarray, y: np.ndarray, start: int) -> np.ndarray:
         """One step on a window of shape (steps, streams); returns the state after it."""
-        kept = []
-        for now in x:
-            h = h * (now != start)[:, None]
-            before, (h, *inner) = h, self.step(h, now)
-            kept.append((before, h, *inner))
-        _, back, grads = self.output(np.concatenate([k[1] for k in kept]), y.ravel(), learn=True)
-        back = back.reshape(len(x), -1, UNITS)
-        state, later = self.weights["state"], np.zeros_like(h)
-        grads["state"], moved = np.zeros_like(state), []
+        streams = x.shape[1]
+        rate = RATE * math.sqrt(streams / STREAMS)
+        going = (x != start)[..., None]
+        given = self.weights["input"].take(x, axis=0)
+        before, after, reset, keep, new, past = np.empty((6, *x.shape, UNITS), np.float32)
+        for t in range(len(x)):
+            before[t] = h * going[t]
+            h, reset[t], keep[t], new[t], past[t] = self.step(before[t], given[t])
+            after[t] = h
+        _, back, grads = self.output(after.reshape(-1, UNITS), y.ravel(), learn=True)
+        back = back.reshape(after.shape)
+        to_new, to_reset, to_keep = (1 - keep) * (1 - new * new), past * reset * (1 - reset), (before - new) * keep * (1 - keep)
+        state, later = np.ascontiguousarray(self.weights["state"].T), np.zeros_like(h)
+        # Gradients of what each step added up: from the word read, and from the state before.
+        moved, d_past = np.empty((2, *x.shape, 3 * UNITS), np.float32)
         for t in range(len(x) - 1, -1, -1):
-            before, _, reset, keep, new, past = kept[t]
-            later = later + back[t]
-            d_new = later * (1 - keep) * (1 - new * new)
-            d_gates = np.concatenate([d_new * past * reset * (1 - reset), later * (before - new) * keep * (1 - keep)], axis=1)
-            d_past = np.concatenate([d_gates, d_new * reset], axis=1)
-            moved.append(np.concatenate([d_gates, d_new], axis=1))
-            grads["state"] += before.T @ d_past
-            later = (later * keep + d_past @ state.T) * (x[t] != start)[:, None]
-        words = x[::-1].ravel()
-        order = np.argsort(words, kind="stable")
+            later += back[t]
+            d_new = later * to_new[t]
+            moved[t, :, :UNITS], moved[t, :, UNITS : 2 * UNITS], moved[t, :, 2 * UNITS :] = d_new * to_reset[t], later * to_keep[t], d_new
+            d_past[t, :, : 2 * UNITS], d_past[t, :, 2 * UNITS :] = moved[t, :, : 2 * UNITS], d_new * reset[t]
+            later = (later * keep[t] + d_past[t] @ state) * going[t]
+        grads["state"] = before.reshape(-1, UNITS).T @ d_past.reshape(-1, 3 * UNITS)
+        words = x.ravel()
+        order = np.argsort(words.astype(np.uint16), kind="stable")
         used, first = np.unique(words[order], return_index=True)
         for name, grad in grads.items():
-            self._move(name, ..., grad / STREAMS, rate)
-        self._move("input", used, np.add.reduceat(np.concatenate(moved)[order], first) / STREAMS, rate)
+            self._move(name, ..., grad / streams, rate)
+        self._move("input", used, np.add.reduceat(moved.reshape(-1, 3 * UNITS)[order], first) / streams, rate)
         return h
 
     def _move(self, name: str, at, grad: np.ndarray, rate: float) -> None:
@@ -179,14 +225,18 @@ class Network:
         self.weights[name][at] += rate * grad / np.sqrt(self.squares[name][at])
 
     def train(self, tokens: np.ndarray, start: int) -> None:
-        """Pass once over places in the vocabulary, cut into parallel streams; the first ones fill up the last stream."""
+        """Pass once over places in the vocabulary, cut into parallel streams; the first ones fill up the last stream.
+
+        Short inputs are cut into fewer streams, so that there are steps enough to learn from.
+        """
         if len(tokens) < 2:
             return
-        steps = math.ceil((len(tokens) - 1) / STREAMS)
-        tokens = np.resize(tokens, steps * STREAMS + 1)
-        x = tokens[: steps * STREAMS].reshape(STREAMS, steps).T
-        y = tokens[1 : steps * STREAMS + 1].reshape(STREAMS, steps).T
-        h = np.zeros((STREAMS, UNITS), np.float32)
+        streams = min(STREAMS, max(8, len(tokens) // STREAM_WORDS))
+        steps = math.ceil((len(tokens) - 1) / streams)
+        tokens = np.resize(tokens, steps * streams + 1)
+        x = tokens[: steps * streams].reshape(streams, steps).T
+        y = tokens[1 : steps * streams + 1].reshape(streams, steps).T
+        h = np.zeros((streams, UNITS), np.float32)
         for t in range(0, steps, WINDOW):
             h = self.learn(h, x[t : t + WINDOW], y[t : t + WINDOW], start)
 
@@ -207,7 +257,7 @@ class Network:
                     window[k, : len(part)] = part
                 for u in range(min(WINDOW, sizes[0] - t)):
                     live = int((sizes > t + u).sum())
-                    h = self.step(h[:live], last[:live])[0]
+                    h = self.step(h[:live], self.weights["input"].take(last[:live], axis=0))[0]
                     last = window[:live, u]
                     states.append(h)
                     targets.append(last)
@@ -217,41 +267,32 @@ class Network:
         return sums
 
 
-def _flat(weights: dict[str, np.ndarray]) -> bytes:
-    return np.concatenate([w.ravel() for w in weights.values()]).astype("<f4").tobytes()
+def _flat(network: Network) -> bytes:
+    """The weights and the sums of squared gradients that set their pace."""
+    return np.concatenate([w.ravel() for part in (network.weights, network.squares) for w in part.values()]).astype("<f4").tobytes()
 
 
 def _loaded(network: Network, flat: np.ndarray) -> Network:
     at = 0
-    for name, w in network.weights.items():
-        network.weights[name] = flat[at : at + w.size].reshape(w.shape).astype(np.float32)
-        at += w.size
+    for part in (network.weights, network.squares):
+        for name, w in part.items():
+            part[name] = flat[at : at + w.size].reshape(w.shape).astype(np.float32)
+            at += w.size
     return network
 
 
-def train_network(texts: DataFrame, counts: Counts, first_texts: int = 200) -> Network:
-    """Train on all texts of the column `text`.
+def train_network(texts: DataFrame, counts: Counts) -> Network:
+    """Train on all texts of the column `text`, once.
 
-    A small first part, trained on alone, gives all tasks a common start. The
-    tasks' weights are averaged in groups before the driver gets them.
+    The texts are dealt into disjoint rounds. In each round every task goes on
+    from the common weights with its own texts, and the weights are averaged.
+    A task gets a fixed number of words at least, so that small inputs aren't
+    spread over tasks that learn next to nothing. Averages are taken in groups
+    first, and the driver gets a single one.
     """
     start = int(counts.look_up(np.array([END]))[2][0])
-    places = lambda column: [counts.look_up(tokens_of(t))[2] for t in column.to_pylist()]
     network = Network(counts)
-    first = [counts.look_up(tokens_of(r["text"]))[2] for r in texts.select("text").limit(first_texts).collect()]
-    if not first:
-        return network
-    network.train(np.concatenate(first), start)
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = _loaded(Network(counts), np.frombuffer(_flat(network.weights), "<f4")), 0
-        for batch in batches:
-            if batch.num_rows:
-                tokens = np.concatenate(places(batch.column("text")))
-                own.train(tokens, start)
-                seen += len(tokens)
-        if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId() % 16]), pa.array([seen]), pa.array([_flat(own.weights)], pa.binary())], names=["part", "seen", "flat"])
+    dealt = F.pmod(F.xxhash64("text"), F.lit(ROUNDS[-1]))
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, seen = None, 0
@@ -262,9 +303,26 @@ def train_network(texts: DataFrame, counts: Counts, first_texts: int = 200) -> N
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([(total / seen).astype("<f4").tobytes()], pa.binary())], names=["seen", "flat"])
 
-    trained = texts.select("text").mapInArrow(train, "part bigint, seen bigint, flat binary").repartition(16, "part").mapInArrow(average, "seen bigint, flat binary").collect()
-    flat = sum(np.frombuffer(r["flat"], "<f4") * np.float64(r["seen"]) for r in trained) / sum(r["seen"] for r in trained)
-    return _loaded(network, flat)
+    for low, high in zip((0, *ROUNDS), ROUNDS):
+        common = texts.sparkSession.sparkContext.broadcast(_flat(network))
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, seen = _loaded(Network(counts), np.frombuffer(common.value, "<f4")), 0
+            for batch in batches:
+                if batch.num_rows:
+                    places = counts.look_up(tokens_of(batch.column("text").to_pylist())[0])[2]
+                    own.train(places, start)
+                    seen += len(places)
+            if seen:
+                yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId() % 16]), pa.array([seen]), pa.array([_flat(own)], pa.binary())], names=["part", "seen", "flat"])
+
+        tasks = max(1, counts.total * (high - low) // ROUNDS[-1] // TASK_WORDS)
+        trained = texts.where((dealt >= low) & (dealt < high)).select("text").coalesce(tasks).mapInArrow(train, "part bigint, seen bigint, flat binary")
+        grouped = trained.repartition(16, "part").mapInArrow(average, "seen bigint, flat binary")
+        found = grouped.repartition(1).mapInArrow(average, "seen bigint, flat binary").collect()
+        if found:
+            _loaded(network, np.frombuffer(found[0]["flat"], "<f4"))
+    return network
 
 
 def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -288,7 +346,7 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
         none = F.lit(None).cast("double")
         return rows.select(F.col("id").alias(id_col), size.cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0).cast("long").alias("train_tokens"), none.alias("base_score"), none.alias("score"))
     network = train_network(corpus.filter("text is not null"), counts)
-    shared = spark.sparkContext.broadcast((counts, _flat(network.weights)))
+    shared = spark.sparkContext.broadcast((counts, _flat(network)))
     start = int(counts.look_up(np.array([END]))[2][0])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,12 +355,13 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
         for batch in batches:
             out: list[tuple] = []
             places = []
-            for text in batch.column("text").to_pylist():
-                tokens = tokens_of(text)
-                frequent, n, place = counts.look_up(tokens)
-                logs = np.log10(n + 1.0)
-                out.append((row, len(tokens), int(frequent.sum()), logs.sum(), logs[place == WORDS].sum(), int((place == WORDS).sum()), tokens[~frequent].view(np.int64)))
-                places.append(place)
+            tokens, ends = tokens_of(batch.column("text").to_pylist())
+            frequent, n, place = counts.look_up(tokens)
+            logs = np.log10(n + 1.0)
+            for own in map(slice, np.r_[0, ends[:-1]], ends):
+                outside = place[own] == WORDS
+                out.append((row, own.stop - own.start, int(frequent[own].sum()), logs[own].sum(), logs[own][outside].sum(), int(outside.sum()), tokens[own][~frequent[own]].view(np.int64)))
+                places.append(place[own])
                 row += 1
             scores = model.score(places, start) / math.log(10)
             columns = [batch.column("id"), *(pa.array(c) for c in list(zip(*out))[:6]), pa.array(scores), pa.array([o[6] for o in out], pa.list_(pa.int64()))] if out else None

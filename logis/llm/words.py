@@ -63,6 +63,43 @@ def word_hashes(text: str | None) -> np.ndarray:
     return mixed((sums[ends] - sums[starts]) * back[starts])
 
 
+#: Bytes of text that are hashed at once, unless one text is longer.
+CHUNK = 1 << 18
+
+
+def chunks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts in runs of about CHUNK bytes, each with the number of its first text."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > CHUNK:
+            yield first, texts[first:i]
+            first, size = i, 0
+        size += len(text) + 1
+    if first < len(texts):
+        yield first, texts[first:]
+
+
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.r_[np.uint64(1), np.cumprod(np.full(size, b))] for b in (BASE, INVERSE))
+
+
+def hashed_words(texts: list[bytes], inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of all `texts`, A-Z lower-cased, and the number of the text that each is in.
+
+    `inside` tells of each byte whether it belongs to a word; the line feed doesn't.
+    """
+    raw = np.frombuffer(b"\n".join(texts).translate(LOWER), np.uint8)
+    edges = np.flatnonzero(np.diff(np.r_[False, inside[raw], False]))
+    starts, ends = edges[::2], edges[1::2]
+    size = 1 << max(CHUNK.bit_length(), len(raw).bit_length())
+    # The powers for very long texts aren't kept.
+    powers, back = _powers(size) if size <= 4 * CHUNK else _powers.__wrapped__(size)
+    sums = np.r_[np.uint64(0), np.cumsum(_byte_values()[raw] * powers[: len(raw)])]
+    after = np.cumsum([len(t) + 1 for t in texts])
+    return mixed((sums[ends] - sums[starts]) * back[starts]), np.searchsorted(after, starts, "right")
+
+
 def per_text(
     table: DataFrame, id_col: str, text_col: str, fn: Callable[[list[str | None]], dict[str, list]], schema: str
 ) -> DataFrame:
