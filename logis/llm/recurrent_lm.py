@@ -40,7 +40,7 @@ END = np.uint64(0)
 WINDOW = 20
 #: Parallel streams of a task at most, and words of each at least.
 STREAMS = 512
-STREAM_WORDS = 4000
+STREAM_WORDS = 1500
 RATE = 0.5
 #: Words that a task trains on at least, and shares of the texts (in eighths) after which weights are averaged.
 TASK_WORDS = 1 << 20
@@ -155,8 +155,8 @@ class Network:
         rows = np.arange(len(y))
         chosen = scores[rows, group]
         share = np.exp(scores, out=scores)
-        sums = share.sum(axis=1)
-        inner_sums = np.ones_like(sums)
+        sums = share @ np.ones(share.shape[1], np.float32)
+        inner_sums, ones = np.ones_like(sums), np.ones(size, np.float32)
         if learn:
             share /= -sums[:, None]
             share[rows, group] += 1
@@ -173,7 +173,7 @@ class Network:
             at = rows[: end - start], inside[own]
             chosen[own] += part[at]
             np.exp(part, out=part)
-            inner_sums[own] = part.sum(axis=1)
+            inner_sums[own] = part @ ones
             if learn:
                 part /= -inner_sums[own, None]
                 part[at] += 1
@@ -248,20 +248,21 @@ class Network:
             sizes = np.array([len(texts[i]) for i in block])
             h = np.zeros((len(block), UNITS), np.float32)
             last = np.full(len(block), start)
+            # Texts that reach each step; the longest come first.
+            reach = np.searchsorted(-sizes, -np.arange(sizes[0])).tolist()
             for t in range(0, sizes[0], WINDOW):
-                states, targets, owners = [], [], []
-                live = int((sizes > t).sum())
-                window = np.full((live, WINDOW), start)
-                for k in range(live):
+                lives = reach[t : t + WINDOW]
+                window = np.full((WINDOW, lives[0]), start)
+                for k in range(lives[0]):
                     part = texts[block[k]][t : t + WINDOW]
-                    window[k, : len(part)] = part
-                for u in range(min(WINDOW, sizes[0] - t)):
-                    live = int((sizes > t + u).sum())
+                    window[: len(part), k] = part
+                states = []
+                for live, now in zip(lives, window):
                     h = self.step(h[:live], self.weights["input"].take(last[:live], axis=0))[0]
-                    last = window[:live, u]
+                    last = now[:live]
                     states.append(h)
-                    targets.append(last)
-                    owners.append(np.arange(live))
+                targets = [now[:live] for live, now in zip(lives, window)]
+                owners = [np.arange(live) for live in lives]
                 found = self.output(np.concatenate(states), np.concatenate(targets))
                 sums[block] += np.bincount(np.concatenate(owners), found, len(block))
         return sums
