@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from logis.operators.conform import TABLE_RULES, conform, enforce_price_foreign_key
 from logis.operators.prices import commune_prices, region_prices
 from logis.operators.rates import rates_and_forecasts as stack_rates_and_forecasts
-from logis.operators.seeds import seed_report
 from logis.plans import price_jobs, rate_jobs
 from logis.plans.store import TableStore
 from logis.session import run_folder
@@ -240,11 +239,3 @@ def conform_tables(spark: SparkSession, root: str) -> DataFrame:
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
-
-
-def seed_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Which seed rows the tables built from the landed data still lack."""
-    communes = price_jobs.communes_with_stubs(landed(spark, root, "geo_payloads"), landed(spark, root, "mutation_rows"))
-    rates = rate_jobs.rate_table(landed(spark, root, "rate_pages"))
-    yields = rate_jobs.yield_table(landed(spark, root, "yield_payloads"))
-    return seed_report(spark, communes, rates, yields)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logis.operators.communes import COMMUNE_COLUMNS, commune_stubs, commune_table, commune_updates, fold_commune_updates, insert_absent
 from logis.operators.conform import TABLE_RULES, first_violation
 from logis.operators.rates import merge_rate_rows
-from logis.operators.seeds import seed_communes, seed_rates, seed_yields
+from logis.operators.seeds import seed_communes, seed_rates, seed_report, seed_yields
 from logis.operators.yields import merge_yield_rows, yield_observations
 from logis.plans import price_jobs, rate_jobs
 from logis.plans.price_jobs import COMMUNE_SCHEMA, COMMUNE_TABLE, PRICE_SCHEMA, PRICE_TABLE
@@ -172,3 +172,13 @@ def reporting_views_job(spark: SparkSession, root: str) -> DataFrame:
     tables = (landed(spark, root, name) for name in ("mutation_rows", "geo_payloads", "rate_pages", "yield_payloads"))
     publish_views(spark, *tables, TableStore(spark, run_folder(spark, "reporting_views")))
     return view_fill(spark)
+
+
+def seed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Set up a store that holds the landed data already; per initial row, whether it was absent and so inserted."""
+    store, tag = TableStore(spark, run_folder(spark, "seed_rows")), _now_tag()
+    communes = store.write(COMMUNE_TABLE, price_jobs.communes_with_stubs(landed(spark, root, "geo_payloads"), landed(spark, root, "mutation_rows")), tag)
+    rates = store.write(RATE_TABLE, rate_jobs.rate_table(landed(spark, root, "rate_pages")), tag)
+    yields = store.write(YIELD_TABLE, rate_jobs.yield_table(landed(spark, root, "yield_payloads")), tag)
+    set_up_store(spark, store)
+    return seed_report(spark, communes, rates, yields)
