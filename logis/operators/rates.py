@@ -268,3 +268,55 @@ def rates_and_forecasts(rates: DataFrame, forecasts: DataFrame) -> DataFrame:
         F.lit("prediction").alias("type"),
     )
     return hist.unionByName(pred).orderBy("date_obs", "duree_ans")
+
+
+def monthly_caps(pages: DataFrame, cell_rows: DataFrame) -> DataFrame:
+    """The legal rate cap of each month (`month`, `cap`) that a page fetched in it shows.
+
+    `cell_rows` holds the rows of all tables. A cap row names `usure` in its
+    first cell; its first percentage is the cap. The last such row of a month
+    holds, in order of fetch, page and place on the page.
+    """
+    rest = F.slice("cells", 2, F.greatest(F.size("cells") - 1, F.lit(0)))
+    found = F.get(F.filter(F.transform(rest, lambda c: F.regexp_extract(c, PERCENT, 1)), lambda s: s != ""), 0)
+    named = cell_rows.where(F.lower(F.get("cells", 0)).contains("usure"))
+    caps = named.select("page_id", "table_pos", "row_pos", F.translate(found, ",", ".").cast(RATE_DECIMAL).alias("cap")).where("cap is not null")
+    dated = caps.join(pages.select("page_id", "fetched_at"), "page_id")
+    return dated.groupBy(month_start("fetched_at").alias("month")).agg(
+        F.max_by("cap", F.struct("fetched_at", "page_id", "table_pos", "row_pos")).alias("cap")
+    )
+
+
+def with_caps(rates: DataFrame, caps: DataFrame) -> DataFrame:
+    """Stored rates with the cap of the latest month that has one and isn't after theirs.
+
+    Rates before the first cap keep the one stored. Only the distinct months, a
+    few hundred at most, are put in order in one task.
+    """
+    months = rates.select(F.col("date_obs").alias("month")).distinct().join(caps, "month", "full_outer")
+    latest = F.last("cap", ignorenulls=True).over(Window.orderBy("month"))
+    known = months.select(F.col("month").alias("date_obs"), latest.alias("_cap"))
+    return rates.join(known, "date_obs", "left").withColumn("taux_usure", F.coalesce("_cap", "taux_usure")).select(rates.columns)
+
+
+def yield_rate_lag(series: DataFrame, monthly: DataFrame, most: int = 6) -> DataFrame:
+    """How monthly rate changes follow the bond yield's changes 0 to `most` months before, per term.
+
+    `series` has `duree_ans`, `ds` and `y`, `monthly` has `month` and `valeur`.
+    A change needs values of two months in a row. Slope and correlation are NULL
+    where the changes they divide by are all equal.
+    """
+
+    def changes(table: DataFrame, keys: list[str], month: str, value: str, name: str) -> DataFrame:
+        before = table.select(*keys, F.add_months(month, 1).alias(month), F.col(value).alias("_before"))
+        return table.join(before, [*keys, month]).select(*keys, month, (F.col(value) - F.col("_before")).alias(name))
+
+    rate = changes(series.select("duree_ans", "ds", "y"), ["duree_ans"], "ds", "y", "dy")
+    lagged = changes(monthly.select("month", "valeur"), [], "month", "valeur", "dx").select("dx", "month", F.explode(F.sequence(F.lit(0), F.lit(most))).alias("lag"))
+    pairs = rate.join(lagged.select("dx", "lag", F.add_months("month", F.col("lag")).alias("ds")), "ds")
+    varies = lambda c: F.max(c) - F.min(c) > 1e-9
+    return pairs.groupBy("duree_ans", "lag").agg(
+        F.count("*").alias("n_months"),
+        F.when(varies("dx"), F.try_divide(F.covar_pop("dy", "dx"), F.var_pop("dx"))).alias("slope"),
+        F.when(varies("dx") & varies("dy"), F.try_divide(F.covar_pop("dy", "dx"), F.stddev_pop("dx") * F.stddev_pop("dy"))).alias("correlation"),
+    ).where("n_months >= 3")

@@ -118,6 +118,14 @@ def rate_scrape_job(spark: SparkSession, root: str) -> DataFrame:
     return rate_jobs.load_rates(spark, landed(spark, root, "rate_pages"), _store(spark, "rate_scrape"))
 
 
+def usury_cap_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load all pages, fill in the legal caps they show, and return each rate's margin below its cap."""
+    store, pages = _store(spark, "usury_caps"), landed(spark, root, "rate_pages")
+    rate_jobs.load_rates(spark, pages, store)
+    margin = (F.col("taux_usure") - F.col("taux_moyen")).cast("decimal(6,3)").alias("marge")
+    return rate_jobs.load_caps(pages, store).select("date_obs", "duree_ans", "source", "taux_moyen", "taux_usure", margin)
+
+
 def yield_load_job(spark: SparkSession, root: str) -> DataFrame:
     return rate_jobs.load_yields(spark, landed(spark, root, "yield_payloads"), _store(spark, "yield_load"))
 

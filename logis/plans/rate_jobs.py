@@ -19,9 +19,11 @@ from logis.operators.rates import (
     fill_yields,
     future_months,
     merge_rate_rows,
+    monthly_caps,
     rates_and_forecasts,
     rates_or_fallback,
     training_series,
+    with_caps,
 )
 from logis.operators.yields import YIELD_SOURCE, merge_yield_rows, yield_observations
 from logis.plans.store import TableStore, snapshot_tag
@@ -90,6 +92,13 @@ def load_rates(spark: SparkSession, pages: DataFrame, store: TableStore) -> Data
     return out.drop("page_id")
 
 
+def load_caps(pages: DataFrame, store: TableStore) -> DataFrame:
+    """Fill the legal cap of every stored rate from the caps that pages show (a new snapshot)."""
+    # Caps stand in tables of their own, so all tables are read.
+    caps = monthly_caps(pages, rate_table_cells(pages, markers=("",)))
+    return store.write(RATE_TABLE, with_caps(store.read(RATE_TABLE), caps), snapshot_tag(_now()))
+
+
 def load_yields(spark: SparkSession, payloads: DataFrame, store: TableStore, since=dt.date(2015, 1, 1)) -> DataFrame:
     """Upsert the series' observations into a new yield snapshot and log the count."""
     started = time.monotonic()

@@ -133,6 +133,10 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     return fc.forecast_backtest(s.join(eligible, "duree_ans", "left_semi"))
 
 
+def yield_rate_lag(spark: SparkSession, root: str, most: int = 6) -> DataFrame:
+    return ops.yield_rate_lag(_series(spark, root), monthly_yields(spark, root), most)
+
+
 def rate_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     s = stored(_series(spark, root), "training-series")
     eligible = ops.eligible_series(s).select("duree_ans")

@@ -130,23 +130,23 @@ class _TableCollector(HTMLParser):
         return self.tables
 
 
-def page_table_rows(html: str) -> list[tuple[int, int, list[str]]]:
-    """(table_pos, row_pos, cells) of every row of the page's qualifying tables."""
+def page_table_rows(html: str, markers: tuple[str, ...] = TERM_MARKERS) -> list[tuple[int, int, list[str]]]:
+    """(table_pos, row_pos, cells) of every row of the tables whose text holds one of `markers`."""
     parser = _TableCollector()
     parser.feed(html or "")
     out = []
     for t in parser.finish():
         text = "".join(t.text)
-        if any(marker in text for marker in TERM_MARKERS):
+        if any(marker in text for marker in markers):
             out.extend((t.pos, i, row) for i, row in enumerate(t.rows))
     return out
 
 
-def _rows_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _rows_of_batches(batches: Iterator[pd.DataFrame], markers: tuple[str, ...]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         ids, tables, rows, cells = [], [], [], []
         for page_id, html in zip(batch["page_id"], batch["html"]):
-            for table_pos, row_pos, row in page_table_rows(html):
+            for table_pos, row_pos, row in page_table_rows(html, markers):
                 ids.append(page_id)
                 tables.append(table_pos)
                 rows.append(row_pos)
@@ -161,8 +161,8 @@ def _rows_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def rate_table_cells(pages: DataFrame) -> DataFrame:
-    """Cell texts of every row of the qualifying tables of status-200 pages."""
+def rate_table_cells(pages: DataFrame, markers: tuple[str, ...] = TERM_MARKERS) -> DataFrame:
+    """Cell texts of every row of the tables of status-200 pages whose text holds one of `markers`."""
     ship_package(pages.sparkSession)
     ok = pages.where("http_status = 200").select("page_id", "html")
-    return ok.mapInPandas(_rows_of_batches, CELL_ROWS)
+    return ok.mapInPandas(lambda batches: _rows_of_batches(batches, markers), CELL_ROWS)

@@ -74,3 +74,37 @@ def test_forecast_accuracy_counts_every_later_month(spark):
     for step, errors in expected.items():
         assert found[step]["naive_mean_abs_error"] == pytest.approx(sum(errors) / len(errors))
         assert 0 <= found[step]["mean_abs_error"] <= found[step]["max_abs_error"]
+
+
+def test_caps_of_pages_fill_the_rate_table(spark, workdir):
+    rate = "<table><tr><td>20 ans</td><td>3,10 %</td></tr></table>"
+    cap = lambda *values: "<table><tr><th>Taux d'USURE</th>" + "".join(f"<td>{v}</td>" for v in values) + "</tr></table>"
+    day = lambda month, d: dt.datetime(2024, month, d)
+    pages = spark.createDataFrame([
+        (1, "A", day(1, 5), 200, rate),  # before any cap
+        (2, "A", day(2, 5), 200, rate + cap("5,00 %") + cap("from", "5,10 %", "9,99 %")),
+        (3, "B", day(2, 4), 200, rate + cap("8,00 %")),  # fetched earlier
+        (4, "B", day(2, 6), 503, cap("7,00 %")),
+        (5, "A", day(3, 5), 200, rate),
+        (6, "A", day(4, 5), 200, rate + cap("2,95 %") + cap("soon")),
+    ], PAGES)
+    store = TableStore(spark, workdir)
+    rate_jobs.load_rates(spark, pages, store)
+    found = {(r["date_obs"], r["source"], r["duree_ans"]): r["taux_usure"] for r in rate_jobs.load_caps(pages, store).collect()}
+    assert [found[m, "A", 20] for m in (JAN, FEB, MAR, APR)] == [None, D("5.100"), D("5.100"), D("2.950")]
+    assert found[FEB, "B_manual", 10] == D("5.100")
+
+
+def test_rates_that_follow_the_yield_two_months_later(spark):
+    months = [dt.date(2020 + m // 12, m % 12 + 1, 1) for m in range(24)]
+    oat = [math.sin(m * m) for m in range(24)]
+    rate = [1 + 0.5 * oat[m - 2] if m >= 2 else None for m in range(24)]
+    series = [(20, d, y) for d, y in zip(months, rate) if y is not None and d != dt.date(2021, 3, 1)] + [(10, d, 2.0) for d in months[:6]]
+    monthly = spark.createDataFrame(list(zip(months, oat)), "month date, valeur double")
+    found = {(r["duree_ans"], r["lag"]): r for r in rates.yield_rate_lag(spark.createDataFrame(series, "duree_ans smallint, ds date, y double"), monthly).collect()}
+    best = found[20, 2]
+    # 21 changes, less the two around the missing month.
+    assert best["n_months"] == 19 and best["slope"] == pytest.approx(0.5) and best["correlation"] == pytest.approx(1)
+    assert found[20, 0]["correlation"] < 0.9
+    assert found[10, 0]["slope"] == pytest.approx(0) and found[10, 0]["correlation"] is None
+    assert (10, 3) not in found  # two pairs only
