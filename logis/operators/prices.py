@@ -6,11 +6,13 @@ and counts use Spark's partial aggregation.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logis.functions.dates import strict_date
-from logis.functions.text import half_up
+from logis.functions.text import half_up, parse_decimal
 from logis.operators.quantiles import exact_percentiles
 from logis.operators.sales import CLASSIFY_COLUMNS, counted_lines, priced_lines
 from logis.sources.sales import distinct_lines, newest_lines
@@ -339,3 +341,24 @@ def region_prices(prices: DataFrame, communes: DataFrame) -> DataFrame:
         F.max("prix_m2_median").alias("prix_m2_max"),
         F.sum("nb_transactions").cast("long").alias("total_transactions"),
     )
+
+
+def price_tiles(raw: DataFrame, zooms: tuple[int, ...] = tuple(range(6, 15)), min_lines: int = MIN_SALES) -> DataFrame:
+    """Median price per m² in the tiles of common web maps, per zoom, type and year.
+
+    Lines are placed by their own coordinates; those without usable ones are
+    left out. Every line lies in one tile per zoom.
+    """
+    lines = priced_lines(raw, ("longitude", "latitude")).select(
+        "type_bien", "annee", "prix_m2", parse_decimal("longitude").alias("lon"), parse_decimal("latitude").alias("lat")
+    )
+    lines = lines.where((F.col("lon") >= -180) & (F.col("lon") < 180) & F.col("lat").between(-85, 85))
+    angle = F.radians("lat")
+    across = (F.col("lon") + 180) / 360
+    down = (1 - F.log(F.tan(angle) + 1 / F.cos(angle)) / math.pi) / 2
+    placed = lines.select("type_bien", "annee", "prix_m2", across.alias("across"), down.alias("down"), F.explode(F.array(*map(F.lit, zooms))).alias("zoom"))
+    tile = lambda share: F.floor(F.col(share) * F.pow(F.lit(2.0), F.col("zoom"))).cast("int")
+    tiles = placed.select("zoom", tile("across").alias("x"), tile("down").alias("y"), "type_bien", "annee", "prix_m2")
+    key = ["zoom", "x", "y", "type_bien", "annee"]
+    stats = exact_percentiles(tiles, key, "prix_m2", [0.5], ["prix_m2_median"]).where(F.col("n") >= min_lines)
+    return stats.select(*key, F.col("n").alias("n_lines"), "prix_m2_median")

@@ -129,7 +129,8 @@ def price_per_m2(raw: DataFrame) -> DataFrame:
 
 def priced_lines(raw: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
     """price_per_m2 rows with the county of their file, and `columns` as landed."""
-    classified = classify_lines(newest_lines(raw, CLASSIFY_COLUMNS)).drop("code_commune")
+    read = list(dict.fromkeys([*CLASSIFY_COLUMNS, *columns]))
+    classified = classify_lines(newest_lines(raw, read)).drop("code_commune")
     priced = keep_rows(classified, F.col("reason").isNull() | (F.col("reason") == "no_commune"))
     return distinct_lines(
         priced.withColumnRenamed("code_commune_clean", "code_commune"),

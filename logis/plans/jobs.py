@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logis.operators.conform import TABLE_RULES, conform, enforce_price_foreign_key
-from logis.operators.prices import commune_prices, region_prices
+from logis.operators.prices import commune_prices, price_tiles, region_prices
 from logis.operators.rates import rates_and_forecasts as stack_rates_and_forecasts
 from logis.plans import price_jobs, rate_jobs
 from logis.plans.store import TableStore
@@ -96,6 +96,12 @@ def region_price_job(spark: SparkSession, root: str) -> DataFrame:
     return region_prices(commune_prices(landed(spark, root, "mutation_rows")), communes)
 
 
+def price_map_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store price tiles for maps, in a folder for each zoom, so that a map reads one zoom alone."""
+    tiles = price_tiles(landed(spark, root, "mutation_rows"))
+    return _store(spark, "price_map").write("price_tiles", tiles, "tiles", partition_by=["zoom"]).select(tiles.columns)
+
+
 def price_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each commune price over all releases."""
     return price_jobs.load_history(landed(spark, root, "mutation_rows"), _store(spark, "price_history"))

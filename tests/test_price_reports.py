@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import statistics
 from collections import defaultdict
 
 import pytest
@@ -125,3 +126,22 @@ def test_prices_from_csv_files_of_any_shape(spark, workdir):
             out.write(data)
     table = price_jobs.load_csv_prices(spark, f"{workdir}/in", R1, TableStore(spark, f"{workdir}/out"))
     assert table_rows(table) == [("75001", 2023, "maison", 3200.0, 5, R1)]
+
+
+def test_map_tiles_against_plain_python(spark):
+    lines = [(i, 2.35 + 0.01 * (i % 7), 48.85 - 0.013 * (i % 5), 2000 + 37 * i) for i in range(60)]
+    lines += [(60, 2.35, 85.01, 2000), (61, 180.0, 48.85, 2000), (62, None, 48.85, 2000), (63, -180.0, -85.0, 2000)]
+    base = rows_for(R1, "2023/communes/75/a.csv", [0] * len(lines), "75001")
+    rows = [(*r[:3], str(price * 100), *r[4:10], i, r[11], None if lon is None else str(lon).replace(".", ","), str(lat)) for r, (i, lon, lat, price) in zip(base, lines)]
+    schema = raw_frame(spark, []).schema.add("longitude", "string").add("latitude", "string")
+    expected = defaultdict(list)
+    for _, lon, lat, price in lines:
+        if lon is None or lon >= 180 or lat > 85:
+            continue
+        p = math.radians(lat)
+        for z in range(6, 15):
+            x, y = (lon + 180) / 360 * 2**z, (1 - math.log(math.tan(p) + 1 / math.cos(p)) / math.pi) / 2 * 2**z
+            expected[z, math.floor(x), math.floor(y)].append(price)
+    found = {(r["zoom"], r["x"], r["y"]): (r["n_lines"], r["prix_m2_median"]) for r in prices.price_tiles(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {k: (len(v), pytest.approx(statistics.median(v))) for k, v in expected.items() if len(v) >= 3}
+    assert len({k[0] for k in found}) == 9
