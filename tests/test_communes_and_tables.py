@@ -1,11 +1,8 @@
 """Commune upserts, name search, release metadata and table constraints."""
 
 import datetime as dt
-import os
 import re
-import unicodedata
 
-import pandas as pd
 import pytest
 
 from compare import data_dir
