@@ -12,9 +12,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logis.functions.dates import strict_date
-from logis.functions.text import half_up, parse_decimal
+from logis.functions.text import half_up, parse_decimal, ustrip
 from logis.operators.quantiles import exact_percentiles
-from logis.operators.sales import CLASSIFY_COLUMNS, counted_lines, priced_lines
+from logis.operators.sales import (
+    CLASSIFY_COLUMNS,
+    MAX_AREA,
+    MAX_PRICE_M2,
+    MIN_AREA,
+    MIN_PRICE_M2,
+    classify_lines,
+    counted_lines,
+    priced_lines,
+)
 from logis.sources.sales import distinct_lines, newest_lines
 
 MIN_SALES = 3
@@ -362,3 +371,38 @@ def price_tiles(raw: DataFrame, zooms: tuple[int, ...] = tuple(range(6, 15)), mi
     key = ["zoom", "x", "y", "type_bien", "annee"]
     stats = exact_percentiles(tiles, key, "prix_m2", [0.5], ["prix_m2_median"]).where(F.col("n") >= min_lines)
     return stats.select(*key, F.col("n").alias("n_lines"), "prix_m2_median")
+
+
+def whole_sales(raw: DataFrame) -> DataFrame:
+    """Price per m² of each sale as a whole: its value over the area of all its homes.
+
+    The register repeats a sale's value on every line, so lines of a sale with
+    several homes are each priced too high. A sale counts if it consists of
+    homes of one type, year and commune with known areas, has nothing else but
+    outbuildings, and all values that parse are the same.
+    """
+    lines = classify_lines(newest_lines(raw, [*CLASSIFY_COLUMNS, "id_mutation"])).where(F.col("id_mutation").isNotNull())
+    home = ~F.coalesce("reason", F.lit("")).isin("nature", "type")
+    aside = F.coalesce(ustrip("type_local"), F.lit("")).isin("Dépendance", "")
+    marked = lines.withColumns({"home": home, "fits": home | aside}).withColumnRenamed("code_commune_clean", "code_insee")
+    marked = distinct_lines(marked, ["id_mutation", "home", "fits", "annee", "type_bien", "code_insee", "valeur", "surface"])
+    of_homes = lambda c: F.when(F.col("home"), F.col(c))
+    shared = ["annee", "type_bien", "code_insee"]
+    sales = marked.groupBy("id_mutation").agg(
+        F.bool_and("fits").alias("fits"), F.count_if("home").alias("homes"), F.count(of_homes("surface")).alias("areas"), F.sum(of_homes("surface")).alias("surface"),
+        F.min("valeur").alias("valeur"), F.max("valeur").alias("_valeur"),
+        *[F.min(of_homes(c)).alias(c) for c in shared], *[F.max(of_homes(c)).alias(f"_{c}") for c in shared], *[F.count(of_homes(c)).alias(f"n_{c}") for c in shared],
+    )
+    counts = F.col("fits") & (F.col("homes") > 0) & (F.col("areas") == F.col("homes")) & (F.col("valeur") == F.col("_valeur")) & (F.col("valeur") > 0)
+    for c in shared:
+        counts &= (F.col(c) == F.col(f"_{c}")) & (F.col(f"n_{c}") == F.col("homes"))
+    priced = sales.where(counts & F.col("surface").between(MIN_AREA, MAX_AREA)).withColumn("prix_m2", F.col("valeur") / F.col("surface"))
+    return priced.where(F.col("prix_m2").between(MIN_PRICE_M2, MAX_PRICE_M2)).select("id_mutation", "code_insee", "annee", "type_bien", "prix_m2")
+
+
+def sale_prices(raw: DataFrame, min_sales: int = MIN_SALES) -> DataFrame:
+    """Median price per m² of whole sales per commune, year and type, beside the median over lines."""
+    key = ["code_insee", "annee", "type_bien"]
+    stats = exact_percentiles(whole_sales(raw), key, "prix_m2", [0.5], ["prix_m2_median"]).where(F.col("n") >= min_sales)
+    by_line = commune_prices(raw, min_sales).select(*key, F.col("prix_m2_median").alias("line_median"))
+    return stats.select("code_insee", F.col("annee").cast("smallint").alias("annee"), "type_bien", F.col("n").alias("n_sales"), "prix_m2_median").join(by_line, key, "left")

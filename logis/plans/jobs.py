@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logis.operators.conform import TABLE_RULES, conform, enforce_price_foreign_key
-from logis.operators.prices import commune_prices, price_tiles, region_prices
+from logis.operators.prices import commune_prices, price_tiles, region_prices, sale_prices
 from logis.operators.rates import rates_and_forecasts as stack_rates_and_forecasts
 from logis.plans import price_jobs, rate_jobs
 from logis.plans.store import TableStore
@@ -102,6 +102,12 @@ def price_map_job(spark: SparkSession, root: str) -> DataFrame:
     return _store(spark, "price_map").write("price_tiles", tiles, "tiles", partition_by=["zoom"]).select(tiles.columns)
 
 
+def sale_price_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store commune prices that count each sale once, whatever its number of lines."""
+    prices = sale_prices(landed(spark, root, "mutation_rows"))
+    return _store(spark, "sale_prices").write("sale_prices", prices, "sales").select(prices.columns)
+
+
 def price_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each commune price over all releases."""
     return price_jobs.load_history(landed(spark, root, "mutation_rows"), _store(spark, "price_history"))

@@ -262,3 +262,49 @@ stubs AS (
 )
 SELECT code_insee, nom, departement FROM stubs WHERE code_insee IS NOT NULL AND w = 1
 """
+
+SALE_PRICES_SQL = f"""
+WITH {CURRENT_LINES}, {classified()}, {COMMUNE_PRICES_CTE},
+marked AS (SELECT *, nature_t = 'Vente' AND type_bien IS NOT NULL AS seen FROM cls WHERE id_mutation IS NOT NULL),
+lines AS (SELECT *, coalesce(seen, false) AS home FROM marked),
+sales AS (
+  SELECT id_mutation, min(annee) FILTER (home) AS annee, min(type_bien) FILTER (home) AS type_bien,
+         min(code_clean) FILTER (home) AS code_insee, min(valeur) / sum(surface) FILTER (home) AS prix_m2
+  FROM lines GROUP BY id_mutation
+  HAVING count(*) FILTER (home) > 0
+     AND count(*) FILTER (NOT home AND coalesce(type_t, '') NOT IN ('Dépendance', '')) = 0
+     AND count(DISTINCT (annee, type_bien, code_clean)) FILTER (home) = 1
+     AND count(*) FILTER (home AND (code_clean IS NULL OR surface IS NULL)) = 0
+     AND count(DISTINCT valeur) = 1 AND min(valeur) > 0 AND sum(surface) FILTER (home) BETWEEN 9 AND 1000
+)
+SELECT s.code_insee, CAST(s.annee AS SMALLINT) AS annee, s.type_bien, count(*) AS n_sales,
+       median(s.prix_m2) AS prix_m2_median, any_value(p.prix_m2_median) AS line_median
+FROM sales s LEFT JOIN commune_prices p ON (s.code_insee, s.annee, s.type_bien) = (p.code_insee, p.annee, p.type_bien)
+WHERE s.prix_m2 BETWEEN 300 AND 50000
+GROUP BY s.code_insee, s.annee, s.type_bien HAVING count(*) >= 3
+"""
+
+
+def _coordinate(column: str) -> str:
+    text = f"replace(trim({column}, {WS}), ',', '.')"
+    return f"CASE WHEN regexp_matches({text}, '{DECIMAL_NUMBER}') THEN TRY_CAST({text} AS DOUBLE) END"
+
+
+COMPARABLE_SALES_SQL = f"""
+WITH {CURRENT_LINES}, {classified()}, {PRICED},
+places AS (SELECT *, {_coordinate("longitude")} AS lon, {_coordinate("latitude")} AS lat FROM priced WHERE d IS NOT NULL),
+homes AS (SELECT * FROM places WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90),
+pairs AS (
+  SELECT h.file_path, h.landed_at, h.line_no, h.prix_m2, o.prix_m2 AS other, o.d, o.file_path AS other_path, o.line_no AS other_line,
+         2 * 6371 * asin(least(1, sqrt(sin(radians(o.lat - h.lat) / 2) ** 2
+           + cos(radians(h.lat)) * cos(radians(o.lat)) * sin(radians(o.lon - h.lon) / 2) ** 2))) AS km
+  FROM homes h JOIN homes o ON h.type_bien = o.type_bien AND h.id_mutation <> o.id_mutation AND h.d - o.d BETWEEN 1 AND 365
+   AND abs(h.lat - o.lat) < 0.05
+),
+nearest AS (
+  SELECT * FROM pairs WHERE km <= 5
+  QUALIFY row_number() OVER (PARTITION BY file_path, line_no ORDER BY km, d DESC, other_path, other_line) <= 10
+)
+SELECT file_path, landed_at, line_no, prix_m2, CAST(count(*) AS INTEGER) AS n_comparables, median(other) AS estimate, prix_m2 / median(other) AS ratio
+FROM nearest GROUP BY file_path, landed_at, line_no, prix_m2 HAVING count(*) >= 3
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logis.operators import communes as communes_ops
 from logis.operators import landings, prices, sales
 from logis.operators.rates import training_series
+from logis.plans import comparables
 from logis.plans.price_jobs import final_price_table
 from logis.plans.rate_jobs import rate_table
 from logis.sources import sales as sale_source
@@ -118,6 +119,10 @@ def stale_communes(spark: SparkSession, root: str) -> DataFrame:
     return prices.stale_communes(final_price_table(_raw(spark, root)), _raw(spark, root).select("landed_at").distinct())
 
 
+def comparable_sales(spark: SparkSession, root: str) -> DataFrame:
+    return comparables.comparable_sales(_raw(spark, root))
+
+
 def buyable_area(spark: SparkSession, root: str, payment: float = 1000.0, term: int = 20) -> DataFrame:
     """Square metres that a monthly payment buys in each commune, from the landed sales and broker pages."""
     rates = rate_table(landed(spark, root, "rate_pages"))
