@@ -62,12 +62,14 @@ def learn_domains(labelled: DataFrame, text_col: str, domain_col: str, max_texts
     return Domains(names, tuple(tuple(math.log((found.get((d, s), 0) + 1) / (totals[d] + SLOTS)) for s in range(SLOTS)) for d in names))
 
 
-def with_posteriors(documents: DataFrame, domains: Domains, text_col: str = "text") -> DataFrame:
+def with_posteriors(documents: DataFrame, domains: Domains, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Add `n_tokens` (words) and `posterior`, an array in the order of the domains.
 
-    Posteriors are multiples of a twentieth that sum to one; what rounding
-    takes away goes to the likeliest domain. A text without words has equal
-    evidence for all domains.
+    Columns of these names are replaced. Posteriors are multiples of a twentieth
+    that sum to one, rounded up or down by a hash of the id. On average over
+    the documents they equal the exact ones, so small memberships count too. A text
+    without words has equal evidence for all domains. Repeated rows are each
+    answered, alike; an empty table stays empty.
     """
     table = F.from_json(F.lit(json.dumps(domains.slots)), "array<array<double>>")
     slotted = documents.withColumn("_slots", F.transform(words(F.col(text_col)), _slot)).withColumn("n_tokens", F.size("_slots").cast("long"))
@@ -76,11 +78,13 @@ def with_posteriors(documents: DataFrame, domains: Domains, text_col: str = "tex
     weighed = slotted.withColumn("_scores", scores).withColumn("_weight", F.least(F.lit(1.0), EVIDENCE / F.greatest("n_tokens", F.lit(1))))
     likely = weighed.withColumn("_likely", F.transform("_scores", lambda s: F.exp((s - F.array_max("_scores")) * F.col("_weight"))))
     total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, b: a + b)
-    cut = F.transform("_likely", lambda x: F.floor(PARTS * x / total(F.col("_likely"))).cast("int"))
-    top = F.array_position("_likely", F.array_max("_likely")) - 1
-    left = F.lit(PARTS) - F.aggregate("_cut", F.lit(0), lambda a, b: a + b)
-    posterior = F.transform("_cut", lambda x, i: (x + F.when(i == F.col("_top"), left).otherwise(0)) / PARTS)
-    return likely.withColumns({"_cut": cut, "_top": top}).withColumn("posterior", posterior).drop("_slots", "_scores", "_weight", "_likely", "_cut", "_top")
+    # One offset for all domains: each gets the whole numbers that its stretch of the sum passes.
+    offset = F.pmod(F.xxhash64(F.col(id_col), F.lit("posterior")), F.lit(1_000_000)) / 1_000_000
+    last = len(domains.names)
+    up_to = lambda i: F.when(i == last, F.lit(PARTS)).otherwise(F.floor(PARTS * total(F.slice("_likely", 1, i)) / F.col("_total") + F.col("_offset"))).cast("int")
+    posterior = F.transform("_likely", lambda _, i: (up_to(i + 1) - up_to(i)) / PARTS)
+    summed = likely.withColumns({"_total": total(F.col("_likely")), "_offset": offset})
+    return summed.withColumn("posterior", posterior).drop("_slots", "_scores", "_weight", "_likely", "_total", "_offset")
 
 
 def _stepped(steps: list[list[float]]) -> Column:
@@ -122,7 +126,7 @@ def fit_rates(weighed: DataFrame, domains: Domains, targets: dict[str, float], k
 def with_copies(weighed: DataFrame, rate: Column, id_col: str = "doc_id", keep_all: bool = False) -> DataFrame:
     """Add `rate` and `copies`, the whole number of copies that has this rate on average.
 
-    The fraction is decided by a hash of the id, so a rerun decides alike.
+    Columns of these names are replaced. The fraction is decided by a hash of the id, so a rerun decides alike.
     """
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("copies")), F.lit(1_000_000)) / 1_000_000
     least = F.greatest(F.col("rate"), F.lit(1.0)) if keep_all else F.col("rate")

@@ -6,8 +6,9 @@ with all they hold. Every other block credits its length, less its links, to its
 article element or else to all containers around it. Each page then votes for
 the lowest container that holds nearly all of its credits. The containers of
 one host are compared by their path of tags and classes, with numbers
-generalised, and the votes of all pages are summed for each path. The text of a page is then read from the host's winning
-path, or from the page's own best container where it lacks that path.
+generalised, and the votes of all pages are summed for each path. The text of a page is then read
+from the host's winning path, or from the page's own best container where that
+path holds little of its text, as on hosts with several layouts.
 """
 
 from __future__ import annotations
@@ -40,12 +41,16 @@ OUTSIDE_NAMES = frozenset(
     "disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related "
     "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those that an article may use for its own parts, such as a restaurant's menu.
+ARTICLE_NAMES = frozenset("menu search".split())
 #: A name with one of these describes a layout that holds the article too.
 LAYOUT_NAMES = frozenset("with has no without main content wrapper wrap layout page container".split())
 CLOSED_BY_BLOCK = frozenset(["p", "h1", "h2", "h3", "h4", "h5", "h6"])
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 #: The share of a page's credits that its container has to hold.
 NEARLY_ALL = 0.9
+#: The least share that the host's container has to hold to go before the page's own.
+LITTLE = 0.25
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -60,7 +65,7 @@ def _outside(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
         return True
     for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
         parts = {x.lower() for x in NAME_PARTS.findall(name)}
-        if parts & OUTSIDE_NAMES and not parts & LAYOUT_NAMES:
+        if parts & (OUTSIDE_NAMES - ARTICLE_NAMES if in_article else OUTSIDE_NAMES) and not parts & LAYOUT_NAMES:
             return True
         if parts == {"header"} and not in_article:
             return True
@@ -167,11 +172,11 @@ def best_container(found: list[tuple[str, int, tuple[str, ...], tuple[str, ...]]
 
 
 def main_text(found: list[tuple[str, int, tuple[str, ...], tuple[str, ...]]], path: str | None) -> str:
-    """The blocks inside `path`, or inside the page's own best container, one a line."""
-    inside = [text for text, _, paths, _ in found if path in paths]
-    if not inside and (own := best_container(found)):
-        inside = [text for text, _, paths, _ in found if own[0] in paths]
-    return "\n".join(inside)
+    """The blocks inside `path`, one a line; inside the page's own best container if `path` holds little of what that does."""
+    own = best_container(found)
+    if own and sum(len(text) - 2 * linked for text, linked, paths, _ in found if path in paths) < LITTLE * own[1]:
+        path = own[0]
+    return "\n".join(text for text, _, paths, _ in found if path in paths)
 
 
 def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

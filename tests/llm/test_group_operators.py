@@ -137,6 +137,17 @@ def test_page_text_spread_over_several_containers(spark):
     assert got == {0: f"{line(2)}\n{line(5)}", 1: f"Heading\n{line(9)}", 2: f"{line(1)}\n{line(4)}\n{line(1)}"}
 
 
+def test_pages_of_a_host_with_two_layouts(spark):
+    part = "A sentence of the made-up article that is long enough to count. "
+    usual = f'<body><div class="content"><p>{part * 5}</p></div></body>'
+    other = f'<body><div class="content"><p>Short intro.</p></div><div class="story"><p>{part * 9}</p></div></body>'
+    menu = f'<body><article><p>{part}</p><div class="menu"><p>Soup of the day</p></div></article><div class="menu">Home</div></body>'
+    rows = [(i, "http://a.example/x", usual) for i in range(9)] + [(9, "http://a.example/y", other), (10, "http://b.example/z", menu)]
+    got = {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got[0] == (part * 5).strip() and (part * 9).strip() in got[9]
+    assert got[10] == f"{part.strip()}\nSoup of the day"
+
+
 def test_revisits(spark):
     at = lambda hour: dt.datetime(2024, 1, 1) + dt.timedelta(hours=hour)
     record = lambda i, kind, url, hour, tag, extra=None: (i, kind, url, None if hour is None else at(hour), 200 if kind == "response" else 304, {"ETag": tag, **(extra or {})}, None)

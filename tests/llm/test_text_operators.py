@@ -1,5 +1,6 @@
 """Operators on single texts against plain versions, with nulls, empty and repeated rows. All texts are made up."""
 
+import math
 import os
 import re
 
@@ -149,6 +150,16 @@ def test_mixing_meets_its_targets(spark):
     assert kept.filter("copies < 1").count() == 0
 
 
+def test_small_memberships_keep_their_share(spark):
+    # One word that is 49 times as frequent in one domain as in the other: a membership of about 2 %.
+    slots = [[-9.0] * mixing.SLOTS, [-9.0 - math.log(49)] * mixing.SLOTS]
+    domains = mixing.Domains(("much", "little"), tuple(map(tuple, slots)))
+    docs = spark.range(20_000).selectExpr("id as doc_id", "'word' as text", "'mine' as posterior")
+    found = mixing.with_posteriors(docs, domains).selectExpr("avg(posterior[1])", "min(posterior[0] + posterior[1])", "max(posterior[1])").first()
+    assert abs(found[0] - 0.02) < 0.002 and found[1] == 1 and found[2] == 0.05
+    assert mixing.with_posteriors(docs.limit(0), domains).count() == 0
+
+
 def test_language_model_counts_and_held_out_gain(spark):
     draw = np.random.default_rng(5)
     line = lambda k: " ".join(f"{'ab'[k % 2]}{n}" for n in draw.integers(0, 40, 60))
