@@ -59,6 +59,8 @@ def test_comparables_equal_those_of_measuring_all_pairs(spark):
             expected[n] = (len(near), statistics.median(x[3] for x in near))
     found = {r["line_no"]: (r["n_comparables"], r["estimate"]) for r in comparables.comparable_sales(place(spark, homes)).collect()}
     assert found == expected
+    small = comparables.comparable_sales(place(spark, homes), tile_homes=16)
+    assert {r["line_no"]: (r["n_comparables"], r["estimate"]) for r in small.collect()} == expected
     assert {2 < n < 10 for n, _ in expected.values()} == {True, False}
 
 
