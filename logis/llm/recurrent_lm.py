@@ -42,6 +42,8 @@ WINDOW = 20
 STREAMS = 512
 STREAM_WORDS = 1500
 RATE = 0.5
+#: How far scores may be from their biases so that their exponentials fit into 32 bits.
+NEAR = 40.0
 #: Words that a task trains on at least, and shares of the texts (in eighths) after which weights are averaged.
 TASK_WORDS = 1 << 20
 ROUNDS = (1, 4, 8)
@@ -51,12 +53,12 @@ ROUNDS = (1, 4, 8)
 LEADING = 20
 
 
-def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes of all texts in a row, each text closed by the end mark, and where each text ends."""
     inside = np.ones(256, bool)
     inside[list(WHITE.encode())] = False
     found, ends, size = [], [], 0
-    for _, part in chunks([(t or "").encode() for t in texts]):
+    for _, part in chunks([t or b"" for t in texts.cast(pa.binary()).to_pylist()]):
         words, owner = hashed_words(part, inside)
         stops = np.cumsum(np.bincount(owner, minlength=len(part)))
         found.append(np.insert(words, stops, END))
@@ -78,8 +80,8 @@ class Counts:
     @cached_property
     def firsts(self) -> np.ndarray:
         """For all leading bits, the place of the first hash that isn't smaller (at most the last one)."""
-        bounds = np.arange(1 << LEADING, dtype=np.uint64) << np.uint64(64 - LEADING)
-        return np.minimum(np.searchsorted(self.hashes, bounds), len(self.hashes) - 1).astype(np.int32)
+        sizes = np.bincount((self.hashes >> np.uint64(64 - LEADING)).astype(np.int64), minlength=1 << LEADING)
+        return np.minimum(np.cumsum(sizes) - sizes, len(self.hashes) - 1).astype(np.int32)
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: whether it is frequent, its count, and its place (WORDS: outside the vocabulary)."""
@@ -100,7 +102,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                words, n = np.unique(tokens_of(batch.column("text").to_pylist())[0], return_counts=True)
+                words, n = np.unique(tokens_of(batch.column("text"))[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "count"])
 
     return texts.select("text").mapInArrow(count, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
@@ -150,8 +152,13 @@ class Network:
         # Words of one class lie side by side.
         order = np.argsort((y // size).astype(np.uint8), kind="stable")
         h, group, inside = h[order], y[order] // size, y[order] % size
-        scores = h @ w["class"] + w["class_bias"]
-        scores -= scores.max(axis=1, keepdims=True)
+        scores = h @ w["class"]
+        scores += w["class_bias"]
+        # A state lies within -1 and 1, so small weights keep every score near its bias. Then
+        # the largest bias, found once, does in place of each row's largest score.
+        near_class, near_word = (not learn and np.abs(w[k]).sum(axis=-2).max() < NEAR for k in ("class", "word"))
+        scores -= w["class_bias"].max() if near_class else scores.max(axis=1, keepdims=True)
+        word_bias = w["word_bias"] - w["word_bias"].max(axis=1, keepdims=True) if near_word else w["word_bias"]
         rows = np.arange(len(y))
         chosen = scores[rows, group]
         share = np.exp(scores, out=scores)
@@ -168,8 +175,9 @@ class Network:
                 continue
             own = slice(start, end)
             part = h[own] @ w["word"][c]
-            part += w["word_bias"][c]
-            part -= part.max(axis=1, keepdims=True)
+            part += word_bias[c]
+            if not near_word:
+                part -= part.max(axis=1, keepdims=True)
             at = rows[: end - start], inside[own]
             chosen[own] += part[at]
             np.exp(part, out=part)
@@ -311,7 +319,7 @@ def train_network(texts: DataFrame, counts: Counts) -> Network:
             own, seen = _loaded(Network(counts), np.frombuffer(common.value, "<f4")), 0
             for batch in batches:
                 if batch.num_rows:
-                    places = counts.look_up(tokens_of(batch.column("text").to_pylist())[0])[2]
+                    places = counts.look_up(tokens_of(batch.column("text"))[0])[2]
                     own.train(places, start)
                     seen += len(places)
             if seen:
@@ -356,7 +364,7 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
         for batch in batches:
             out: list[tuple] = []
             places = []
-            tokens, ends = tokens_of(batch.column("text").to_pylist())
+            tokens, ends = tokens_of(batch.column("text"))
             frequent, n, place = counts.look_up(tokens)
             logs = np.log10(n + 1.0)
             for own in map(slice, np.r_[0, ends[:-1]], ends):
