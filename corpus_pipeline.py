@@ -58,10 +58,14 @@ def mixed_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the number of bytes that they decode to."""
+    """Token ids of each document, and the number of bytes that they decode to.
+
+    The ids are written before they are decoded, so that an executor never holds
+    the Python workers of both steps at once.
+    """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.decode_texts(byte_bpe.encode_texts(docs, ranks), ranks)
-    return encoded.select("doc_id", "n_tokens", "ids", F.length("decoded").alias("n_bytes"))
+    encoded, _ = written(byte_bpe.encode_texts(docs, ranks), "encoded", "zstd")
+    return byte_bpe.decode_texts(encoded, ranks).select("doc_id", "n_tokens", "ids", F.length("decoded").alias("n_bytes"))
 
 
 STAGES = [

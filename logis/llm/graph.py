@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from logis.session import run_folder, ship_package
 
 
-def written(table: DataFrame, name: str) -> tuple[DataFrame, str]:
+def written(table: DataFrame, name: str, compression: str | None = None) -> tuple[DataFrame, str]:
     """Write `table` under the shared checkpoint folder and read it back.
 
-    Later steps then start from files that outlive any executor.
+    Later steps then start from files that outlive any executor. `compression`
+    is a Parquet codec, the session's by default.
     """
     path = run_folder(table.sparkSession, name)
-    table.write.parquet(path)
+    table.write.parquet(path, compression=compression)
     return table.sparkSession.read.schema(table.schema).parquet(path), path
 
 

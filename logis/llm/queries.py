@@ -78,10 +78,13 @@ def byte_bpe_tokens(spark: SparkSession, root: str, tokenizers: str | None = Non
     """Digests of the token ids of every document and of the bytes they decode to.
 
     `tokenizers` is the folder of vocabulary files, TOKENIZER_DIR by default.
+    The ids are written before they are decoded, so that an executor never holds
+    the Python workers of both steps at once.
     """
     ranks = byte_bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.decode_texts(byte_bpe.encode_texts(landed(spark, root, "documents"), ranks), ranks)
-    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded, _ = written(byte_bpe.encode_texts(landed(spark, root, "documents"), ranks), "encoded", "zstd")
+    decoded = byte_bpe.decode_texts(encoded, ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 #: Token shares of the languages in a mixed corpus.

@@ -1,5 +1,6 @@
 """Operators on single texts against plain versions, with nulls, empty and repeated rows. All texts are made up."""
 
+import hashlib
 import math
 import os
 import re
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from logis.llm import byte_bpe, mixing, personal_data, recurrent_lm, repetition, toxicity
+from logis.llm import byte_bpe, mixing, personal_data, queries, recurrent_lm, repetition, toxicity
 
 #: Made-up contact data; card numbers are the usual test numbers.
 TEXTS = [
@@ -137,6 +138,18 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, texts):
         assert bytes(row.decoded) == (by_id[row.doc_id] or "").encode()
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
+def test_encoding_and_decoding_run_one_after_the_other(spark, texts, workdir):
+    texts.select("doc_id", "text").write.parquet(f"{workdir}/documents.parquet")
+    tokens = corpus_pipeline.token_ids(spark, texts, workdir)
+    digests = queries.byte_bpe_tokens(spark, workdir)
+    for table in (tokens, digests):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall("MapInArrow|ArrowEvalPython", plan)) == 1
+    assert sorted((r.doc_id, r.n_bytes) for r in tokens.collect()) == sorted((i, len((t or "").encode())) for i, t, _ in TEXTS)
+    assert sorted((r.doc_id, r.decoded_sha256) for r in digests.collect()) == sorted((i, hashlib.sha256((t or "").encode()).hexdigest()) for i, t, _ in TEXTS)
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(i, f"the cat and the dog {i}", "en") for i in range(300)] + [(1000 + i, f"le chat et le chien {i}", "fr") for i in range(100)]
     docs = spark.createDataFrame([*rows, (5000, None, None), (5001, "", "en")], "doc_id bigint, text string, lang string")
